@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cardon.functions.text import clean_document, clean_text
 from cardon.operators.keys import assign_keys
-from cardon.operators.lookup import bounded_broadcast
 from cardon.operators.normalize import RAW_HI, RAW_LO, vulnerability_index
 from cardon.operators.routing import SALTA
 
@@ -33,8 +32,8 @@ def in_scope_beneficiaries(beneficiaries_latest: DataFrame, localities_homologat
     Adds the locality's raw name; beneficiaries with a NULL, unknown or
     out-of-scope locality are dropped.
     """
-    scope = bounded_broadcast(localities_homologated.where(F.col("province_code").isin(*allowed))
-                              .select("locality_id", F.col("locality_name").alias("scope_locality_name")))
+    scope = (localities_homologated.where(F.col("province_code").isin(*allowed))
+             .select("locality_id", F.col("locality_name").alias("scope_locality_name")))
     return beneficiaries_latest.join(scope, "locality_id", "inner")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cardon.functions.text import clean_text
 from cardon.operators.dimensions import date_sk
-from cardon.operators.lookup import bounded_broadcast
 from cardon.operators.normalize import RAW_HI, RAW_LO, vulnerability_index
 from cardon.operators.routing import ACCEPTED
 
@@ -57,14 +56,14 @@ def resolve_keys(accepted: DataFrame, dim_beneficiary: DataFrame, dim_locality:
     ``accepted`` needs assistance_id, beneficiary_id, locality_id,
     programme_canonical and granted_at. A grant missing any key is unresolved.
     The beneficiary dimension grows with the registry and is joined by
-    shuffle (or broadcast by adaptive execution when small); the other three
-    are catalogues broadcast behind a size check.
+    shuffle (adaptive execution broadcasts it when it measures small); the
+    other three are catalogue-sized and fall under Spark's broadcast
+    threshold by their size estimate.
     """
     ben = dim_beneficiary.select("beneficiary_id", "beneficiary_sk")
-    loc = bounded_broadcast(dim_locality.select("locality_id", "locality_sk"))
-    prog = bounded_broadcast(dim_programme.select(F.col("programme_code").alias("programme_canonical"),
-                                                  "programme_sk"))
-    days = bounded_broadcast(dim_date.select("date_sk", F.lit(True).alias("_day")))
+    loc = dim_locality.select("locality_id", "locality_sk")
+    prog = dim_programme.select(F.col("programme_code").alias("programme_canonical"), "programme_sk")
+    days = dim_date.select("date_sk", F.lit(True).alias("_day"))
     joined = (accepted.withColumn("date_sk", date_sk(F.col("granted_at")))
               .join(ben, "beneficiary_id", "left")
               .join(loc, "locality_id", "left")

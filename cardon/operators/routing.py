@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardon.operators.homologate import canonical_programme
-from cardon.operators.lookup import bounded_broadcast
 
 ACCEPTED = "ACCEPTED"
 OUT_OF_SCOPE = "OUT_OF_SCOPE"
@@ -50,13 +49,15 @@ def route_grants(grants: DataFrame, beneficiaries_latest: DataFrame, localities_
     ``locality_name_raw``, ``department_raw``, ``programme_canonical``,
     ``category``, ``max_amount``, ``starts_on``, ``ends_on`` and ``outcome``.
     The beneficiary join is a shuffle join on beneficiary_id; adaptive
-    execution splits a hot beneficiary across tasks. Localities and the
-    catalogue are broadcast behind a size check.
+    execution splits a hot beneficiary across tasks. The programme catalogue
+    is broadcast behind a row-count check.
     """
     ben = beneficiaries_latest.select(
         F.col("beneficiary_id").alias("_ben_id"), F.lit(True).alias("_ben_found"),
         "locality_id", "birth_date", "vulnerability_raw")
-    loc = bounded_broadcast(scope_localities(localities_homologated))
+    # Catalogue-sized: Spark broadcasts it by its size estimate (adaptive
+    # execution by its measured size) and shuffles beyond the threshold.
+    loc = scope_localities(localities_homologated)
     routed = (grants
               .join(ben, grants["beneficiary_id"] == ben["_ben_id"], "left")
               .join(loc, F.col("locality_id") == loc["_loc_id"], "left"))

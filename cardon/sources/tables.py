@@ -192,11 +192,14 @@ class Sources:
     spark: SparkSession
     root: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        return read_typed(self.spark, table_path(self.root, name), SCHEMAS[name], name)
+        if name not in self._read:
+            self._read[name] = read_typed(self.spark, table_path(self.root, name), SCHEMAS[name], name)
+        return self._read[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         return Sources(self.spark, self.root, {**self.overrides, name: df})
