@@ -10,7 +10,8 @@ from cardon.operators.dimensions import in_scope_beneficiaries
 from cardon.operators.homologate import homologate_programme as programme_matches
 from cardon.operators.normalize import RAW_HI, RAW_LO, vulnerability_index
 from cardon.operators.routing import SALTA
-from cardon.plans.model import beneficiaries_latest, localities_homologated
+from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LOCALITIES_HOMOLOGATED_SQL, _programme_key_sql,
+                                 beneficiaries_latest, localities_homologated)
 from cardon.sources.tables import Sources
 
 
@@ -26,12 +27,23 @@ def clean_text_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_beneficiary_text(Sources(spark, source_dir).beneficiaries())
 
 
+HOMOLOGATE_PROVINCE_SQL = f"""
+SELECT locality_id, province AS province_raw, province_code, province_name FROM ({LOCALITIES_HOMOLOGATED_SQL})"""
+
+
 def homologate_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each locality's free-text province mapped to a canonical province."""
     return localities_homologated(Sources(spark, source_dir)).select(
         "locality_id", "province_raw", "province_code", "province_name")
 
 
+HOMOLOGATE_PROGRAMME_SQL = f"""
+SELECT a.raw_code, p.programme_code, p.category, a.n_rows
+FROM (SELECT programme_code AS raw_code, COUNT(*) AS n_rows FROM assistance
+      WHERE programme_code IS NOT NULL GROUP BY programme_code) a
+LEFT JOIN programmes p ON {_programme_key_sql('a.raw_code')} = {_programme_key_sql('p.programme_code')}"""
+
+
 def homologate_programme(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw programme code typed in grants mapped to its canonical programme."""
     src = Sources(spark, source_dir)
@@ -49,6 +61,15 @@ def filter_scope_salta(spark: SparkSession, source_dir: str) -> DataFrame:
     return filter_scope(spark, source_dir)
 
 
+# Exact in integers: cents clamped to [0, 100000], rounded half up to thousandths of the range.
+NORMALIZE_VULNERABILITY_SQL = f"""
+SELECT beneficiary_id, vulnerability_raw,
+       CASE WHEN vulnerability_raw IS NOT NULL THEN
+         CAST(CAST((LEAST(GREATEST(CAST(vulnerability_raw * 100 AS BIGINT), 0), 100000) + 500) // 1000
+                   AS DECIMAL(5,0)) * 0.01 AS DECIMAL(3,2)) END AS vulnerability_index
+FROM ({LATEST_BENEFICIARIES_SQL})"""
+
+
 def normalize_vulnerability(spark: SparkSession, source_dir: str, lo=RAW_LO, hi=RAW_HI) -> DataFrame:
     """Each current beneficiary's raw score rescaled to an index in [0.00, 1.00]."""
     latest = beneficiaries_latest(Sources(spark, source_dir))

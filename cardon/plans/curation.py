@@ -9,12 +9,19 @@ from cardon.operators import quality as Q
 from cardon.operators.homologate import canonical_programme
 from cardon.operators.routing import ACCEPTED, OUT_OF_SCOPE, route_curation_view
 from cardon.operators.versions import latest_grant_version
-from cardon.plans.model import beneficiaries_latest, routed_grants
+from cardon.plans.model import ROUTED_GRANTS_SQL, beneficiaries_latest, routed_grants
 from cardon.sources.tables import ASSISTANCE, Sources, table_path
 
 TOTAL = "decimal(38,4)"
 
 
+# Reference SQL (DuckDB): one outcome per current grant.
+ROUTE_CURATION_SQL = ROUTED_GRANTS_SQL + """
+SELECT assistance_id, outcome, CASE WHEN outcome IN ('ORPHAN_BENEFICIARY', 'MISSING_LOCALITY', 'ORPHAN_LOCALITY',
+       'UNKNOWN_PROVINCE') THEN NULL ELSE province_code END AS province_code, programme_canonical AS programme_code
+FROM r"""
+
+
 def route_curation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exactly one outcome per current grant: accepted, out of scope, or a curation reason."""
     return route_curation_view(routed_grants(Sources(spark, source_dir)))

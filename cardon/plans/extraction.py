@@ -11,6 +11,7 @@ from cardon.operators import extract as X
 from cardon.operators.versions import drop_exact_duplicates as distinct_rows
 from cardon.operators.versions import latest_beneficiary_version as latest_beneficiaries
 from cardon.operators.versions import latest_grant_version as latest_grants
+from cardon.plans.model import LATEST_GRANTS_SQL
 from cardon.plans.runlog import committed_cursor
 from cardon.sources.tables import ASSISTANCE, Sources, read_typed, table_path
 
@@ -78,6 +79,9 @@ def drop_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_rows(Sources(spark, source_dir).assistance())
 
 
+LATEST_GRANT_VERSION_SQL = LATEST_GRANTS_SQL
+
+
 def latest_grant_version(spark: SparkSession, source_dir: str, bound: Cursor | None = None) -> DataFrame:
     """The current version of each grant."""
     return latest_grants(Sources(spark, source_dir).assistance(), bound)

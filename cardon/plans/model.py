@@ -33,3 +33,66 @@ def routed_grants(src: Sources, bound: Cursor | None = None, grants: DataFrame |
 def current_facts(src: Sources, bound: Cursor | None = None) -> DataFrame:
     """Every accepted current grant with the attributes reports use."""
     return accepted_facts(routed_grants(src, bound))
+
+
+# --- reference SQL (DuckDB) for the same model, used to test the jobs above -------------------
+# Unicode White_Space as an RE2 class, and the matching keys of provinces and programmes.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _clean_sql(x: str) -> str:
+    return f"NULLIF(nfc_normalize(trim(regexp_replace({x}, '{_WS}+', ' ', 'g'))), '')"
+
+
+def _fold_sql(x: str) -> str:
+    return (f"NULLIF(translate(upper(nfc_normalize(trim(regexp_replace({x}, '{_WS}+', ' ', 'g')))), "
+            f"'ÁÉÍÓÚÜ', 'AEIOUU'), '')")
+
+
+def _programme_key_sql(x: str) -> str:
+    return f"upper(regexp_replace({x}, '[{_WS[1:-1]}\\-\\x{{2010}}\\x{{2011}}]', '', 'g'))"
+
+
+LATEST_GRANTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY assistance_id ORDER BY updated_at DESC, extracted_at DESC,
+    beneficiary_id DESC NULLS LAST, programme_code DESC NULLS LAST, amount DESC NULLS LAST,
+    granted_at DESC NULLS LAST, status DESC NULLS LAST, payment_channel DESC NULLS LAST,
+    entered_by DESC NULLS LAST, notes DESC NULLS LAST) AS rn
+  FROM assistance) WHERE rn = 1"""
+
+LATEST_BENEFICIARIES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY beneficiary_id ORDER BY updated_at DESC,
+    document_number DESC NULLS LAST, full_name DESC NULLS LAST, birth_date DESC NULLS LAST, sex DESC NULLS LAST,
+    locality_id DESC NULLS LAST, household_size DESC NULLS LAST, vulnerability_raw DESC NULLS LAST,
+    registered_at DESC NULLS LAST) AS rn
+  FROM beneficiaries) WHERE rn = 1"""
+
+LOCALITIES_HOMOLOGATED_SQL = f"""
+SELECT l.*, a.province_code, p.province_name
+FROM localities l
+LEFT JOIN (SELECT {_fold_sql('alias')} AS k, province_code FROM province_aliases) a ON {_fold_sql('l.province')} = a.k
+LEFT JOIN provinces p ON a.province_code = p.province_code"""
+
+# Every current grant with its outcome; the CTE list the reference queries start from.
+ROUTED_GRANTS_SQL = f"""
+WITH g AS ({LATEST_GRANTS_SQL}),
+b AS ({LATEST_BENEFICIARIES_SQL}),
+l AS ({LOCALITIES_HOMOLOGATED_SQL}),
+p AS (SELECT programme_code AS code, {_programme_key_sql('programme_code')} AS k, category FROM programmes),
+r AS (
+  SELECT g.*, b.locality_id, b.vulnerability_raw, l.province_code, l.locality_name, l.department,
+         p.code AS programme_canonical, p.category,
+         CASE WHEN b.beneficiary_id IS NULL THEN 'ORPHAN_BENEFICIARY'
+              WHEN b.locality_id IS NULL THEN 'MISSING_LOCALITY'
+              WHEN l.locality_id IS NULL THEN 'ORPHAN_LOCALITY'
+              WHEN l.province_code IS NULL THEN 'UNKNOWN_PROVINCE'
+              WHEN l.province_code <> 1 THEN 'OUT_OF_SCOPE'
+              WHEN p.code IS NULL THEN 'UNKNOWN_PROGRAMME'
+              WHEN g.amount IS NULL OR g.amount < 0 THEN 'INVALID_AMOUNT'
+              ELSE 'ACCEPTED' END AS outcome
+  FROM g LEFT JOIN b ON g.beneficiary_id = b.beneficiary_id
+         LEFT JOIN l ON b.locality_id = l.locality_id
+         LEFT JOIN p ON {_programme_key_sql('g.programme_code')} = p.k),
+f AS (SELECT *, CAST(year(granted_at) AS INTEGER) AS year FROM r WHERE outcome = 'ACCEPTED')"""

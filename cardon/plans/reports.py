@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardon.operators.dimensions import beneficiary_members
 from cardon.operators.selection import kth_smallest
-from cardon.plans.model import beneficiaries_latest, current_facts, localities_homologated
+from cardon.plans.model import ROUTED_GRANTS_SQL, _clean_sql, beneficiaries_latest, current_facts, localities_homologated
 from cardon.sources.tables import Sources
 
 TOTAL = "decimal(38,4)"
@@ -51,6 +51,15 @@ def locality_year(facts: DataFrame) -> DataFrame:
                     "n_high_vulnerability", "total_amount"))
 
 
+# Reference SQL (DuckDB). An index of at least 0.75 is a clamped raw score of at least 745.
+LOCALITY_YEAR_ASSISTANCE_SQL = ROUTED_GRANTS_SQL + f"""
+SELECT locality_id, any_value({_clean_sql('locality_name')}) AS locality_name, year, COUNT(*) AS n_grants,
+       COUNT(DISTINCT beneficiary_id) AS n_beneficiaries,
+       COUNT(*) FILTER (WHERE vulnerability_raw >= 745) AS n_high_vulnerability,
+       CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM f GROUP BY locality_id, year"""
+
+
 def locality_year_assistance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid assistance per Salta locality and year: grants, people, highly vulnerable, money."""
     return locality_year(_facts(spark, source_dir))
@@ -88,6 +97,15 @@ def top_beneficiaries(facts: DataFrame, k: int = 10) -> DataFrame:
             .select("year", "beneficiary_id", "rank", "n_grants", "total_amount"))
 
 
+TOP_BENEFICIARIES_PER_YEAR_SQL = ROUTED_GRANTS_SQL + """
+SELECT year, beneficiary_id, rank, n_grants, total_amount FROM (
+  SELECT year, beneficiary_id, CAST(rank() OVER (PARTITION BY year ORDER BY total_amount DESC) AS INTEGER) AS rank,
+         n_grants, total_amount
+  FROM (SELECT year, beneficiary_id, COUNT(*) AS n_grants, CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+        FROM f GROUP BY year, beneficiary_id))
+WHERE rank <= 10"""
+
+
 def top_beneficiaries_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten beneficiaries receiving the most money each year, ties kept."""
     return top_beneficiaries(_facts(spark, source_dir))
@@ -218,6 +236,12 @@ def frequency_histogram(facts: DataFrame) -> DataFrame:
     return per.groupBy("year", "grants_per_beneficiary").agg(F.count("*").alias("n_beneficiaries"))
 
 
+GRANT_FREQUENCY_HISTOGRAM_SQL = ROUTED_GRANTS_SQL + """
+SELECT year, grants_per_beneficiary, COUNT(*) AS n_beneficiaries
+FROM (SELECT year, beneficiary_id, COUNT(*) AS grants_per_beneficiary FROM f GROUP BY year, beneficiary_id)
+GROUP BY year, grants_per_beneficiary"""
+
+
 def grant_frequency_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many beneficiaries received one, two, three or more grants per year."""
     return frequency_histogram(_facts(spark, source_dir))
