@@ -26,6 +26,7 @@ from cardon.plans.mart import (FACT_TABLE, MART_TABLES, ExtractInput, Mart, Reco
 from cardon.plans.model import beneficiaries_latest, localities_homologated, routed_grants
 from cardon.session import fresh_folder
 from cardon.sources import feed as FD
+from cardon.sources import jdbc
 from cardon.sources.tables import Sources
 
 TOTAL = "decimal(38,4)"
@@ -54,6 +55,21 @@ def full_load_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.facts()
 
 
+def export_mart_jdbc(spark: SparkSession, source_dir: str, url: str | None = None, table: str = "mart_fact",
+                     connections: int = 8, driver: str | None = None) -> DataFrame:
+    """The first load's fact table exported to a database table; the rows read back from it.
+
+    ``url`` defaults to the session setting ``cardon.export.jdbc.url`` and,
+    when that is unset, to an in-memory database private to this process.
+    At most ``connections`` connections write and read concurrently.
+    """
+    url, driver = jdbc.resolve_target(spark, url, driver)
+    mart = new_mart(spark)
+    run_full_load(mart, Sources(spark, source_dir))
+    jdbc.write_table(mart.facts(), url, table, connections, driver)
+    return jdbc.read_table(spark, url, table, "assistance_id", connections, driver).select(*FACT_COLUMNS)
+
+
 def incremental_load_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """A first load, then a nightly batch of every change after its committed cursor."""
     src = Sources(spark, source_dir)
