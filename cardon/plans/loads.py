@@ -114,14 +114,14 @@ def month_batches(year: int) -> list[tuple[str, Cursor]]:
 
 
 def mart_snapshot(mart: Mart, batch_id: str) -> DataFrame:
+    """Facts, their money and curation rows of the mart as committed by ``batch_id`` (one aggregate)."""
     commit = mart.commit_of(batch_id)
-    facts = mart.read(FACT_TABLE, commit).agg(F.count("*").alias("n_facts"),
-                                             F.sum("amount").cast(TOTAL).alias("total_amount"))
-    curated = mart.read("curation", commit).agg(F.count("*").alias("n_curated"))
-    facts = facts.withColumn("_k", F.lit(1))
-    curated = curated.withColumn("_k", F.lit(1))
-    return facts.join(curated, "_k").select(F.lit(batch_id).alias("batch_id"), "n_facts", "total_amount",
-                                            "n_curated")
+    rows = (mart.read(FACT_TABLE, commit).select(F.lit(True).alias("_fact"), "amount")
+            .unionByName(mart.read("curation", commit)
+                         .select(F.lit(False).alias("_fact"), F.lit(None).cast("decimal(19,4)").alias("amount"))))
+    return rows.agg(F.lit(batch_id).alias("batch_id"), F.count_if("_fact").alias("n_facts"),
+                    F.sum("amount").cast(TOTAL).alias("total_amount"),
+                    F.count_if(~F.col("_fact")).alias("n_curated"))
 
 
 def replay_monthly_batches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,13 +40,15 @@ def reconcile(facts: DataFrame, dims: dict[str, DataFrame], curation: DataFrame,
         .agg(F.count("*").alias("n"))
     mismatch = (facts.select("assistance_id", "amount").join(accepted, "assistance_id")
                 .where(~F.col("amount").eqNullSafe(F.col("_src_amount"))).agg(F.count("*").alias("n")))
-    outcomes = routed.agg(F.count("*").alias("grants"),
-                          F.count_if(F.col("outcome") == ACCEPTED).alias("accepted"),
-                          F.count_if(F.col("outcome") == OUT_OF_SCOPE).alias("out_of_scope"))
-    curated = curation.agg(F.count("*").alias("curated"))
-    balance = (outcomes.withColumn("_k", F.lit(1)).join(curated.withColumn("_k", F.lit(1)), "_k")
-               .select(F.when(F.col("grants") != F.col("accepted") + F.col("out_of_scope") + F.col("curated"), 1)
-                       .otherwise(0).cast("long").alias("n")))
+    # Routed grants and curation rows in one aggregate: grants = accepted + out of scope + curated.
+    tagged = (routed.select(F.col("outcome"), F.lit(False).alias("_curation"))
+              .unionByName(curation.select(F.lit(None).cast("string").alias("outcome"), F.lit(True).alias("_curation"))))
+    counts = tagged.agg(F.count_if(~F.col("_curation")).alias("grants"),
+                        F.count_if(F.col("outcome") == ACCEPTED).alias("accepted"),
+                        F.count_if(F.col("outcome") == OUT_OF_SCOPE).alias("out_of_scope"),
+                        F.count_if(F.col("_curation")).alias("curated"))
+    balance = counts.select(F.when(F.col("grants") != F.col("accepted") + F.col("out_of_scope") + F.col("curated"), 1)
+                            .otherwise(0).cast("long").alias("n"))
     parts = [missing, extra, doubled, dangling, mismatch, balance]
     return reduce(DataFrame.unionByName, [p.select(F.lit(name).alias("check"), F.col("n").cast("long")
                                                    .alias("n_violations"))

@@ -31,22 +31,26 @@ def committed_cursor(log: DataFrame) -> Cursor | None:
 
 
 def resume_point(log: DataFrame) -> DataFrame:
-    """One row: committed_batch, cursor_ts, cursor_id, open_batch, next_attempt."""
+    """One row: committed_batch, cursor_ts, cursor_id, open_batch, next_attempt.
+
+    Two aggregations, no join: per batch, then one global row picking the
+    batch of the last commit and the batch of the last logged attempt.
+    """
     log = log.distinct()
-    commit = last_commit(log).select(F.col("batch_id").alias("committed_batch"), "cursor_ts", "cursor_id")
-    latest = log.orderBy(F.col("run_seq").desc()).limit(1).select(F.col("batch_id").alias("_last_batch"))
-    per_batch = log.groupBy("batch_id").agg(F.count_if(F.col("status") == SUCCEEDED).alias("_ok"),
-                                            F.max("attempt").alias("_max_attempt"))
-    open_batch = (latest.join(per_batch, latest["_last_batch"] == per_batch["batch_id"], "left")
-                  .select(F.when(F.col("_ok") == 0, F.col("_last_batch")).alias("open_batch"),
-                          F.when(F.col("_ok") == 0, F.col("_max_attempt") + 1).alias("_next")))
-    # Each side has at most one row; a constant key joins them into one row.
-    one = log.sparkSession.range(1).select(F.lit(1).alias("_k"))
-    commit = commit.withColumn("_k", F.lit(1))
-    open_batch = open_batch.withColumn("_k", F.lit(1))
-    return (one.join(commit, "_k", "left").join(open_batch, "_k", "left")
-            .select("committed_batch", "cursor_ts", "cursor_id", "open_batch",
-                    F.coalesce(F.col("_next"), F.lit(1)).cast("int").alias("next_attempt")))
+    ok = F.col("status") == SUCCEEDED
+    per_batch = log.groupBy("batch_id").agg(
+        F.count_if(ok).alias("_ok"), F.max("attempt").alias("_max_attempt"), F.max("run_seq").alias("_last_seq"),
+        F.max(F.when(ok, F.col("run_seq"))).alias("_ok_seq"),
+        F.max_by(F.struct("cursor_ts", "cursor_id"), F.when(ok, F.col("run_seq"))).alias("_ok_cursor"))
+    point = per_batch.agg(
+        F.max_by(F.struct("batch_id", "_ok_cursor"), "_ok_seq").alias("c"),
+        F.max_by(F.struct("batch_id", "_ok", "_max_attempt"), "_last_seq").alias("l"))
+    is_open = F.col("l._ok") == 0
+    return point.select(F.col("c.batch_id").alias("committed_batch"), F.col("c._ok_cursor.cursor_ts").alias("cursor_ts"),
+                        F.col("c._ok_cursor.cursor_id").alias("cursor_id"),
+                        F.when(is_open, F.col("l.batch_id")).alias("open_batch"),
+                        F.coalesce(F.when(is_open, F.col("l._max_attempt") + 1), F.lit(1)).cast("int")
+                        .alias("next_attempt"))
 
 
 def last_committed_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
