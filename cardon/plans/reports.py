@@ -72,6 +72,14 @@ def programme_month(facts: DataFrame) -> DataFrame:
     return agg.withColumn("avg_amount", F.col("total_amount").cast("double") / F.col("n_grants"))
 
 
+PROGRAMME_MONTH_TOTALS_SQL = ROUTED_GRANTS_SQL + """
+SELECT programme_canonical AS programme_code, CAST(date_trunc('month', granted_at) AS DATE) AS month,
+       COUNT(*) AS n_grants, COUNT(DISTINCT beneficiary_id) AS n_beneficiaries,
+       CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount,
+       CAST(SUM(amount) AS DOUBLE) / COUNT(*) AS avg_amount
+FROM f GROUP BY ALL"""
+
+
 def programme_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly grants, people and money per programme."""
     return programme_month(_facts(spark, source_dir))
@@ -85,6 +93,15 @@ def rollup_totals(facts: DataFrame) -> DataFrame:
             .select("level", "year", "category", "department", "locality_id", "n_grants", "total_amount"))
 
 
+ASSISTANCE_ROLLUP_SQL = ROUTED_GRANTS_SQL + f"""
+SELECT CAST(4 - (GROUPING(year) + GROUPING(category) + GROUPING(department) + GROUPING(locality_id)) AS INTEGER)
+         AS level,
+       year, category, department, locality_id, COUNT(*) AS n_grants,
+       CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM (SELECT year, category, {_clean_sql('department')} AS department, locality_id, amount FROM f)
+GROUP BY ROLLUP (year, category, department, locality_id)"""
+
+
 def assistance_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals at every level of year > category > department > locality, with subtotals."""
     return rollup_totals(_facts(spark, source_dir))
@@ -146,6 +163,13 @@ def department_share(facts: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("total_amount").cast("double") / year_total.cast("double"))
 
 
+DEPARTMENT_SHARE_OF_TOTAL_SQL = ROUTED_GRANTS_SQL + f"""
+SELECT year, department, total_amount,
+       CAST(total_amount AS DOUBLE) / CAST(SUM(total_amount) OVER (PARTITION BY year) AS DOUBLE) AS share
+FROM (SELECT year, {_clean_sql('department')} AS department, CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+      FROM f GROUP BY ALL)"""
+
+
 def department_share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each department's share of the year's assistance money."""
     return department_share(_facts(spark, source_dir))
@@ -157,6 +181,13 @@ def conform_daily(facts: DataFrame) -> DataFrame:
                  _total()))
 
 
+CONFORM_FACT_DAILY_SQL = ROUTED_GRANTS_SQL + """
+SELECT locality_id, programme_canonical AS programme_code, CAST(granted_at AS DATE) AS grant_date,
+       COUNT(*) AS n_grants, COUNT(DISTINCT beneficiary_id) AS n_beneficiaries,
+       CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM f GROUP BY ALL"""
+
+
 def conform_fact_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted grants shaped into facts at locality, programme and day grain."""
     return conform_daily(_facts(spark, source_dir))
@@ -179,6 +210,17 @@ def band_summary(facts: DataFrame) -> DataFrame:
                  _total()))
 
 
+# The index as in the normalisation job, exact in integers; bands by index.
+VULNERABILITY_BAND_SUMMARY_SQL = ROUTED_GRANTS_SQL + """
+SELECT year, CASE WHEN idx IS NULL THEN 'UNKNOWN' WHEN idx < 0.25 THEN 'LOW' WHEN idx < 0.50 THEN 'MEDIUM'
+                  WHEN idx < 0.75 THEN 'HIGH' ELSE 'VERY_HIGH' END AS band,
+       COUNT(*) AS n_grants, COUNT(DISTINCT beneficiary_id) AS n_beneficiaries,
+       CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM (SELECT *, CASE WHEN vulnerability_raw IS NOT NULL THEN
+        CAST(CAST((LEAST(GREATEST(CAST(vulnerability_raw * 100 AS BIGINT), 0), 100000) + 500) // 1000 AS DECIMAL(5,0)) * 0.01 AS DECIMAL(3,2)) END AS idx FROM f)
+GROUP BY ALL"""
+
+
 def vulnerability_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grants, people and money per vulnerability band and year."""
     return band_summary(_facts(spark, source_dir))

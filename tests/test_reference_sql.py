@@ -14,6 +14,11 @@ CASES = [
     ("homologate_province", cleaning.homologate_province, cleaning.HOMOLOGATE_PROVINCE_SQL),
     ("homologate_programme", cleaning.homologate_programme, cleaning.HOMOLOGATE_PROGRAMME_SQL),
     ("normalize_vulnerability", cleaning.normalize_vulnerability, cleaning.NORMALIZE_VULNERABILITY_SQL),
+    ("programme_month_totals", reports.programme_month_totals, reports.PROGRAMME_MONTH_TOTALS_SQL),
+    ("assistance_rollup", reports.assistance_rollup, reports.ASSISTANCE_ROLLUP_SQL),
+    ("department_share_of_total", reports.department_share_of_total, reports.DEPARTMENT_SHARE_OF_TOTAL_SQL),
+    ("conform_fact_daily", reports.conform_fact_daily, reports.CONFORM_FACT_DAILY_SQL),
+    ("vulnerability_band_summary", reports.vulnerability_band_summary, reports.VULNERABILITY_BAND_SUMMARY_SQL),
 ]
 
 
@@ -22,7 +27,10 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:3], ids=[c[0] for c in CASES[:3]])
+ODD_CASES = CASES[:3] + CASES[-5:]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, job, sql):
     odd = f"{data_dir}/odd"
     assert_same_rows(job(spark, odd), odd, sql)
