@@ -337,20 +337,24 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
     incoming = (newer.withColumn("_retry", F.lit(False))
                 .unionByName(retried.select(*RECORD_COLUMNS).withColumn("_retry", F.lit(True))))
 
-    # 4. Route with the current registry and catalogues.
-    ben = beneficiaries_latest(src)
-    loc = localities_homologated(src)
+    # 4. Route with the current registry and catalogues. The current registry
+    # and localities feed both routing and the dimensions: kept, not recomputed.
+    ben = beneficiaries_latest(src).persist(StorageLevel.MEMORY_AND_DISK)
+    loc = localities_homologated(src).persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.extend([ben, loc])
     routed = route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces)
     routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.append(routed)
 
     # 5. Dimensions: type 1 upserts with stable keys, staged first.
     outputs: dict[str, str] = {}
+    # Members are read by key numbering and by the merge: cleaned once and kept.
+    ben_members = beneficiary_members(ben, loc, options.allowed_provinces).persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.append(ben_members)
     dims = {
         "dim_locality": upsert_dimension(_prev(mart, "dim_locality", old), locality_members(loc, options.allowed_provinces),
                                          "locality_id", "locality_sk", LOCALITY_ATTRS, batch_id),
-        "dim_beneficiary": upsert_dimension(_prev(mart, "dim_beneficiary", old),
-                                            beneficiary_members(ben, loc, options.allowed_provinces),
+        "dim_beneficiary": upsert_dimension(_prev(mart, "dim_beneficiary", old), ben_members,
                                             "beneficiary_id", "beneficiary_sk", BENEFICIARY_ATTRS, batch_id),
         "dim_programme": upsert_dimension(_prev(mart, "dim_programme", old), programme_members(src.programmes()),
                                           "programme_code", "programme_sk", PROGRAMME_ATTRS, batch_id),
@@ -387,9 +391,13 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
     touched = final.select("assistance_id", "outcome", "_retry")
     prev_keys = prev_facts.select("assistance_id", F.col("year").alias("_old_year"))
     changes = touched.join(prev_keys, "assistance_id", "left")
-    changed_years = sorted(
-        {r[0] for r in changes.where(F.col("_old_year").isNotNull()).select("_old_year").distinct().collect()}
-        | {r[0] for r in new_facts.select("year").distinct().collect()})
+    # Years whose partition changes: those of replaced facts and of new ones.
+    # Accepted rows of ``final`` are exactly the new facts (unresolved ones
+    # were re-routed), so the kept ``final`` answers without the key joins.
+    changed_years = sorted(r[0] for r in (
+        changes.where(F.col("_old_year").isNotNull()).select(F.col("_old_year").alias("year"))
+        .unionByName(final.where(F.col("outcome") == ACCEPTED).select(F.year("granted_at").cast("int").alias("year")))
+        .distinct().collect()))
     kept = prev_facts.join(touched.select("assistance_id"), "assistance_id", "left_anti")
     facts_after = kept.select(*new_facts.columns).unionByName(new_facts)
     for key, path in old.items():
