@@ -116,3 +116,22 @@ def upsert_dimension(target: DataFrame | None, incoming: DataFrame, key: str, sk
     out = merged.select(key, *[F.when(from_incoming, F.col(f"_i_{a}")).otherwise(F.col(f"_t_{a}")).alias(a)
                                for a in attrs], batch.alias("batch_id"))
     return out.join(keys, key, "inner").select(sk, key, *attrs, "batch_id")
+
+
+def attribute_changes(before: DataFrame, after: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """(key, attribute, old_value, new_value): one row per attribute whose value differs.
+
+    Members present on both sides only; values are compared NULL-safely (a
+    change to or from NULL counts) and reported as text. Each member becomes
+    at most ``len(attrs)`` rows, so the output is bounded by the dimension.
+    """
+    b = before.select(key, *[F.col(a).alias(f"_b_{a}") for a in attrs])
+    a_ = after.select(key, *[F.col(a).alias(f"_a_{a}") for a in attrs])
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(f"_b_{a}").cast("string").alias("old_value"),
+                 F.col(f"_a_{a}").cast("string").alias("new_value"),
+                 (~F.col(f"_b_{a}").eqNullSafe(F.col(f"_a_{a}"))).alias("changed"))
+        for a in attrs])
+    return (b.join(a_, key, "inner")
+            .select(key, F.explode(F.filter(pairs, lambda p: p["changed"])).alias("_c"))
+            .select(key, "_c.attribute", "_c.old_value", "_c.new_value"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardon.functions.cursor import Cursor
-from cardon.operators.dimensions import (BENEFICIARY_ATTRS, beneficiary_members, date_members, locality_members,
-                                         programme_members, upsert_dimension, with_surrogate_keys)
+from cardon.operators.dimensions import (BENEFICIARY_ATTRS, attribute_changes, beneficiary_members, date_members,
+                                         locality_members, programme_members, upsert_dimension, with_surrogate_keys)
 from cardon.operators.facts import FACT_COLUMNS, resolve_keys
 from cardon.operators.homologate import canonical_programme
 from cardon.operators.keys import assign_keys
@@ -279,6 +279,54 @@ def upsert_dimension_job(spark: SparkSession, source_dir: str,
                          "vulnerability_index", "batch_id")
 
 
+def dimension_change_log(spark: SparkSession, source_dir: str,
+                         as_of: dt.datetime = dt.datetime(2024, 12, 31, 23, 59, 59)) -> DataFrame:
+    """Beneficiary attributes the current registry overwrote in a dimension built as of ``as_of``.
+
+    A type-1 dimension keeps no history, so this log is the audit trail of
+    registry corrections: one row per member and changed attribute, with the
+    old and new value and the batch that wrote the new one.
+    """
+    src = Sources(spark, source_dir)
+    before = with_surrogate_keys(beneficiary_dimension_rows(src, as_of), "beneficiary_id", "beneficiary_sk", "b1")
+    after = upsert_dimension(before, beneficiary_dimension_rows(src), "beneficiary_id", "beneficiary_sk",
+                             BENEFICIARY_ATTRS, "b2")
+    changes = attribute_changes(before, after, "beneficiary_id", BENEFICIARY_ATTRS)
+    return (changes.join(after.select("beneficiary_id", "beneficiary_sk", "batch_id"), "beneficiary_id")
+            .select("beneficiary_id", "beneficiary_sk", "attribute", "old_value", "new_value", "batch_id"))
+
+
+BACKLOG_OLD_DAYS = 90
+
+
+def curation_backlog(mart: Mart, src: Sources, old_days: int = BACKLOG_OLD_DAYS) -> DataFrame:
+    """Open curation rows of the committed mart by reason and locality, with their age.
+
+    Age is whole days from the record's change time to the mart's committed
+    cursor. The locality is the beneficiary's current one (NULL when the
+    beneficiary or locality is what is missing).
+    """
+    commit = mart.last_commit()
+    as_of = commit["cursor_ts"] if commit is not None else None
+    people = beneficiaries_latest(src).select("beneficiary_id", "locality_id")
+    age = F.datediff(F.lit(as_of.date() if as_of else None).cast("date"), F.to_date("updated_at"))
+    return (mart.read("curation", commit).join(people, "beneficiary_id", "left")
+            .withColumn("age_days", age)
+            .groupBy("reason", "locality_id")
+            .agg(F.count("*").alias("n_open"), F.max("age_days").alias("oldest_days"),
+                 F.avg("age_days").alias("mean_days"),
+                 F.count_if(F.col("age_days") > old_days).alias("n_older"),
+                 F.min("updated_at").alias("oldest_updated_at")))
+
+
+def curation_backlog_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The curation team's queue after the first load: open rows by reason and locality, oldest first."""
+    mart = new_mart(spark)
+    src = Sources(spark, source_dir)
+    run_full_load(mart, src)
+    return curation_backlog(mart, src)
+
+
 def surrogate_keys_by_year(spark: SparkSession, beneficiaries: DataFrame, work: str) -> DataFrame:
     """Keys given batch by batch (one per change year); each batch's key map is written and read back."""
     years = [r[0] for r in beneficiaries.select(F.year("updated_at").alias("y")).distinct().orderBy("y").collect()]
