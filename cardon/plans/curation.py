@@ -65,6 +65,12 @@ def curation_by_reason(routed: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_grants"), F.countDistinct("beneficiary_id").alias("n_beneficiaries")))
 
 
+CURATION_BY_REASON_LOCALITY_SQL = ROUTED_GRANTS_SQL + """
+SELECT outcome AS reason, locality_id, CAST(year(granted_at) AS INTEGER) AS year, COUNT(*) AS n_grants,
+       COUNT(DISTINCT beneficiary_id) AS n_beneficiaries
+FROM r WHERE outcome NOT IN ('ACCEPTED', 'OUT_OF_SCOPE') GROUP BY 1, 2, 3"""
+
+
 def curation_by_reason_locality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curation workload: curated grants by reason, locality and year."""
     return curation_by_reason(routed_grants(Sources(spark, source_dir)))
@@ -89,6 +95,12 @@ def out_of_scope_totals(routed: DataFrame) -> DataFrame:
             .select("province_code", "province_name", "year", "n_grants", "total_amount"))
 
 
+OUT_OF_SCOPE_BY_PROVINCE_SQL = ROUTED_GRANTS_SQL + """
+SELECT province_code, any_value(province_name) AS province_name, CAST(year(granted_at) AS INTEGER) AS year,
+       COUNT(*) AS n_grants, CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM r WHERE outcome = 'OUT_OF_SCOPE' GROUP BY province_code, 3"""
+
+
 def out_of_scope_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grants dropped because their beneficiary lives in another province, per province and year."""
     return out_of_scope_totals(routed_grants(Sources(spark, source_dir)))

@@ -82,7 +82,7 @@ b AS ({LATEST_BENEFICIARIES_SQL}),
 l AS ({LOCALITIES_HOMOLOGATED_SQL}),
 p AS (SELECT programme_code AS code, {_programme_key_sql('programme_code')} AS k, category FROM programmes),
 r AS (
-  SELECT g.*, b.locality_id, b.vulnerability_raw, l.province_code, l.locality_name, l.department,
+  SELECT g.*, b.locality_id, b.vulnerability_raw, l.province_code, l.province_name, l.locality_name, l.department,
          p.code AS programme_canonical, p.category,
          CASE WHEN b.beneficiary_id IS NULL THEN 'ORPHAN_BENEFICIARY'
               WHEN b.locality_id IS NULL THEN 'MISSING_LOCALITY'

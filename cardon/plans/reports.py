@@ -134,6 +134,16 @@ def running_totals(facts: DataFrame) -> DataFrame:
     return per.withColumn("cumulative_amount", F.sum("month_amount").over(w).cast(TOTAL))
 
 
+PROGRAMME_RUNNING_TOTALS_SQL = ROUTED_GRANTS_SQL + """
+SELECT programme_code, month, month_amount,
+       CAST(SUM(month_amount) OVER (PARTITION BY programme_code ORDER BY month
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4))
+         AS cumulative_amount
+FROM (SELECT programme_canonical AS programme_code, CAST(date_trunc('month', granted_at) AS DATE) AS month,
+             CAST(SUM(amount) AS DECIMAL(38,4)) AS month_amount
+      FROM f GROUP BY 1, 2)"""
+
+
 def programme_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative money per programme, month by month."""
     return running_totals(_facts(spark, source_dir))
@@ -152,6 +162,18 @@ def month_change(facts: DataFrame) -> DataFrame:
             .select("locality_id", "month", "total_amount", "prev_amount", "change", "pct_change"))
 
 
+LOCALITY_MONTH_CHANGE_SQL = ROUTED_GRANTS_SQL + """,
+m AS (SELECT locality_id, CAST(date_trunc('month', granted_at) AS DATE) AS month,
+             CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+      FROM f GROUP BY 1, 2),
+j AS (SELECT m.locality_id, m.month, m.total_amount, CAST(COALESCE(p.total_amount, 0) AS DECIMAL(38,4)) AS prev_amount
+      FROM m LEFT JOIN m p ON p.locality_id = m.locality_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE))
+SELECT locality_id, month, total_amount, prev_amount, CAST(total_amount - prev_amount AS DECIMAL(38,4)) AS change,
+       CASE WHEN prev_amount <> 0 THEN CAST(total_amount - prev_amount AS DOUBLE) / CAST(prev_amount AS DOUBLE) END
+         AS pct_change
+FROM j"""
+
+
 def locality_month_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-over-month change of assistance money per locality."""
     return month_change(_facts(spark, source_dir))
@@ -328,6 +350,16 @@ def cohorts(facts: DataFrame) -> DataFrame:
             .select("cohort_year", "year", "cohort_size", "n_active", "retention"))
 
 
+FIRST_GRANT_COHORTS_SQL = ROUTED_GRANTS_SQL + """,
+a AS (SELECT DISTINCT beneficiary_id, year FROM f),
+c AS (SELECT beneficiary_id, MIN(year) AS cohort_year FROM a GROUP BY 1),
+s AS (SELECT cohort_year, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_year, a.year, s.cohort_size, COUNT(*) AS n_active,
+       CAST(COUNT(*) AS DOUBLE) / s.cohort_size AS retention
+FROM a JOIN c USING (beneficiary_id) JOIN s USING (cohort_year)
+GROUP BY c.cohort_year, a.year, s.cohort_size"""
+
+
 def first_grant_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention of beneficiaries by the year of their first accepted grant."""
     return cohorts(_facts(spark, source_dir))

@@ -19,6 +19,11 @@ CASES = [
     ("department_share_of_total", reports.department_share_of_total, reports.DEPARTMENT_SHARE_OF_TOTAL_SQL),
     ("conform_fact_daily", reports.conform_fact_daily, reports.CONFORM_FACT_DAILY_SQL),
     ("vulnerability_band_summary", reports.vulnerability_band_summary, reports.VULNERABILITY_BAND_SUMMARY_SQL),
+    ("first_grant_cohorts", reports.first_grant_cohorts, reports.FIRST_GRANT_COHORTS_SQL),
+    ("programme_running_totals", reports.programme_running_totals, reports.PROGRAMME_RUNNING_TOTALS_SQL),
+    ("locality_month_change", reports.locality_month_change, reports.LOCALITY_MONTH_CHANGE_SQL),
+    ("curation_by_reason_locality", curation.curation_by_reason_locality, curation.CURATION_BY_REASON_LOCALITY_SQL),
+    ("out_of_scope_by_province", curation.out_of_scope_by_province, curation.OUT_OF_SCOPE_BY_PROVINCE_SQL),
 ]
 
 
@@ -27,7 +32,7 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-ODD_CASES = CASES[:3] + CASES[-5:]
+ODD_CASES = CASES[:3] + CASES[8:]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
