@@ -82,6 +82,12 @@ def entry_quality(routed: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("n_grants").cast("double") / total.cast("double"))
 
 
+OPERATOR_ENTRY_QUALITY_SQL = ROUTED_GRANTS_SQL + """
+SELECT entered_by, outcome, COUNT(*) AS n_grants,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY entered_by) AS share
+FROM r GROUP BY entered_by, outcome"""
+
+
 def operator_entry_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each operator's current grants per outcome."""
     return entry_quality(routed_grants(Sources(spark, source_dir)))
@@ -113,6 +119,12 @@ def cap_breaches(routed: DataFrame) -> DataFrame:
                     (F.col("amount") - F.col("max_amount")).cast("decimal(20,4)").alias("excess")))
 
 
+PROGRAMME_CAP_BREACHES_SQL = ROUTED_GRANTS_SQL + """
+SELECT assistance_id, programme_canonical AS programme_code, amount, max_amount,
+       CAST(amount - max_amount AS DECIMAL(20,4)) AS excess
+FROM r WHERE outcome = 'ACCEPTED' AND max_amount IS NOT NULL AND amount > max_amount"""
+
+
 def programme_cap_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted grants whose amount exceeds the cap of their programme."""
     return cap_breaches(routed_grants(Sources(spark, source_dir)))

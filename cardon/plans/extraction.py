@@ -11,7 +11,7 @@ from cardon.operators import extract as X
 from cardon.operators.versions import drop_exact_duplicates as distinct_rows
 from cardon.operators.versions import latest_beneficiary_version as latest_beneficiaries
 from cardon.operators.versions import latest_grant_version as latest_grants
-from cardon.plans.model import LATEST_GRANTS_SQL
+from cardon.plans.model import LATEST_BENEFICIARIES_SQL, LATEST_GRANTS_SQL
 from cardon.plans.runlog import committed_cursor
 from cardon.sources.tables import ASSISTANCE, Sources, read_typed, table_path
 
@@ -63,6 +63,12 @@ PAGE_WIDTH = 100_000
 MAX_PARALLEL = 4
 
 
+EXTRACT_PAGED_SQL = """
+SELECT CAST(floor(assistance_id / 100000) AS BIGINT) AS page, COUNT(*) AS n_rows, MIN(assistance_id) AS first_id,
+       MAX(assistance_id) AS last_id
+FROM assistance GROUP BY 1"""
+
+
 def extract_paged(spark: SparkSession, source_dir: str, page_width: int = PAGE_WIDTH,
                   max_parallel: int = MAX_PARALLEL) -> DataFrame:
     """Disjoint key-range pages of the grant extract, read by at most ``max_parallel`` tasks."""
@@ -74,6 +80,9 @@ def late_extracted_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.late_rows(Sources(spark, source_dir).assistance())
 
 
+DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM assistance"
+
+
 def drop_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The grant extract without rows read twice."""
     return distinct_rows(Sources(spark, source_dir).assistance())
@@ -87,6 +96,9 @@ def latest_grant_version(spark: SparkSession, source_dir: str, bound: Cursor | N
     return latest_grants(Sources(spark, source_dir).assistance(), bound)
 
 
+LATEST_BENEFICIARY_VERSION_SQL = LATEST_BENEFICIARIES_SQL
+
+
 def latest_beneficiary_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each beneficiary."""
     return latest_beneficiaries(Sources(spark, source_dir).beneficiaries())

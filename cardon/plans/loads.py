@@ -187,6 +187,13 @@ def dim_beneficiary(spark: SparkSession, source_dir: str, batch_id: str = "b1")
     return with_surrogate_keys(members, "beneficiary_id", "beneficiary_sk", batch_id)
 
 
+# Reference SQL (DuckDB): the programme dimension built from empty as batch 'b1'.
+DIM_PROGRAMME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY programme_code) AS BIGINT) AS programme_sk, programme_code, programme_name,
+       category, kind, 'b1' AS batch_id
+FROM programmes"""
+
+
 def dim_programme(spark: SparkSession, source_dir: str, batch_id: str = "b1") -> DataFrame:
     """The programme dimension: the whole catalogue, keys by ascending code."""
     members = programme_members(Sources(spark, source_dir).programmes())

@@ -80,10 +80,12 @@ ROUTED_GRANTS_SQL = f"""
 WITH g AS ({LATEST_GRANTS_SQL}),
 b AS ({LATEST_BENEFICIARIES_SQL}),
 l AS ({LOCALITIES_HOMOLOGATED_SQL}),
-p AS (SELECT programme_code AS code, {_programme_key_sql('programme_code')} AS k, category FROM programmes),
+p AS (SELECT programme_code AS code, {_programme_key_sql('programme_code')} AS k, category, max_amount
+      FROM programmes),
 r AS (
-  SELECT g.*, b.locality_id, b.vulnerability_raw, l.province_code, l.province_name, l.locality_name, l.department,
-         p.code AS programme_canonical, p.category,
+  SELECT g.*, b.locality_id, b.vulnerability_raw, b.birth_date, l.province_code, l.province_name, l.locality_name,
+         l.department,
+         p.code AS programme_canonical, p.category, p.max_amount,
          CASE WHEN b.beneficiary_id IS NULL THEN 'ORPHAN_BENEFICIARY'
               WHEN b.locality_id IS NULL THEN 'MISSING_LOCALITY'
               WHEN l.locality_id IS NULL THEN 'ORPHAN_LOCALITY'
@@ -96,3 +98,13 @@ r AS (
          LEFT JOIN l ON b.locality_id = l.locality_id
          LEFT JOIN p ON {_programme_key_sql('g.programme_code')} = p.k),
 f AS (SELECT *, CAST(year(granted_at) AS INTEGER) AS year FROM r WHERE outcome = 'ACCEPTED')"""
+
+# The vulnerability index of a raw score, exact in integers (clamped, rounded half up).
+VULNERABILITY_INDEX_SQL = ("CAST(CAST((LEAST(GREATEST(CAST(vulnerability_raw * 100 AS BIGINT), 0), 100000) + 500) // 1000 "
+                           "AS DECIMAL(5,0)) * 0.01 AS DECIMAL(3,2))")
+
+# In-scope current beneficiaries with their index: the members of the beneficiary dimension.
+MEMBERS_SQL = f"""
+SELECT b.beneficiary_id, b.locality_id,
+       CASE WHEN b.vulnerability_raw IS NOT NULL THEN {VULNERABILITY_INDEX_SQL} END AS vulnerability_index
+FROM b JOIN l ON b.locality_id = l.locality_id WHERE l.province_code = 1"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cardon.operators.dimensions import beneficiary_members
 from cardon.operators.selection import kth_smallest
-from cardon.plans.model import ROUTED_GRANTS_SQL, _clean_sql, beneficiaries_latest, current_facts, localities_homologated
+from cardon.plans.model import (MEMBERS_SQL, ROUTED_GRANTS_SQL, _clean_sql, beneficiaries_latest, current_facts,
+                                localities_homologated)
 from cardon.sources.tables import Sources
 
 TOTAL = "decimal(38,4)"
@@ -258,6 +259,15 @@ def uncovered_vulnerable(members: DataFrame, facts: DataFrame, year: int | None
             .select("beneficiary_id", "locality_id", "vulnerability_index", "last_granted_at"))
 
 
+UNCOVERED_VULNERABLE_BENEFICIARIES_SQL = ROUTED_GRANTS_SQL + f""",
+mem AS ({MEMBERS_SQL}),
+reached AS (SELECT DISTINCT beneficiary_id FROM f WHERE year = 2025),
+last AS (SELECT beneficiary_id, MAX(granted_at) AS last_granted_at FROM f GROUP BY 1)
+SELECT m.beneficiary_id, m.locality_id, m.vulnerability_index, last.last_granted_at
+FROM mem m LEFT JOIN last ON last.beneficiary_id = m.beneficiary_id
+WHERE m.vulnerability_index >= 0.75 AND m.beneficiary_id NOT IN (SELECT beneficiary_id FROM reached)"""
+
+
 def uncovered_vulnerable_beneficiaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Highly vulnerable in-scope beneficiaries with no accepted grant in the last year of data."""
     return uncovered_vulnerable(_members(spark, source_dir), _facts(spark, source_dir))
@@ -274,6 +284,15 @@ def vulnerable_coverage(members: DataFrame, facts: DataFrame, year: int | None =
             .withColumn("coverage", (F.col("n_reached") / F.col("n_vulnerable")).cast("double")))
 
 
+VULNERABLE_COVERAGE_BY_LOCALITY_SQL = ROUTED_GRANTS_SQL + f""",
+mem AS ({MEMBERS_SQL}),
+reached AS (SELECT DISTINCT beneficiary_id FROM f WHERE year = 2025)
+SELECT m.locality_id, COUNT(*) AS n_vulnerable, COUNT(reached.beneficiary_id) AS n_reached,
+       CAST(COUNT(reached.beneficiary_id) AS DOUBLE) / COUNT(*) AS coverage
+FROM mem m LEFT JOIN reached ON reached.beneficiary_id = m.beneficiary_id
+WHERE m.vulnerability_index >= 0.75 GROUP BY m.locality_id"""
+
+
 def vulnerable_coverage_by_locality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of highly vulnerable beneficiaries per locality reached in the last year of data."""
     return vulnerable_coverage(_members(spark, source_dir), _facts(spark, source_dir))
@@ -334,6 +353,20 @@ def age_by_category(facts: DataFrame) -> DataFrame:
                  _total()))
 
 
+AGE_GROUP_BY_CATEGORY_SQL = ROUTED_GRANTS_SQL + """,
+x AS (SELECT *, CAST(granted_at AS DATE) AS d FROM f),
+y AS (SELECT *, year(d) - year(birth_date)
+                - CASE WHEN month(d) < month(birth_date) OR (month(d) = month(birth_date) AND day(d) < day(birth_date))
+                       THEN 1 ELSE 0 END AS age
+      FROM x)
+SELECT year, category,
+       CASE WHEN age IS NULL OR age < 0 THEN 'UNKNOWN' WHEN age <= 17 THEN '0-17' WHEN age <= 29 THEN '18-29'
+            WHEN age <= 59 THEN '30-59' ELSE '60+' END AS age_group,
+       COUNT(*) AS n_grants, COUNT(DISTINCT beneficiary_id) AS n_beneficiaries,
+       CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM y GROUP BY 1, 2, 3"""
+
+
 def age_group_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assistance by age group at grant time and programme category."""
     return age_by_category(_facts(spark, source_dir))

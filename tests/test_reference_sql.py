@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardon.plans import cleaning, curation, extraction, reports
+from cardon.plans import cleaning, curation, extraction, loads, reports
 from helpers import assert_same_rows
 
 CASES = [
@@ -24,6 +24,17 @@ CASES = [
     ("locality_month_change", reports.locality_month_change, reports.LOCALITY_MONTH_CHANGE_SQL),
     ("curation_by_reason_locality", curation.curation_by_reason_locality, curation.CURATION_BY_REASON_LOCALITY_SQL),
     ("out_of_scope_by_province", curation.out_of_scope_by_province, curation.OUT_OF_SCOPE_BY_PROVINCE_SQL),
+    ("programme_cap_breaches", curation.programme_cap_breaches, curation.PROGRAMME_CAP_BREACHES_SQL),
+    ("operator_entry_quality", curation.operator_entry_quality, curation.OPERATOR_ENTRY_QUALITY_SQL),
+    ("extract_paged", extraction.extract_paged, extraction.EXTRACT_PAGED_SQL),
+    ("drop_exact_duplicates", extraction.drop_exact_duplicates, extraction.DROP_EXACT_DUPLICATES_SQL),
+    ("latest_beneficiary_version", extraction.latest_beneficiary_version, extraction.LATEST_BENEFICIARY_VERSION_SQL),
+    ("dim_programme", loads.dim_programme, loads.DIM_PROGRAMME_SQL),
+    ("age_group_by_category", reports.age_group_by_category, reports.AGE_GROUP_BY_CATEGORY_SQL),
+    ("uncovered_vulnerable_beneficiaries", reports.uncovered_vulnerable_beneficiaries,
+     reports.UNCOVERED_VULNERABLE_BENEFICIARIES_SQL),
+    ("vulnerable_coverage_by_locality", reports.vulnerable_coverage_by_locality,
+     reports.VULNERABLE_COVERAGE_BY_LOCALITY_SQL),
 ]
 
 
