@@ -43,14 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names storage every executor can reach; the
-    library writes marts and checkpoints below it. Only when the session has
-    no such folder (a local run) a fresh one is made and registered.
+    library writes marts and checkpoints below it. Only a local-mode session
+    without one gets a fresh local folder; elsewhere a missing setting is an
+    error, since a machine-local folder would not survive an executor loss.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to storage every executor can reach")
             current = tempfile.mkdtemp(prefix="cardon-ckpt-")
             spark.conf.set("spark.checkpoint.dir", current)
         sc.setCheckpointDir(current)
