@@ -10,7 +10,7 @@ from cardon.operators.dimensions import in_scope_beneficiaries
 from cardon.operators.homologate import homologate_programme as programme_matches
 from cardon.operators.normalize import RAW_HI, RAW_LO, vulnerability_index
 from cardon.operators.routing import SALTA
-from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LOCALITIES_HOMOLOGATED_SQL, _programme_key_sql,
+from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LOCALITIES_HOMOLOGATED_SQL, _WS, _clean_sql, _programme_key_sql,
                                  beneficiaries_latest, localities_homologated)
 from cardon.sources.tables import Sources
 
@@ -22,6 +22,12 @@ def clean_beneficiary_text(beneficiaries: DataFrame) -> DataFrame:
                                 clean_document(F.col("document_number")).alias("document_number"))
 
 
+CLEAN_TEXT_FIELDS_SQL = f"""
+SELECT beneficiary_id, updated_at, {_clean_sql('full_name')} AS full_name,
+       NULLIF(regexp_replace(document_number, '[{_WS[1:-1]}.]', '', 'g'), '') AS document_number
+FROM beneficiaries"""
+
+
 def clean_text_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standardised beneficiary names and document numbers, one row per input row."""
     return clean_beneficiary_text(Sources(spark, source_dir).beneficiaries())
@@ -56,6 +62,12 @@ def filter_scope(spark: SparkSession, source_dir: str, allowed: tuple[int, ...]
     return members.select("beneficiary_id", "locality_id", F.col("scope_locality_name").alias("locality_name"))
 
 
+FILTER_SCOPE_SALTA_SQL = f"""
+WITH b AS ({LATEST_BENEFICIARIES_SQL}), l AS ({LOCALITIES_HOMOLOGATED_SQL})
+SELECT b.beneficiary_id, b.locality_id, l.locality_name
+FROM b JOIN l ON b.locality_id = l.locality_id WHERE l.province_code = 1"""
+
+
 def filter_scope_salta(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current beneficiaries whose locality lies in the province of Salta."""
     return filter_scope(spark, source_dir)
@@ -91,6 +103,15 @@ def shared_documents(beneficiaries_latest_df: DataFrame) -> DataFrame:
             .where(F.col("n_ids") >= 2))
 
 
+DUPLICATE_DOCUMENT_NUMBERS_SQL = f"""
+WITH b AS ({LATEST_BENEFICIARIES_SQL}),
+k AS (SELECT DISTINCT NULLIF(regexp_replace(document_number, '[{_WS[1:-1]}.\\-\\x{{2010}}\\x{{2011}}]', '', 'g'), '')
+               AS doc_key, beneficiary_id
+      FROM b)
+SELECT doc_key, CAST(COUNT(*) AS INTEGER) AS n_ids, list_sort(list(beneficiary_id)) AS ids
+FROM k WHERE doc_key IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2"""
+
+
 def duplicate_document_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """People registered under different ids with the same national document number."""
     return shared_documents(beneficiaries_latest(Sources(spark, source_dir)))

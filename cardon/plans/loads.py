@@ -23,7 +23,8 @@ from cardon.operators.versions import latest_beneficiary_version, latest_grant_v
 from cardon.plans.extraction import HISTORICAL_BOUND
 from cardon.plans.mart import (FACT_TABLE, MART_TABLES, ExtractInput, Mart, RecordInput, RECORD_VERSION_ORDER,
                                feed_records, load_batch)
-from cardon.plans.model import beneficiaries_latest, localities_homologated, routed_grants
+from cardon.plans.model import (LOCALITIES_HOMOLOGATED_SQL, ROUTED_GRANTS_SQL, _clean_sql, beneficiaries_latest,
+                                localities_homologated, routed_grants)
 from cardon.session import fresh_folder
 from cardon.sources import feed as FD
 from cardon.sources import jdbc
@@ -174,6 +175,15 @@ def committed_tables(mart: Mart) -> DataFrame:
 
 # --- dimensions, keys and facts from empty ------------------------------------------------------
 
+# Reference SQL (DuckDB): the locality dimension built from empty as batch 'b1'.
+DIM_LOCALITY_SQL = f"""
+WITH l AS ({LOCALITIES_HOMOLOGATED_SQL})
+SELECT CAST(row_number() OVER (ORDER BY locality_id) AS BIGINT) AS locality_sk, locality_id,
+       {_clean_sql('locality_name')} AS locality_name, {_clean_sql('department')} AS department,
+       province_name AS province, 'b1' AS batch_id
+FROM l WHERE province_code = 1"""
+
+
 def dim_locality(spark: SparkSession, source_dir: str, batch_id: str = "b1") -> DataFrame:
     """The locality dimension: in-scope localities, cleaned names, keys by ascending id."""
     members = locality_members(localities_homologated(Sources(spark, source_dir)))
@@ -204,6 +214,17 @@ def accepted_dates(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("outcome") == ACCEPTED).select(F.to_date("granted_at").alias("grant_date"))
 
 
+# Reference SQL (DuckDB): every day from the first to the last accepted grant.
+DIM_DATE_SQL = ROUTED_GRANTS_SQL + """,
+span AS (SELECT MIN(CAST(granted_at AS DATE)) AS lo, MAX(CAST(granted_at AS DATE)) AS hi FROM f),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS calendar_date
+         FROM span WHERE lo IS NOT NULL)
+SELECT CAST(year(calendar_date) * 10000 + month(calendar_date) * 100 + day(calendar_date) AS INTEGER) AS date_sk,
+       calendar_date, CAST(year(calendar_date) AS INTEGER) AS year, CAST(quarter(calendar_date) AS INTEGER) AS quarter,
+       CAST(month(calendar_date) AS INTEGER) AS month, CAST(isodow(calendar_date) AS INTEGER) AS iso_weekday
+FROM days"""
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every calendar day between the first and last accepted grant."""
     return date_members(accepted_dates(routed_grants(Sources(spark, source_dir))))

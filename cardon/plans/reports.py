@@ -309,6 +309,13 @@ def same_month_programmes(facts: DataFrame) -> DataFrame:
             .where(F.size("programmes") >= 2))
 
 
+MULTI_PROGRAMME_SAME_MONTH_SQL = ROUTED_GRANTS_SQL + """
+SELECT beneficiary_id, CAST(date_trunc('month', granted_at) AS DATE) AS month, category,
+       list_sort(list_distinct(list(programme_canonical))) AS programmes, COUNT(*) AS n_grants,
+       CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM f GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT programme_canonical) >= 2"""
+
+
 def multi_programme_same_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Beneficiaries drawing two or more programmes of one category in a month."""
     return same_month_programmes(_facts(spark, source_dir))

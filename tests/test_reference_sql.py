@@ -35,6 +35,12 @@ CASES = [
      reports.UNCOVERED_VULNERABLE_BENEFICIARIES_SQL),
     ("vulnerable_coverage_by_locality", reports.vulnerable_coverage_by_locality,
      reports.VULNERABLE_COVERAGE_BY_LOCALITY_SQL),
+    ("multi_programme_same_month", reports.multi_programme_same_month, reports.MULTI_PROGRAMME_SAME_MONTH_SQL),
+    ("clean_text_fields", cleaning.clean_text_fields, cleaning.CLEAN_TEXT_FIELDS_SQL),
+    ("filter_scope_salta", cleaning.filter_scope_salta, cleaning.FILTER_SCOPE_SALTA_SQL),
+    ("duplicate_document_numbers", cleaning.duplicate_document_numbers, cleaning.DUPLICATE_DOCUMENT_NUMBERS_SQL),
+    ("dim_locality", loads.dim_locality, loads.DIM_LOCALITY_SQL),
+    ("dim_date", loads.dim_date, loads.DIM_DATE_SQL),
 ]
 
 
@@ -43,7 +49,7 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-ODD_CASES = CASES[:3] + CASES[8:]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
