@@ -459,6 +459,23 @@ def amount_outliers(facts: DataFrame, n_mads: int = OUTLIER_MADS) -> DataFrame:
                       ((F.col("amount") - F.col("median")).cast("double") / F.col("mad").cast("double")).alias("deviation"))
 
 
+# Reference SQL (DuckDB): median and MAD as the ceil(n/2)-th smallest values, by row numbers.
+AMOUNT_OUTLIERS_BY_PROGRAMME_SQL = ROUTED_GRANTS_SQL + """,
+a AS (SELECT assistance_id, programme_canonical AS programme_code, amount,
+             row_number() OVER (PARTITION BY programme_canonical ORDER BY amount) AS rn,
+             COUNT(*) OVER (PARTITION BY programme_canonical) AS n
+      FROM f),
+med AS (SELECT programme_code, amount AS median FROM a WHERE rn = CAST(ceil(n / 2.0) AS BIGINT)),
+d AS (SELECT a.assistance_id, a.programme_code, a.amount, med.median, abs(a.amount - med.median) AS abs_dev, a.n
+      FROM a JOIN med ON a.programme_code = med.programme_code),
+dr AS (SELECT *, row_number() OVER (PARTITION BY programme_code ORDER BY abs_dev) AS rn2 FROM d),
+mad AS (SELECT programme_code, abs_dev AS mad FROM dr WHERE rn2 = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT d.assistance_id, d.programme_code, d.amount, CAST(d.median AS DECIMAL(19,4)) AS median,
+       CAST(mad.mad AS DECIMAL(19,4)) AS mad, CAST(d.amount - d.median AS DOUBLE) / CAST(mad.mad AS DOUBLE) AS deviation
+FROM d JOIN mad ON d.programme_code = mad.programme_code
+WHERE mad.mad > 0 AND d.abs_dev > 5 * mad.mad"""
+
+
 def amount_outliers_by_programme(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted grants far from the typical amount of their programme (median and MAD)."""
     return amount_outliers(_facts(spark, source_dir))

@@ -41,6 +41,8 @@ CASES = [
     ("duplicate_document_numbers", cleaning.duplicate_document_numbers, cleaning.DUPLICATE_DOCUMENT_NUMBERS_SQL),
     ("dim_locality", loads.dim_locality, loads.DIM_LOCALITY_SQL),
     ("dim_date", loads.dim_date, loads.DIM_DATE_SQL),
+    ("amount_outliers_by_programme", reports.amount_outliers_by_programme,
+     reports.AMOUNT_OUTLIERS_BY_PROGRAMME_SQL),
 ]
 
 
