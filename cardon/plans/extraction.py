@@ -24,6 +24,33 @@ def read_source_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_typed(spark, table_path(source_dir, "assistance"), ASSISTANCE, "assistance", check_nulls=True)
 
 
+EXTRACT_HISTORICAL_SQL = """
+SELECT * FROM assistance
+WHERE updated_at < TIMESTAMP '2025-06-30 23:59:59'
+   OR (updated_at = TIMESTAMP '2025-06-30 23:59:59' AND assistance_id <= 9223372036854775807)"""
+
+# Reference SQL (DuckDB): the committed cursor, the greatest pair present, and the rows between.
+_INCREMENTAL_CTES = """
+WITH c AS (SELECT cursor_ts, cursor_id FROM run_history WHERE status = 'SUCCEEDED' ORDER BY run_seq DESC LIMIT 1),
+u AS (SELECT updated_at AS u_ts, assistance_id AS u_id FROM assistance
+      ORDER BY updated_at DESC, assistance_id DESC LIMIT 1),
+batch AS (
+  SELECT a.* FROM assistance a
+  WHERE ((SELECT cursor_ts FROM c) IS NULL OR a.updated_at > (SELECT cursor_ts FROM c)
+         OR (a.updated_at = (SELECT cursor_ts FROM c) AND a.assistance_id > (SELECT cursor_id FROM c)))
+    AND (a.updated_at < (SELECT u_ts FROM u)
+         OR (a.updated_at = (SELECT u_ts FROM u) AND a.assistance_id <= (SELECT u_id FROM u))))"""
+
+EXTRACT_INCREMENTAL_SQL = _INCREMENTAL_CTES + "\nSELECT * FROM batch"
+
+NEXT_CURSOR_SQL = _INCREMENTAL_CTES + """,
+top AS (SELECT updated_at, assistance_id FROM batch ORDER BY updated_at DESC, assistance_id DESC LIMIT 1)
+SELECT CASE WHEN EXISTS (SELECT 1 FROM top) THEN (SELECT updated_at FROM top) ELSE (SELECT cursor_ts FROM c) END
+         AS cursor_ts,
+       CASE WHEN EXISTS (SELECT 1 FROM top) THEN (SELECT assistance_id FROM top) ELSE (SELECT cursor_id FROM c) END
+         AS cursor_id"""
+
+
 def extract_historical(spark: SparkSession, source_dir: str, bound: Cursor = HISTORICAL_BOUND) -> DataFrame:
     """All grant rows up to a fixed bound on (updated_at, assistance_id)."""
     return X.extract_historical(Sources(spark, source_dir).assistance(), bound)
@@ -75,6 +102,18 @@ def extract_paged(spark: SparkSession, source_dir: str, page_width: int = PAGE_W
     return X.pages(Sources(spark, source_dir).assistance(), "assistance_id", page_width, max_parallel)
 
 
+LATE_EXTRACTED_ROWS_SQL = """
+WITH runs AS (SELECT extracted_at, MAX(updated_at) AS m FROM assistance GROUP BY 1),
+marks AS (SELECT extracted_at,
+                 MAX(m) OVER (ORDER BY extracted_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+          FROM runs),
+dr AS (SELECT DISTINCT assistance_id, updated_at, extracted_at FROM assistance)
+SELECT dr.assistance_id, dr.updated_at, dr.extracted_at, marks.watermark,
+       CAST(floor(date_diff('second', dr.updated_at, dr.extracted_at) / 86400.0) AS INTEGER) AS lag_days
+FROM dr JOIN marks ON dr.extracted_at = marks.extracted_at
+WHERE dr.updated_at <= marks.watermark"""
+
+
 def late_extracted_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grant versions that reached the extract after the cursor had passed their change time."""
     return X.late_rows(Sources(spark, source_dir).assistance())

@@ -43,6 +43,10 @@ CASES = [
     ("dim_date", loads.dim_date, loads.DIM_DATE_SQL),
     ("amount_outliers_by_programme", reports.amount_outliers_by_programme,
      reports.AMOUNT_OUTLIERS_BY_PROGRAMME_SQL),
+    ("extract_historical", extraction.extract_historical, extraction.EXTRACT_HISTORICAL_SQL),
+    ("extract_incremental", extraction.extract_incremental, extraction.EXTRACT_INCREMENTAL_SQL),
+    ("next_cursor", extraction.next_cursor, extraction.NEXT_CURSOR_SQL),
+    ("late_extracted_rows", extraction.late_extracted_rows, extraction.LATE_EXTRACTED_ROWS_SQL),
 ]
 
 
