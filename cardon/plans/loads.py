@@ -23,8 +23,9 @@ from cardon.operators.versions import latest_beneficiary_version, latest_grant_v
 from cardon.plans.extraction import HISTORICAL_BOUND
 from cardon.plans.mart import (FACT_TABLE, MART_TABLES, ExtractInput, Mart, RecordInput, RECORD_VERSION_ORDER,
                                feed_records, load_batch)
-from cardon.plans.model import (LOCALITIES_HOMOLOGATED_SQL, ROUTED_GRANTS_SQL, _clean_sql, beneficiaries_latest,
-                                localities_homologated, routed_grants)
+from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LOCALITIES_HOMOLOGATED_SQL, ROUTED_GRANTS_SQL,
+                                VULNERABILITY_INDEX_SQL, _WS, _clean_sql, beneficiaries_latest, localities_homologated,
+                                routed_grants, routed_grants_sql)
 from cardon.session import fresh_folder
 from cardon.sources import feed as FD
 from cardon.sources import jdbc
@@ -49,6 +50,27 @@ def run_full_load(mart: Mart, src: Sources, batch_id: str = "b1", bound: Cursor
     return load_batch(mart, src, batch_id, ExtractInput(upper=bound))
 
 
+# Reference SQL (DuckDB): the first load's facts, keys numbered by ascending natural key.
+_BOUNDED_ROUTED_SQL = routed_grants_sql("WHERE updated_at <= TIMESTAMP '2025-06-30 23:59:59'")
+
+FULL_LOAD_MART_SQL = _BOUNDED_ROUTED_SQL + f""",
+bk AS (SELECT b.beneficiary_id, row_number() OVER (ORDER BY b.beneficiary_id) AS beneficiary_sk
+       FROM b JOIN l ON b.locality_id = l.locality_id WHERE l.province_code = 1),
+lk AS (SELECT locality_id, row_number() OVER (ORDER BY locality_id) AS locality_sk FROM l WHERE province_code = 1),
+pk AS (SELECT programme_code, row_number() OVER (ORDER BY programme_code) AS programme_sk FROM programmes)
+SELECT f.assistance_id, CAST(bk.beneficiary_sk AS BIGINT) AS beneficiary_sk, CAST(lk.locality_sk AS BIGINT) AS locality_sk,
+       CAST(pk.programme_sk AS BIGINT) AS programme_sk, CAST(strftime(f.granted_at, '%Y%m%d') AS INTEGER) AS date_sk,
+       f.beneficiary_id, f.locality_id, f.programme_canonical AS programme_code, f.amount,
+       CASE WHEN vulnerability_raw IS NOT NULL THEN {VULNERABILITY_INDEX_SQL} END AS vulnerability_index,
+       f.status, f.updated_at, f.year, 'b1' AS batch_id
+FROM f JOIN bk ON f.beneficiary_id = bk.beneficiary_id JOIN lk ON f.locality_id = lk.locality_id
+       JOIN pk ON f.programme_canonical = pk.programme_code"""
+
+# Reference SQL (DuckDB): facts and money per grant year of the first load.
+WRITE_FACT_PARTITIONED_SQL = _BOUNDED_ROUTED_SQL + """
+SELECT year, COUNT(*) AS n_facts, CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount FROM f GROUP BY year"""
+
+
 def full_load_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """First full load up to the end of June 2025: dimensions, facts, curation and audit."""
     mart = new_mart(spark)
@@ -190,6 +212,18 @@ def dim_locality(spark: SparkSession, source_dir: str, batch_id: str = "b1") ->
     return with_surrogate_keys(members, "locality_id", "locality_sk", batch_id)
 
 
+# Reference SQL (DuckDB): the beneficiary dimension built from empty as batch 'b1'.
+DIM_BENEFICIARY_SQL = f"""
+WITH b AS ({LATEST_BENEFICIARIES_SQL}), l AS ({LOCALITIES_HOMOLOGATED_SQL})
+SELECT CAST(row_number() OVER (ORDER BY b.beneficiary_id) AS BIGINT) AS beneficiary_sk, b.beneficiary_id,
+       {_clean_sql('b.full_name')} AS beneficiary_name,
+       NULLIF(regexp_replace(b.document_number, '[{_WS[1:-1]}.]', '', 'g'), '') AS document_number,
+       b.sex, b.birth_date, b.locality_id,
+       CASE WHEN vulnerability_raw IS NOT NULL THEN {VULNERABILITY_INDEX_SQL} END AS vulnerability_index,
+       'b1' AS batch_id
+FROM b JOIN l ON b.locality_id = l.locality_id WHERE l.province_code = 1"""
+
+
 def dim_beneficiary(spark: SparkSession, source_dir: str, batch_id: str = "b1") -> DataFrame:
     """The beneficiary dimension: current in-scope people, cleaned, with the normalised index."""
     src = Sources(spark, source_dir)

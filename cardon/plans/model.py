@@ -53,13 +53,18 @@ def _programme_key_sql(x: str) -> str:
     return f"upper(regexp_replace({x}, '[{_WS[1:-1]}\\-\\x{{2010}}\\x{{2011}}]', '', 'g'))"
 
 
-LATEST_GRANTS_SQL = """
+def latest_grants_sql(where: str = "") -> str:
+    """Current grant versions, optionally among the rows matching ``where``."""
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY assistance_id ORDER BY updated_at DESC, extracted_at DESC,
     beneficiary_id DESC NULLS LAST, programme_code DESC NULLS LAST, amount DESC NULLS LAST,
     granted_at DESC NULLS LAST, status DESC NULLS LAST, payment_channel DESC NULLS LAST,
     entered_by DESC NULLS LAST, notes DESC NULLS LAST) AS rn
-  FROM assistance) WHERE rn = 1"""
+  FROM assistance {where}) WHERE rn = 1"""
+
+
+LATEST_GRANTS_SQL = latest_grants_sql()
 
 LATEST_BENEFICIARIES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
@@ -75,9 +80,10 @@ FROM localities l
 LEFT JOIN (SELECT {_fold_sql('alias')} AS k, province_code FROM province_aliases) a ON {_fold_sql('l.province')} = a.k
 LEFT JOIN provinces p ON a.province_code = p.province_code"""
 
-# Every current grant with its outcome; the CTE list the reference queries start from.
-ROUTED_GRANTS_SQL = f"""
-WITH g AS ({LATEST_GRANTS_SQL}),
+def routed_grants_sql(where: str = "") -> str:
+    """Every current grant (among rows matching ``where``) with its outcome: the CTEs reference queries start from."""
+    return f"""
+WITH g AS ({latest_grants_sql(where)}),
 b AS ({LATEST_BENEFICIARIES_SQL}),
 l AS ({LOCALITIES_HOMOLOGATED_SQL}),
 p AS (SELECT programme_code AS code, {_programme_key_sql('programme_code')} AS k, category, max_amount
@@ -99,6 +105,9 @@ r AS (
          LEFT JOIN p ON {_programme_key_sql('g.programme_code')} = p.k),
 f AS (SELECT *, CAST(year(granted_at) AS INTEGER) AS year FROM r WHERE outcome = 'ACCEPTED')"""
 
+
+ROUTED_GRANTS_SQL = routed_grants_sql()
+
 # The vulnerability index of a raw score, exact in integers (clamped, rounded half up).
 VULNERABILITY_INDEX_SQL = ("CAST(CAST((LEAST(GREATEST(CAST(vulnerability_raw * 100 AS BIGINT), 0), 100000) + 500) // 1000 "
                            "AS DECIMAL(5,0)) * 0.01 AS DECIMAL(3,2))")

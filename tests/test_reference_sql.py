@@ -47,6 +47,10 @@ CASES = [
     ("extract_incremental", extraction.extract_incremental, extraction.EXTRACT_INCREMENTAL_SQL),
     ("next_cursor", extraction.next_cursor, extraction.NEXT_CURSOR_SQL),
     ("late_extracted_rows", extraction.late_extracted_rows, extraction.LATE_EXTRACTED_ROWS_SQL),
+    ("full_load_mart", loads.full_load_mart, loads.FULL_LOAD_MART_SQL),
+    ("rerun_committed_batch", loads.rerun_committed_batch, loads.FULL_LOAD_MART_SQL),
+    ("write_fact_partitioned", loads.write_fact_partitioned, loads.WRITE_FACT_PARTITIONED_SQL),
+    ("dim_beneficiary", loads.dim_beneficiary, loads.DIM_BENEFICIARY_SQL),
 ]
 
 
