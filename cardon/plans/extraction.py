@@ -19,6 +19,9 @@ from cardon.sources.tables import ASSISTANCE, Sources, read_typed, table_path
 HISTORICAL_BOUND = Cursor(dt.datetime(2025, 6, 30, 23, 59, 59))
 
 
+READ_SOURCE_TYPED_SQL = "SELECT * FROM assistance"
+
+
 def read_source_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The grant extract read with its declared schema; a mismatch or a NULL in a required column fails."""
     return read_typed(spark, table_path(source_dir, "assistance"), ASSISTANCE, "assistance", check_nulls=True)

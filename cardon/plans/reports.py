@@ -431,6 +431,20 @@ def episodes(facts: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFr
                     "ended_at", "n_grants", "total_amount"))
 
 
+# Reference SQL (DuckDB): gaps and islands over every fact, in (granted_at, assistance_id) order.
+ASSISTANCE_EPISODES_SQL = ROUTED_GRANTS_SQL + """,
+o AS (SELECT beneficiary_id, assistance_id, granted_at, amount,
+             lag(granted_at) OVER (PARTITION BY beneficiary_id ORDER BY granted_at, assistance_id) AS prev
+      FROM f),
+s AS (SELECT *, SUM(CASE WHEN prev IS NULL OR epoch(granted_at) - epoch(prev) > 90 * 86400 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY beneficiary_id ORDER BY granted_at, assistance_id ROWS UNBOUNDED PRECEDING)
+                  AS episode_no
+      FROM o)
+SELECT beneficiary_id, CAST(episode_no AS INTEGER) AS episode_no, MIN(granted_at) AS started_at,
+       MAX(granted_at) AS ended_at, COUNT(*) AS n_grants, CAST(SUM(amount) AS DECIMAL(38,4)) AS total_amount
+FROM s GROUP BY 1, 2"""
+
+
 def assistance_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each beneficiary's assistance split into episodes separated by more than 90 days."""
     return episodes(_facts(spark, source_dir))

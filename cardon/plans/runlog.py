@@ -53,6 +53,19 @@ def resume_point(log: DataFrame) -> DataFrame:
                         .alias("next_attempt"))
 
 
+# Reference SQL (DuckDB): the same resume point with scalar subqueries.
+LAST_COMMITTED_CURSOR_SQL = """
+WITH h AS (SELECT DISTINCT batch_id, attempt, run_seq, status, cursor_ts, cursor_id FROM run_history),
+c AS (SELECT batch_id, cursor_ts, cursor_id FROM h WHERE status = 'SUCCEEDED' ORDER BY run_seq DESC LIMIT 1),
+last AS (SELECT batch_id FROM h ORDER BY run_seq DESC LIMIT 1),
+o AS (SELECT last.batch_id AS open_batch, (SELECT MAX(attempt) FROM h WHERE h.batch_id = last.batch_id) + 1 AS nxt
+      FROM last
+      WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.batch_id = last.batch_id AND h.status = 'SUCCEEDED'))
+SELECT (SELECT batch_id FROM c) AS committed_batch, (SELECT cursor_ts FROM c) AS cursor_ts,
+       (SELECT cursor_id FROM c) AS cursor_id, (SELECT open_batch FROM o) AS open_batch,
+       CAST(COALESCE((SELECT nxt FROM o), 1) AS INTEGER) AS next_attempt"""
+
+
 def last_committed_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the next load resumes and which batch attempt comes next."""
     return resume_point(Sources(spark, source_dir).run_history())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardon.plans import cleaning, curation, extraction, loads, reports
+from cardon.plans import cleaning, curation, extraction, loads, reports, runlog
 from helpers import assert_same_rows
 
 CASES = [
@@ -51,6 +51,9 @@ CASES = [
     ("rerun_committed_batch", loads.rerun_committed_batch, loads.FULL_LOAD_MART_SQL),
     ("write_fact_partitioned", loads.write_fact_partitioned, loads.WRITE_FACT_PARTITIONED_SQL),
     ("dim_beneficiary", loads.dim_beneficiary, loads.DIM_BENEFICIARY_SQL),
+    ("last_committed_cursor", runlog.last_committed_cursor, runlog.LAST_COMMITTED_CURSOR_SQL),
+    ("assistance_episodes", reports.assistance_episodes, reports.ASSISTANCE_EPISODES_SQL),
+    ("read_source_typed", extraction.read_source_typed, extraction.READ_SOURCE_TYPED_SQL),
 ]
 
 
