@@ -9,7 +9,8 @@ from cardon.operators import quality as Q
 from cardon.operators.homologate import canonical_programme
 from cardon.operators.routing import ACCEPTED, OUT_OF_SCOPE, route_curation_view
 from cardon.operators.versions import latest_grant_version
-from cardon.plans.model import ROUTED_GRANTS_SQL, beneficiaries_latest, routed_grants
+from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LATEST_GRANTS_SQL, ROUTED_GRANTS_SQL, beneficiaries_latest,
+                                routed_grants)
 from cardon.sources.tables import ASSISTANCE, Sources, table_path
 
 TOTAL = "decimal(38,4)"
@@ -35,6 +36,20 @@ def flag_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.flag_anomalies(grants)
 
 
+FIND_ORPHANS_SQL = f"""
+WITH g AS ({LATEST_GRANTS_SQL}), b AS ({LATEST_BENEFICIARIES_SQL})
+SELECT 'grant' AS entity, assistance_id AS id, beneficiary_id AS ref, 'NULL_BENEFICIARY' AS reason
+FROM g WHERE beneficiary_id IS NULL
+UNION ALL
+SELECT 'grant', assistance_id, beneficiary_id, 'NO_BENEFICIARY'
+FROM g WHERE beneficiary_id IS NOT NULL AND beneficiary_id NOT IN (SELECT beneficiary_id FROM b)
+UNION ALL
+SELECT 'beneficiary', beneficiary_id, CAST(locality_id AS BIGINT), 'NULL_LOCALITY' FROM b WHERE locality_id IS NULL
+UNION ALL
+SELECT 'beneficiary', beneficiary_id, CAST(locality_id AS BIGINT), 'NO_LOCALITY'
+FROM b WHERE locality_id IS NOT NULL AND locality_id NOT IN (SELECT locality_id FROM localities)"""
+
+
 def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grants without a registered beneficiary and beneficiaries without a known locality."""
     src = Sources(spark, source_dir)

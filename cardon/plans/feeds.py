@@ -7,11 +7,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardon.plans.model import _WS
 from cardon.session import fresh_folder
 from cardon.sources import feed as FD
 from cardon.sources.tables import Sources
 
 
+# Reference SQL (DuckDB): data lines of distinct (file, line), field 4 checked against the money pattern.
+PARSE_FEED_AMOUNTS_SQL = """
+WITH d AS (SELECT file_name, line_no, any_value(line) AS line FROM assistance_feed GROUP BY 1, 2),
+sp AS (SELECT file_name, line_no, string_split(regexp_replace(line, '^\\x{FEFF}', ''), ';') AS parts
+       FROM d WHERE line_no <> 1),
+t AS (SELECT file_name, line_no, parts[4] AS amount_text,
+             regexp_replace(parts[4], '^""" + _WS + """+|""" + _WS + """+$', '', 'g') AS s
+      FROM sp WHERE len(parts) = 7),
+st AS (SELECT *, CASE WHEN s IS NULL OR s = '' THEN 'EMPTY'
+                      WHEN NOT regexp_full_match(s, '\\$?-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\\.[0-9]+)?') THEN 'MALFORMED'
+                      WHEN length(regexp_extract(s, '\\.([0-9]+)$', 1)) > 4 THEN 'TOO_PRECISE'
+                      WHEN length(replace(regexp_extract(s, '^\\$?-?([0-9,]+)', 1), ',', '')) > 15 THEN 'OVERFLOW'
+                      ELSE 'OK' END AS amount_status
+       FROM t)
+SELECT file_name, line_no, amount_text,
+       CASE WHEN amount_status = 'OK' THEN CAST(replace(replace(s, '$', ''), ',', '') AS DECIMAL(19,4)) END AS amount,
+       amount_status
+FROM st"""
+
+
 def parse_feed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount text of every landed data line converted to exact money, or flagged."""
     return FD.parse_amounts(Sources(spark, source_dir).assistance_feed())

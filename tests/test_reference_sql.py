@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardon.plans import cleaning, curation, extraction, loads, reports, runlog
+from cardon.plans import cleaning, curation, extraction, feeds, loads, reports, runlog
 from helpers import assert_same_rows
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     ("last_committed_cursor", runlog.last_committed_cursor, runlog.LAST_COMMITTED_CURSOR_SQL),
     ("assistance_episodes", reports.assistance_episodes, reports.ASSISTANCE_EPISODES_SQL),
     ("read_source_typed", extraction.read_source_typed, extraction.READ_SOURCE_TYPED_SQL),
+    ("find_orphans", curation.find_orphans, curation.FIND_ORPHANS_SQL),
+    ("parse_feed_amounts", feeds.parse_feed_amounts, feeds.PARSE_FEED_AMOUNTS_SQL),
 ]
 
 
