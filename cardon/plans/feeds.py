@@ -38,6 +38,28 @@ def parse_feed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.parse_amounts(Sources(spark, source_dir).assistance_feed())
 
 
+def _timestamp_sql(x: str) -> str:
+    iso = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}'"
+    dmy = "'[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}'"
+    return (f"CASE WHEN regexp_full_match({x}, {iso}) THEN try_strptime(replace({x}, 'T', ' '), '%Y-%m-%d %H:%M:%S') "
+            f"WHEN regexp_full_match({x}, {dmy}) THEN try_strptime({x}, '%d/%m/%Y %H:%M') END")
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+# Reference SQL (DuckDB): fields 5 and 6 of distinct data lines in the three accepted forms.
+PARSE_FEED_TIMESTAMPS_SQL = f"""
+WITH d AS (SELECT file_name, line_no, any_value(line) AS line FROM assistance_feed GROUP BY 1, 2),
+sp AS (SELECT file_name, line_no, string_split(regexp_replace(line, '^\\x{{FEFF}}', ''), ';') AS parts
+       FROM d WHERE line_no <> 1),
+t AS (SELECT file_name, line_no, {_trim_sql('parts[5]')} AS g, {_trim_sql('parts[6]')} AS u
+      FROM sp WHERE len(parts) = 7),
+p AS (SELECT file_name, line_no, {_timestamp_sql('g')} AS granted_at, {_timestamp_sql('u')} AS updated_at FROM t)
+SELECT file_name, line_no, granted_at, updated_at, granted_at IS NOT NULL AND updated_at IS NOT NULL AS valid FROM p"""
+
+
 def parse_feed_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grant and change timestamps of every landed data line, in the offices' formats."""
     return FD.parse_timestamps(Sources(spark, source_dir).assistance_feed())

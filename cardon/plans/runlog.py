@@ -112,6 +112,28 @@ def attempts_report(log: DataFrame) -> DataFrame:
                     "last_error"))
 
 
+# Reference SQL (DuckDB): per batch aggregates of the distinct run-log rows.
+RUN_ATTEMPTS_REPORT_SQL = """
+WITH h AS (SELECT DISTINCT batch_id, attempt, run_seq, status, logged_at, error FROM run_history),
+last AS (SELECT batch_id, arg_max(status, run_seq) AS last_status FROM h GROUP BY 1),
+run AS (SELECT batch_id, attempt, logged_at AS started FROM h WHERE status = 'RUNNING'),
+suc AS (SELECT h.batch_id,
+               MAX(CAST(floor(epoch(h.logged_at)) AS BIGINT) - CAST(floor(epoch(run.started)) AS BIGINT))
+                 AS success_seconds
+        FROM h LEFT JOIN run ON h.batch_id = run.batch_id AND h.attempt = run.attempt
+        WHERE h.status = 'SUCCEEDED' GROUP BY 1),
+fail AS (SELECT batch_id, arg_max(error, run_seq) AS last_error FROM h WHERE status = 'FAILED' GROUP BY 1)
+SELECT h.batch_id, CAST(COUNT(DISTINCT h.attempt) AS INTEGER) AS attempts,
+       CAST(COUNT(*) FILTER (WHERE h.status = 'FAILED') AS INTEGER) AS failures,
+       CASE WHEN COUNT(*) FILTER (WHERE h.status = 'SUCCEEDED') > 0 THEN 'SUCCEEDED'
+            WHEN any_value(last.last_status) = 'RUNNING' THEN 'STOPPED' ELSE 'FAILED' END AS final_status,
+       MIN(h.logged_at) AS first_logged_at, MAX(h.logged_at) AS last_logged_at,
+       CAST(any_value(suc.success_seconds) AS BIGINT) AS success_seconds, any_value(fail.last_error) AS last_error
+FROM h LEFT JOIN last ON h.batch_id = last.batch_id LEFT JOIN suc ON h.batch_id = suc.batch_id
+       LEFT JOIN fail ON h.batch_id = fail.batch_id
+GROUP BY h.batch_id"""
+
+
 def run_attempts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary of the run log per batch."""
     return attempts_report(Sources(spark, source_dir).run_history())

@@ -56,6 +56,8 @@ CASES = [
     ("read_source_typed", extraction.read_source_typed, extraction.READ_SOURCE_TYPED_SQL),
     ("find_orphans", curation.find_orphans, curation.FIND_ORPHANS_SQL),
     ("parse_feed_amounts", feeds.parse_feed_amounts, feeds.PARSE_FEED_AMOUNTS_SQL),
+    ("parse_feed_timestamps", feeds.parse_feed_timestamps, feeds.PARSE_FEED_TIMESTAMPS_SQL),
+    ("run_attempts_report", runlog.run_attempts_report, runlog.RUN_ATTEMPTS_REPORT_SQL),
 ]
 
 
