@@ -264,6 +264,18 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return date_members(accepted_dates(routed_grants(Sources(spark, source_dir))))
 
 
+# Reference SQL (DuckDB): accepted current grants with keys numbered by ascending natural key.
+RESOLVE_FACT_KEYS_SQL = ROUTED_GRANTS_SQL + """,
+bk AS (SELECT b.beneficiary_id, row_number() OVER (ORDER BY b.beneficiary_id) AS beneficiary_sk
+       FROM b JOIN l ON b.locality_id = l.locality_id WHERE l.province_code = 1),
+lk AS (SELECT locality_id, row_number() OVER (ORDER BY locality_id) AS locality_sk FROM l WHERE province_code = 1),
+pk AS (SELECT programme_code, row_number() OVER (ORDER BY programme_code) AS programme_sk FROM programmes)
+SELECT f.assistance_id, CAST(bk.beneficiary_sk AS BIGINT) AS beneficiary_sk, CAST(lk.locality_sk AS BIGINT) AS locality_sk,
+       CAST(pk.programme_sk AS BIGINT) AS programme_sk, CAST(strftime(f.granted_at, '%Y%m%d') AS INTEGER) AS date_sk
+FROM f JOIN bk ON f.beneficiary_id = bk.beneficiary_id JOIN lk ON f.locality_id = lk.locality_id
+       JOIN pk ON f.programme_canonical = pk.programme_code"""
+
+
 def resolve_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted grants with the surrogate keys of their four dimensions."""
     src = Sources(spark, source_dir)

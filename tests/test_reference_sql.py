@@ -58,6 +58,7 @@ CASES = [
     ("parse_feed_amounts", feeds.parse_feed_amounts, feeds.PARSE_FEED_AMOUNTS_SQL),
     ("parse_feed_timestamps", feeds.parse_feed_timestamps, feeds.PARSE_FEED_TIMESTAMPS_SQL),
     ("run_attempts_report", runlog.run_attempts_report, runlog.RUN_ATTEMPTS_REPORT_SQL),
+    ("resolve_fact_keys", loads.resolve_fact_keys, loads.RESOLVE_FACT_KEYS_SQL),
 ]
 
 
