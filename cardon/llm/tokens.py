@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
 # Pieces whose ids a task remembers. When full, the later half is forgotten: common pieces come early.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # Characters that need no Unicode normalisation and that no split pattern counts as white space.
 _PLAIN = regex.compile(r"[!-~¡-ÿ]+")
 # str.split() also divides at these, which the tokenizer does not take for white space.
