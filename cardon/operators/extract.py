@@ -39,14 +39,17 @@ def next_cursor(batch: DataFrame, previous: Cursor | None, ts: str = "updated_at
 def pages(df: DataFrame, key: str, page_width: int, max_parallel: int) -> DataFrame:
     """Per key-range page: rows, first and last key.
 
-    page = floor(key / page_width): pages never overlap and cover every row.
+    page = floor(key / page_width) in whole numbers: pages never overlap and cover every row,
+    whatever the size or sign of the keys.
     The scan is coalesced to ``max_parallel`` tasks, so at most that many
     readers touch the source at once; each reads its share of pages in turn.
     """
     if page_width <= 0 or max_parallel <= 0:
         raise ValueError("page_width and max_parallel must be positive")
     throttled = df.select(key).coalesce(max_parallel)
-    return (throttled.groupBy(F.floor(F.col(key) / F.lit(page_width)).cast("long").alias("page"))
+    width = F.lit(page_width).cast("long")
+    page = F.call_function("div", F.col(key) - F.pmod(F.col(key), width), width)
+    return (throttled.groupBy(page.alias("page"))
             .agg(F.count("*").alias("n_rows"), F.min(key).alias("first_id"), F.max(key).alias("last_id")))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardon.functions.text import clean_text
 from cardon.operators.dimensions import date_sk
 from cardon.operators.normalize import RAW_HI, RAW_LO, vulnerability_index
 from cardon.operators.routing import ACCEPTED
@@ -44,8 +43,7 @@ def accepted_facts(routed: DataFrame, lo=RAW_LO, hi=RAW_HI) -> DataFrame:
                     F.year("granted_at").cast("int").alias("year"),
                     F.to_date("granted_at").alias("grant_date"),
                     F.trunc(F.to_date("granted_at"), "month").alias("month"),
-                    clean_text(F.col("locality_name_raw")).alias("locality_name"),
-                    clean_text(F.col("department_raw")).alias("department"),
+                    "locality_name", "department",
                     "birth_date", entered_by.alias("entered_by")))
 
 

@@ -54,6 +54,9 @@ def number_new_keys(new_keys: DataFrame, key: str, sk: str, base: int,
     if n == 0:
         return new_keys.select(key, F.lit(None).cast("long").alias(sk)).limit(0)
     n_ranges = min(MAX_RANGES, max(1, math.ceil(n / keys_per_range)))
+    if n_ranges == 1:
+        # At most keys_per_range rows: one task numbers them.
+        return new_keys.select(key, (F.lit(base) + F.row_number().over(Window.orderBy(key))).cast("long").alias(sk))
     bounds = _bounds(new_keys, key, n_ranges, n)
     ranged = new_keys.withColumn("_range", _range_of(F.col(key), bounds))
     counts = ranged.groupBy("_range").agg(F.count("*").alias("_n"))

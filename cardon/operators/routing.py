@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardon.functions.text import clean_text
 from cardon.operators.homologate import canonical_programme
 
 ACCEPTED = "ACCEPTED"
@@ -33,11 +34,14 @@ def is_curated(outcome: Column) -> Column:
 
 
 def scope_localities(localities_homologated: DataFrame) -> DataFrame:
-    """Localities reduced to what routing needs, keyed by locality_id."""
+    """Localities reduced to what routing needs, keyed by locality_id, with their names cleaned.
+
+    Names are cleaned here, once per locality, rather than once per grant.
+    """
     return localities_homologated.select(
         F.col("locality_id").alias("_loc_id"), F.lit(True).alias("_loc_found"),
         "province_code", "province_name",
-        F.col("locality_name").alias("locality_name_raw"), F.col("department").alias("department_raw"))
+        clean_text(F.col("locality_name")).alias("locality_name"), clean_text(F.col("department")).alias("department"))
 
 
 def route_grants(grants: DataFrame, beneficiaries_latest: DataFrame, localities_homologated: DataFrame,
@@ -46,7 +50,7 @@ def route_grants(grants: DataFrame, beneficiaries_latest: DataFrame, localities_
 
     Adds: ``locality_id``, ``birth_date``, ``vulnerability_raw`` (from the
     beneficiary's current version), ``province_code``, ``province_name``,
-    ``locality_name_raw``, ``department_raw``, ``programme_canonical``,
+    ``locality_name``, ``department`` (cleaned), ``programme_canonical``,
     ``category``, ``max_amount``, ``starts_on``, ``ends_on`` and ``outcome``.
     The beneficiary join is a shuffle join on beneficiary_id; adaptive
     execution splits a hot beneficiary across tasks. The programme catalogue

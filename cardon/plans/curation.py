@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardon.operators import quality as Q
 from cardon.operators.homologate import canonical_programme
-from cardon.operators.routing import ACCEPTED, OUT_OF_SCOPE, route_curation_view
+from cardon.operators.routing import ACCEPTED, OUT_OF_SCOPE, is_curated, route_curation_view
 from cardon.operators.versions import latest_grant_version
 from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LATEST_GRANTS_SQL, ROUTED_GRANTS_SQL, beneficiaries_latest,
                                 routed_grants)
-from cardon.sources.tables import ASSISTANCE, Sources, table_path
+from cardon.session import fresh_folder
+from cardon.sources.tables import ASSISTANCE, Sources, check_files, table_path
 
 TOTAL = "decimal(38,4)"
 
@@ -23,9 +26,22 @@ SELECT assistance_id, outcome, CASE WHEN outcome IN ('ORPHAN_BENEFICIARY', 'MISS
 FROM r"""
 
 
-def route_curation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exactly one outcome per current grant: accepted, out of scope, or a curation reason."""
-    return route_curation_view(routed_grants(Sources(spark, source_dir)))
+def route_curation(spark: SparkSession, source_dir: str, side_dir: str | None = None,
+                   batch_id: str = "first") -> DataFrame:
+    """Exactly one outcome per current grant: accepted, out of scope, or a curation reason.
+
+    The grants for the curation team go to ``side_dir``/curation with their reason and batch, and the number
+    of grants out of scope to ``side_dir``/out_of_scope. Without ``side_dir`` a new work folder is used.
+    """
+    side_dir = side_dir or fresh_folder(spark, "route-curation")
+    source = Sources(spark, source_dir)
+    routed = routed_grants(source)
+    kept = [f.name for f in ASSISTANCE.fields]
+    (routed.where(is_curated(F.col("outcome"))).select(*kept, F.col("outcome").alias("reason"), F.lit(batch_id).alias("batch_id"))
+     .write.parquet(os.path.join(side_dir, "curation")))
+    (routed.agg(F.count_if(F.col("outcome") == OUT_OF_SCOPE).alias("n_grants")).withColumn("batch_id", F.lit(batch_id))
+     .write.parquet(os.path.join(side_dir, "out_of_scope")))
+    return route_curation_view(routed)
 
 
 def flag_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,13 +80,21 @@ def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_extract(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """(summary, violating rows) of the grant extract against its contract."""
-    stored = spark.read.parquet(table_path(source_dir, "assistance"))
+    path = table_path(source_dir, "assistance")
+    check_files(spark, path, ASSISTANCE, "assistance")
+    stored = spark.read.parquet(path)
     return Q.validate_contract(stored, ASSISTANCE, "assistance_id", "updated_at", name="assistance")
 
 
-def validate_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule counts of the grant extract's contract (schema, required values, ranges, keys)."""
-    return validate_extract(spark, source_dir)[0]
+def validate_contract(spark: SparkSession, source_dir: str, side_dir: str | None = None) -> DataFrame:
+    """Rule counts of the grant extract's contract (schema, required values, ranges, keys).
+
+    The violating rows go to ``side_dir``/violations with the rules they break. Without ``side_dir`` a
+    new work folder is used.
+    """
+    summary, violations = validate_extract(spark, source_dir)
+    violations.write.parquet(os.path.join(side_dir or fresh_folder(spark, "validate-contract"), "violations"))
+    return summary
 
 
 def curation_by_reason(routed: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ MAX_PARALLEL = 4
 
 
 EXTRACT_PAGED_SQL = """
-SELECT CAST(floor(assistance_id / 100000) AS BIGINT) AS page, COUNT(*) AS n_rows, MIN(assistance_id) AS first_id,
+SELECT (assistance_id - ((assistance_id % 100000) + 100000) % 100000) // 100000 AS page, COUNT(*) AS n_rows, MIN(assistance_id) AS first_id,
        MAX(assistance_id) AS last_id
 FROM assistance GROUP BY 1"""
 

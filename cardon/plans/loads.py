@@ -7,6 +7,7 @@ Every job writes a fresh mart below the session's shared work folder
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from cardon.operators.dimensions import (BENEFICIARY_ATTRS, attribute_changes, b
 from cardon.operators.facts import FACT_COLUMNS, resolve_keys
 from cardon.operators.homologate import canonical_programme
 from cardon.operators.keys import assign_keys
-from cardon.operators.routing import ACCEPTED
+from cardon.operators.routing import ACCEPTED, UNRESOLVED_KEY
 from cardon.operators.versions import latest_beneficiary_version, latest_grant_version, latest_per_key
 from cardon.plans.extraction import HISTORICAL_BOUND
 from cardon.plans.mart import (FACT_TABLE, MART_TABLES, ExtractInput, Mart, RecordInput, RECORD_VERSION_ORDER,
@@ -29,7 +30,7 @@ from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LOCALITIES_HOMOLOGATED
 from cardon.session import fresh_folder
 from cardon.sources import feed as FD
 from cardon.sources import jdbc
-from cardon.sources.tables import Sources
+from cardon.sources.tables import ASSISTANCE, Sources
 
 TOTAL = "decimal(38,4)"
 
@@ -276,13 +277,19 @@ FROM f JOIN bk ON f.beneficiary_id = bk.beneficiary_id JOIN lk ON f.locality_id
        JOIN pk ON f.programme_canonical = pk.programme_code"""
 
 
-def resolve_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted grants with the surrogate keys of their four dimensions."""
+def resolve_fact_keys(spark: SparkSession, source_dir: str, side_dir: str | None = None) -> DataFrame:
+    """Accepted grants with the surrogate keys of their four dimensions.
+
+    Grants that miss a key go to ``side_dir``/curation with reason UNRESOLVED_KEY. Without ``side_dir`` a new
+    work folder is used.
+    """
     src = Sources(spark, source_dir)
     routed = routed_grants(src)
-    resolved, _ = resolve_keys(routed.where(F.col("outcome") == ACCEPTED), dim_beneficiary(spark, source_dir),
+    resolved, unresolved = resolve_keys(routed.where(F.col("outcome") == ACCEPTED), dim_beneficiary(spark, source_dir),
                                dim_locality(spark, source_dir), dim_programme(spark, source_dir),
                                date_members(accepted_dates(routed)))
+    (unresolved.select(*(f.name for f in ASSISTANCE.fields), F.lit(UNRESOLVED_KEY).alias("reason"))
+     .write.parquet(os.path.join(side_dir or fresh_folder(spark, "resolve-keys"), "curation")))
     return resolved.select("assistance_id", "beneficiary_sk", "locality_sk", "programme_sk", "date_sk")
 
 

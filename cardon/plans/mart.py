@@ -96,9 +96,10 @@ FACT_FILE = _s(("assistance_id", T.LongType()), ("beneficiary_sk", T.LongType())
                ("feed_line_no", T.IntegerType()))
 CURATION = T.StructType(RECORD.fields + [T.StructField("reason", T.StringType()),
                                          T.StructField("batch_id", T.StringType())])
-GRANT_STATE = _s(("assistance_id", T.LongType()), ("updated_at", T.TimestampNTZType()),
-                 ("feed_landed_at", T.TimestampNTZType()), ("feed_file_name", T.StringType()),
-                 ("feed_line_no", T.IntegerType()), ("outcome", T.StringType()), ("batch_id", T.StringType()))
+# The whole record and the place it was routed by, so a grant can follow its beneficiary later.
+GRANT_STATE = T.StructType([*RECORD.fields, *_s(
+    ("locality_id", T.IntegerType()), ("province_code", T.IntegerType()), ("outcome", T.StringType()),
+    ("batch_id", T.StringType())).fields])
 FEED_QUARANTINE = _s(("file_name", T.StringType()), ("line_no", T.IntegerType()),
                      ("landed_at", T.TimestampNTZType()), ("reason", T.StringType()), ("line", T.StringType()),
                      ("batch_id", T.StringType()))
@@ -231,15 +232,18 @@ def feed_records(valid: DataFrame) -> DataFrame:
 
 
 def newer_than(a: str, b: str) -> Column:
-    """Version of side ``a`` strictly after side ``b`` (columns prefixed ``a``/``b``), NULL lowest."""
-    low_ts = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    """Version of side ``a`` strictly after side ``b`` (columns prefixed ``a``/``b``).
 
+    At equal change times only landed records are told apart, by their place in the files: a
+    landed copy of an extract row changes nothing.
+    """
     def tail(p: str) -> Column:
-        return F.struct(F.coalesce(F.col(f"{p}feed_landed_at"), low_ts).alias("l"),
+        return F.struct(F.col(f"{p}feed_landed_at").alias("l"),
                         F.coalesce(F.col(f"{p}feed_file_name"), F.lit("")).alias("f"),
                         F.coalesce(F.col(f"{p}feed_line_no"), F.lit(-1)).alias("n"))
     ua, ub = F.col(f"{a}updated_at"), F.col(f"{b}updated_at")
-    return (ua > ub) | ((ua == ub) & (tail(a) > tail(b)))
+    landed = F.col(f"{a}feed_landed_at").isNotNull() & F.col(f"{b}feed_landed_at").isNotNull()
+    return (ua > ub) | ((ua == ub) & landed & (tail(a) > tail(b)))
 
 
 def _stage(on_stage: Callable[[str], None] | None, name: str) -> None:
@@ -284,7 +288,7 @@ def load_batch(mart: Mart, src: Sources, batch_id: str, source: ExtractInput | R
         return mart.commit_of(batch_id)
     except Exception as exc:
         mart.append_audit({**base, "run_seq": mart.next_run_seq(), "status": FAILED, "logged_at": _now(),
-                           "error": f"{type(exc).__name__}: {exc}"[:2000]})
+                           "error": f"{type(exc).__name__}: {exc}"})
         raise BatchFailed(f"batch {batch_id} attempt {attempt} failed: {exc}") from exc
     finally:
         for df in persisted:
@@ -330,18 +334,30 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
              .where(F.col("_known").isNull() | newer_than("c_", "s_"))
              .select(*RECORD_COLUMNS))
 
-    # 3. Open curation rows are retried unless a newer version supersedes them.
+    # 3. Open curation rows are retried, and so are grants whose beneficiary now lives elsewhere,
+    # unless a newer version supersedes them. The current registry and localities feed
+    # this, routing and the dimensions: kept, not recomputed.
+    ben = beneficiaries_latest(src).persist(StorageLevel.MEMORY_AND_DISK)
+    loc = localities_homologated(src).persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.extend([ben, loc])
     prev_curation = mart.read("curation", commit, resolve=False)
-    retried = (prev_curation.join(newer.select("assistance_id"), "assistance_id", "left_anti")
-               if options.retry_curation else prev_curation.limit(0))
+    if options.retry_curation:
+        places = (ben.select("beneficiary_id", F.col("locality_id").alias("_locality"))
+                  .join(loc.select(F.col("locality_id").alias("_locality"), F.col("province_code").alias("_province")),
+                        "_locality", "left"))
+        moved = (state.join(places, "beneficiary_id", "left")
+                 .where(~F.col("locality_id").eqNullSafe(F.col("_locality"))
+                        | ~F.col("province_code").eqNullSafe(F.col("_province"))))
+        retried = (prev_curation.select(*RECORD_COLUMNS)
+                   .unionByName(moved.join(prev_curation.select("assistance_id"), "assistance_id", "left_anti")
+                                .select(*RECORD_COLUMNS))
+                   .join(newer.select("assistance_id"), "assistance_id", "left_anti"))
+    else:
+        retried = prev_curation.limit(0)
     incoming = (newer.withColumn("_retry", F.lit(False))
                 .unionByName(retried.select(*RECORD_COLUMNS).withColumn("_retry", F.lit(True))))
 
-    # 4. Route with the current registry and catalogues. The current registry
-    # and localities feed both routing and the dimensions: kept, not recomputed.
-    ben = beneficiaries_latest(src).persist(StorageLevel.MEMORY_AND_DISK)
-    loc = localities_homologated(src).persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.extend([ben, loc])
+    # 4. Route with the current registry and catalogues.
     routed = route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces)
     routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.append(routed)
@@ -429,7 +445,7 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
     curation_after.select(*CURATION.fieldNames()).write.parquet(path)
     outputs["curation"] = path
 
-    state_rows = final.select("assistance_id", "updated_at", *VERSION_COLUMNS, "outcome",
+    state_rows = final.select(*RECORD_COLUMNS, "locality_id", "province_code", "outcome",
                               F.lit(batch_id).alias("batch_id"))
     state_after = state.join(touched.select("assistance_id"), "assistance_id", "left_anti").unionByName(state_rows)
     path = stage_path("grant_state")

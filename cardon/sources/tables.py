@@ -7,6 +7,7 @@ with the declared one and fails naming the first column that differs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Footers read at the same time when a table's files are checked.
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not match its declared schema."""
 
@@ -166,15 +171,25 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def check_files(spark: SparkSession, path: str, declared: T.StructType, table: str) -> None:
+    """Raise SchemaMismatch if any file of the table deviates from its declared schema.
+
+    Only footers are read, several files at a time, each by a task of its own.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for stored in pool.map(lambda f: spark.read.parquet(f).schema, files):
+            check_schema(table, stored, declared)
+
+
 def read_typed(spark: SparkSession, path: str, declared: T.StructType, table: str = "table",
                check_nulls: bool = False) -> DataFrame:
     """Read parquet with its declared schema after checking the stored one.
 
-    The stored schema comes from file footers (no data is read). With
+    The stored schema comes from the footers of all files (no data is read). With
     ``check_nulls`` the non-nullable columns are also verified.
     """
-    stored = spark.read.parquet(path).schema
-    check_schema(table, stored, declared)
+    check_files(spark, path, declared, table)
     df = spark.read.schema(declared).parquet(path)
     if check_nulls:
         check_required(table, df, declared)
