@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
 # Pieces whose ids a task remembers. When full, the later half is forgotten: common pieces come early.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 # Characters that need no Unicode normalisation and that no split pattern counts as white space.
 _PLAIN = regex.compile(r"[!-~¡-ÿ]+")
 # str.split() also divides at these, which the tokenizer does not take for white space.
@@ -90,25 +90,35 @@ class PieceIds(dict):
         self._specials = tuple(t["content"] for t in spec["added_tokens"])
         self._letters = byte_letters()
         self._single = {w: struct.pack("<I", i) for w, i in vocabulary.single.items()}
+        self._merged: dict[str, bytes] = {}
         self._remembered = remembered
 
     def __missing__(self, piece: str) -> bytes:
-        if _PLAIN.fullmatch(piece) and not any(s in piece for s in self._specials):
-            single = self._single
-            ids = b"".join([single.get(w) or self._merged(w) for w in self._find(piece.lower())])
+        if piece.isalpha() and (piece.isascii() or max(piece) < "\u0100"):
+            ids = self._word(piece.lower())  # letters alone are one pre-token
+        elif _PLAIN.fullmatch(piece) and not any(s in piece for s in self._specials):
+            ids = b"".join(map(self._word, self._find(piece.lower())))
         else:
             found = self._tokenizer.encode(piece, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(found)}I", *found)
-        if len(self) >= self._remembered:
-            for old in list(self)[self._remembered // 2:]:
-                del self[old]
-        self[piece] = ids
+        self._remember(self, piece, ids)
         return ids
 
-    def _merged(self, word: str) -> bytes:
-        shown = word.encode().decode("latin-1").translate(self._letters)
-        found = [t.id for t in self._merge(shown)]
-        return struct.pack(f"<{len(found)}I", *found)
+    def _word(self, word: str) -> bytes:
+        """The ids of one lower-case pre-token; only those that are neither one token nor known are merged."""
+        ids = self._single.get(word) or self._merged.get(word)
+        if ids is None:
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            found = [t.id for t in self._merge(shown)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+            self._remember(self._merged, word, ids)
+        return ids
+
+    def _remember(self, known: dict[str, bytes], key: str, ids: bytes) -> None:
+        if len(known) >= self._remembered:
+            for old in list(known)[self._remembered // 2:]:
+                del known[old]
+        known[key] = ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; NULL has none."""
