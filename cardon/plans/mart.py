@@ -3,26 +3,31 @@
 Layout below the mart folder::
 
     _audit/                       append-only run log, one small file per status row
-    <table>/<batch>-a<attempt>/   every table staged at a fresh path per attempt
+    <table>/<batch>-a<attempt>/   a table staged at a fresh path per attempt
     fact_assistance/<batch>-a<attempt>/year=YYYY/
+    grant_state/<batch>-a<attempt>/bucket=N/
+    feed_quarantine/<batch>-a<attempt>/month=YYYY-MM/
 
 A batch is visible only through its SUCCEEDED audit row, which lists the
-path of every table and of every fact year partition. Readers resolve that
+path of every table and of every part of the partitioned ones. Readers resolve that
 row once and read all tables from it, so they never see two batches mixed;
 a failed or stopped attempt leaves only unreferenced folders behind. A
-later batch rewrites only the fact years that gain, lose or change a fact
+later batch rewrites only the parts and tables in which something changes
 and lists the old paths for the others.
 
 ``grant_state`` keeps the version and outcome of every grant ever routed, so
 an equal or older record arriving later (from the extract, a landed file or
-a replayed micro-batch) never changes the mart.
+a replayed micro-batch) never changes the mart. Runs of neighbouring ids share a bucket:
+new grants have neighbouring ids, so a nightly batch touches few buckets.
+``beneficiary_place`` keeps where everybody lived, to find the grants of those who moved.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -104,12 +109,19 @@ FEED_QUARANTINE = _s(("file_name", T.StringType()), ("line_no", T.IntegerType())
                      ("landed_at", T.TimestampNTZType()), ("reason", T.StringType()), ("line", T.StringType()),
                      ("batch_id", T.StringType()))
 
+BENEFICIARY_PLACE = _s(("beneficiary_id", T.LongType()), ("locality_id", T.IntegerType()),
+                       ("province_code", T.IntegerType()))
+
+FACT_TABLE = "fact_assistance"
 TABLES: dict[str, T.StructType] = {
     "dim_locality": DIM_LOCALITY, "dim_beneficiary": DIM_BENEFICIARY, "dim_programme": DIM_PROGRAMME,
-    "dim_date": DIM_DATE, "curation": CURATION, "grant_state": GRANT_STATE, "feed_quarantine": FEED_QUARANTINE,
+    "dim_date": DIM_DATE, FACT_TABLE: FACT_FILE, "curation": CURATION, "grant_state": GRANT_STATE,
+    "feed_quarantine": FEED_QUARANTINE, "beneficiary_place": BENEFICIARY_PLACE,
 }
-FACT_TABLE = "fact_assistance"
-FACT_PREFIX = FACT_TABLE + "/year="
+# Tables stored in parts, by the column that names the part.
+PARTITIONED = {FACT_TABLE: "year", "grant_state": "bucket", "feed_quarantine": "month"}
+# Runs of 2 ** ID_RUN_BITS neighbouring grant ids are dealt over the buckets. Fixed for the life of a mart.
+ID_RUN_BITS, STATE_BUCKETS = 13, 256
 MART_TABLES = ["dim_locality", "dim_beneficiary", "dim_programme", "dim_date", FACT_TABLE, "curation"]
 
 
@@ -159,28 +171,35 @@ class Mart:
             return {}
         return {o["table"]: o["path"] for o in commit["outputs"]}
 
-    def read(self, table: str, commit: Row | None = None, resolve: bool = True) -> DataFrame:
-        """A table as of ``commit`` (default: the last commit); empty before the first."""
+    @staticmethod
+    def parts_of(outputs: dict[str, str], table: str) -> dict[str, str]:
+        """The path of every part of a partitioned table, by its value."""
+        prefix = f"{table}/{PARTITIONED[table]}="
+        return {k[len(prefix):]: p for k, p in outputs.items() if k.startswith(prefix)}
+
+    def read(self, table: str, commit: Row | None = None, resolve: bool = True, parts: set | None = None) -> DataFrame:
+        """A table as of ``commit`` (default: the last commit); empty before the first.
+
+        ``parts`` limits a partitioned table to these parts.
+        """
         commit = self.last_commit() if commit is None and resolve else commit
         outputs = self.outputs_of(commit)
-        if table == FACT_TABLE:
-            return self._read_facts(outputs)
+        if table in PARTITIONED:
+            wanted = None if parts is None else {str(v) for v in parts}
+            found = {v: p for v, p in self.parts_of(outputs, table).items() if wanted is None or v in wanted}
+            if table == FACT_TABLE:
+                return self._read_facts(found)
+            paths = sorted(found.values())
+        else:
+            paths = [outputs[table]] if table in outputs else []
         schema = TABLES[table]
-        if table not in outputs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(outputs[table])
-
-    def _read_facts(self, outputs: dict[str, str]) -> DataFrame:
-        parts = sorted((int(k[len(FACT_PREFIX):]), p) for k, p in outputs.items() if k.startswith(FACT_PREFIX))
-        frames = [self.spark.read.schema(FACT_FILE).parquet(p).withColumn("year", F.lit(y).cast("int"))
-                  for y, p in parts]
-        if not frames:
-            empty = T.StructType(FACT_FILE.fields + [T.StructField("year", T.IntegerType())])
-            return self.spark.createDataFrame([], empty)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _read_facts(self, years: dict[str, str]) -> DataFrame:
+        frames = [self.spark.read.schema(FACT_FILE).parquet(p).withColumn("year", F.lit(int(y)))
+                  for y, p in sorted(years.items())]
+        empty = T.StructType(FACT_FILE.fields + [T.StructField("year", T.IntegerType())])
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], empty)
 
     def facts(self, commit: Row | None = None) -> DataFrame:
         """The fact table in its published columns."""
@@ -216,9 +235,7 @@ class RecordInput:
 @dataclass
 class LoadOptions:
     allowed_provinces: tuple[int, ...] = (1,)
-    retry_curation: bool = True
     on_stage: Callable[[str], None] | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def feed_records(valid: DataFrame) -> DataFrame:
@@ -300,9 +317,30 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
     spark = mart.spark
     run = f"{batch_id}-a{attempt}"
     old = Mart.outputs_of(commit)
+    outputs: dict[str, str] = {}
 
-    def stage_path(table: str) -> str:
-        return os.path.join(mart.root, table, run)
+    def keep(df: DataFrame) -> DataFrame:
+        persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def previous(table: str, parts: set | None = None) -> DataFrame:
+        return mart.read(table, commit, resolve=False, parts=parts)
+
+    def stage(table: str, rows: DataFrame) -> None:
+        path = os.path.join(mart.root, table, run)
+        rows.select(*TABLES[table].fieldNames()).write.parquet(path)
+        outputs[table] = path
+
+    def stage_parts(table: str, rows: DataFrame, touched: set) -> None:
+        """Writes the ``touched`` parts of a table from ``rows`` and keeps the paths of all others."""
+        column = PARTITIONED[table]
+        outputs.update({f"{table}/{column}={v}": p for v, p in Mart.parts_of(old, table).items()
+                        if v not in {str(t) for t in touched}})
+        if touched:
+            path = os.path.join(mart.root, table, run)
+            (rows.select(*TABLES[table].fieldNames(), column).hint("rebalance", F.col(column))
+             .write.partitionBy(column).parquet(path))
+            outputs.update({f"{table}/{d}": os.path.join(path, d) for d in storage.child_dirs(spark, path) if "=" in d})
 
     # 1. Incoming records and the batch's cursor.
     quarantine = None
@@ -322,51 +360,50 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
         quarantine = source.quarantine
     _stage(options.on_stage, "extracted")
 
-    # 2. Latest record per grant in the batch, kept only when newer than the state.
-    candidates = latest_per_key(records, "assistance_id", RECORD_VERSION_ORDER)
-    state = mart.read("grant_state", commit, resolve=False)
-    st = state.select("assistance_id", *[F.col(c).alias(f"s_{c}") for c in ["updated_at", *VERSION_COLUMNS]],
-                      F.lit(True).alias("_known"))
-    cand = candidates.select(*RECORD_COLUMNS)
-    for c in ["updated_at", *VERSION_COLUMNS]:
-        cand = cand.withColumn(f"c_{c}", F.col(c))
-    newer = (cand.join(st, "assistance_id", "left")
-             .where(F.col("_known").isNull() | newer_than("c_", "s_"))
-             .select(*RECORD_COLUMNS))
+    # 2. Latest record per grant in the batch, kept only when newer than the state. Only
+    # the buckets that hold these grants are read.
+    candidates = latest_per_key(records, "assistance_id", RECORD_VERSION_ORDER).select(*RECORD_COLUMNS)
+    known = previous("grant_state", _buckets(keep(candidates)) if old else set())
+    st = known.select("assistance_id", *[F.col(c).alias(f"s_{c}") for c in ["updated_at", *VERSION_COLUMNS]],
+                      *_before("outcome"))
+    newer = (candidates.join(st, "assistance_id", "left")
+             .where(F.col("_old_outcome").isNull() | newer_than("", "s_"))
+             .select(*RECORD_COLUMNS, *BEFORE, F.lit(False).alias("_retry")))
 
     # 3. Open curation rows are retried, and so are grants whose beneficiary now lives elsewhere,
     # unless a newer version supersedes them. The current registry and localities feed
     # this, routing and the dimensions: kept, not recomputed.
-    ben = beneficiaries_latest(src).persist(StorageLevel.MEMORY_AND_DISK)
-    loc = localities_homologated(src).persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.extend([ben, loc])
-    prev_curation = mart.read("curation", commit, resolve=False)
-    if options.retry_curation:
-        places = (ben.select("beneficiary_id", F.col("locality_id").alias("_locality"))
-                  .join(loc.select(F.col("locality_id").alias("_locality"), F.col("province_code").alias("_province")),
-                        "_locality", "left"))
-        moved = (state.join(places, "beneficiary_id", "left")
-                 .where(~F.col("locality_id").eqNullSafe(F.col("_locality"))
-                        | ~F.col("province_code").eqNullSafe(F.col("_province"))))
-        retried = (prev_curation.select(*RECORD_COLUMNS)
-                   .unionByName(moved.join(prev_curation.select("assistance_id"), "assistance_id", "left_anti")
-                                .select(*RECORD_COLUMNS))
-                   .join(newer.select("assistance_id"), "assistance_id", "left_anti"))
+    ben = keep(beneficiaries_latest(src))
+    loc = keep(localities_homologated(src))
+    places = (ben.select("beneficiary_id", "locality_id")
+              .join(loc.select("locality_id", "province_code"), "locality_id", "left"))
+    prev_curation = previous("curation")
+    retried = prev_curation.select(*RECORD_COLUMNS, *_before("reason"))
+    if "beneficiary_place" in old:
+        changed_places = keep(_changed_places(previous("beneficiary_place"), places))
+        n_changed, n_movers = changed_places.agg(F.count(F.lit(1)), F.count_if("_was")).first()
+        if n_movers:
+            movers = changed_places.where("_was").drop("_was")
+            ids = previous("grant_state").select("assistance_id", "beneficiary_id").join(movers, "beneficiary_id", "left_semi")
+            moved = (previous("grant_state", _buckets(ids)).join(movers, "beneficiary_id")
+                     .where(~F.col("outcome").isin(*CURATION_REASONS)
+                            & (~F.col("locality_id").eqNullSafe(F.col("_locality"))
+                               | ~F.col("province_code").eqNullSafe(F.col("_province")))))
+            retried = retried.unionByName(moved.select(*RECORD_COLUMNS, *_before("outcome")))
+    if "beneficiary_place" in old and not n_changed:
+        outputs["beneficiary_place"] = old["beneficiary_place"]
     else:
-        retried = prev_curation.limit(0)
-    incoming = (newer.withColumn("_retry", F.lit(False))
-                .unionByName(retried.select(*RECORD_COLUMNS).withColumn("_retry", F.lit(True))))
+        stage("beneficiary_place", places)
+    incoming = newer.unionByName(retried.join(newer.select("assistance_id"), "assistance_id", "left_anti")
+                                 .withColumn("_retry", F.lit(True)))
 
     # 4. Route with the current registry and catalogues.
-    routed = route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces)
-    routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.append(routed)
+    routed = keep(route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces))
 
-    # 5. Dimensions: type 1 upserts with stable keys, staged first.
-    outputs: dict[str, str] = {}
+    # 5. Dimensions: type 1 upserts with stable keys, staged first. One without a new or changed
+    # member stays where it is.
     # Members are read by key numbering and by the merge: cleaned once and kept.
-    ben_members = beneficiary_members(ben, loc, options.allowed_provinces).persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.append(ben_members)
+    ben_members = keep(beneficiary_members(ben, loc, options.allowed_provinces))
     dims = {
         "dim_locality": upsert_dimension(_prev(mart, "dim_locality", old), locality_members(loc, options.allowed_provinces),
                                          "locality_id", "locality_sk", LOCALITY_ATTRS, batch_id),
@@ -385,102 +422,113 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
         days = days.withColumn("batch_id", F.lit(batch_id))
     dims["dim_date"] = days
     for name, df in dims.items():
-        path = stage_path(name)
-        df.select(*TABLES[name].fieldNames()).write.parquet(path)
-        outputs[name] = path
+        if name in old and keep(df).where(F.col("batch_id") == batch_id).isEmpty():
+            outputs[name] = old[name]
+        else:
+            stage(name, df)
     _stage(options.on_stage, "dimensions_staged")
     staged = {name: spark.read.schema(TABLES[name]).parquet(outputs[name]) for name in dims}
 
-    # 6. Facts: resolve keys; unresolved grants go to curation.
+    # 6. Resolve keys; unresolved grants go to curation.
     accepted = routed.where(F.col("outcome") == ACCEPTED)
     resolved, unresolved = resolve_keys(accepted, staged["dim_beneficiary"], staged["dim_locality"],
                                         staged["dim_programme"], staged["dim_date"])
-    new_facts = shape_facts(resolved, batch_id)
     unresolved_ids = unresolved.select("assistance_id", F.lit(True).alias("_unresolved"))
-    final = (routed.join(unresolved_ids, "assistance_id", "left")
-             .withColumn("outcome", F.when(F.col("_unresolved"), F.lit(UNRESOLVED_KEY)).otherwise(F.col("outcome")))
-             .drop("_unresolved"))
-    final = final.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.append(final)
-
-    prev_facts = mart.read(FACT_TABLE, commit, resolve=False)
-    touched = final.select("assistance_id", "outcome", "_retry")
-    prev_keys = prev_facts.select("assistance_id", F.col("year").alias("_old_year"))
-    changes = touched.join(prev_keys, "assistance_id", "left")
-    # Years whose partition changes: those of replaced facts and of new ones.
-    # Accepted rows of ``final`` are exactly the new facts (unresolved ones
-    # were re-routed), so the kept ``final`` answers without the key joins.
-    changed_years = sorted(r[0] for r in (
-        changes.where(F.col("_old_year").isNotNull()).select(F.col("_old_year").alias("year"))
-        .unionByName(final.where(F.col("outcome") == ACCEPTED).select(F.year("granted_at").cast("int").alias("year")))
-        .distinct().collect()))
-    kept = prev_facts.join(touched.select("assistance_id"), "assistance_id", "left_anti")
-    facts_after = kept.select(*new_facts.columns).unionByName(new_facts)
-    for key, path in old.items():
-        if key.startswith(FACT_PREFIX) and int(key[len(FACT_PREFIX):]) not in changed_years:
-            outputs[key] = path
-    if changed_years:
-        fact_path = stage_path(FACT_TABLE)
-        (facts_after.where(F.col("year").isin(changed_years))
-         .select(*FACT_FILE.fieldNames(), "year")
-         .write.partitionBy("year").parquet(fact_path))
-        for d in storage.child_dirs(spark, fact_path):
-            if d.startswith("year="):
-                outputs[f"{FACT_TABLE}/{d}"] = os.path.join(fact_path, d)
-    _stage(options.on_stage, "facts_staged")
-
-    # 7. Curation and grant state: touched keys replaced by their new outcome.
-    prev_reason = prev_curation.select("assistance_id", F.col("reason").alias("_old_reason"),
-                                       F.col("updated_at").alias("_old_updated"),
-                                       F.col("batch_id").alias("_old_batch"))
-    curated = (final.where(F.col("outcome").isin(*CURATION_REASONS))
-               .join(prev_reason, "assistance_id", "left")
-               .select(*RECORD_COLUMNS, F.col("outcome").alias("reason"),
-                       F.when((F.col("_old_reason") == F.col("outcome"))
-                              & (F.col("_old_updated") == F.col("updated_at")), F.col("_old_batch"))
-                       .otherwise(F.lit(batch_id)).alias("batch_id")))
-    curation_after = (prev_curation.join(touched.select("assistance_id"), "assistance_id", "left_anti")
-                      .unionByName(curated))
-    path = stage_path("curation")
-    curation_after.select(*CURATION.fieldNames()).write.parquet(path)
-    outputs["curation"] = path
-
-    state_rows = final.select(*RECORD_COLUMNS, "locality_id", "province_code", "outcome",
-                              F.lit(batch_id).alias("batch_id"))
-    state_after = state.join(touched.select("assistance_id"), "assistance_id", "left_anti").unionByName(state_rows)
-    path = stage_path("grant_state")
-    state_after.select(*GRANT_STATE.fieldNames()).write.parquet(path)
-    outputs["grant_state"] = path
-
-    rows_quarantined = 0
-    if quarantine is not None or "feed_quarantine" in old:
-        prev_q = _prev(mart, "feed_quarantine", old)
-        q_new = quarantine.withColumn("batch_id", F.lit(batch_id)) if quarantine is not None else None
-        if q_new is not None and prev_q is not None:
-            q_new = q_new.join(prev_q.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        q_all = prev_q if q_new is None else (q_new if prev_q is None else prev_q.unionByName(q_new))
-        path = stage_path("feed_quarantine")
-        q_all.select(*FEED_QUARANTINE.fieldNames()).write.parquet(path)
-        outputs["feed_quarantine"] = path
-        rows_quarantined = quarantine.count() if quarantine is not None else 0
-
-    # 8. Counts for the audit row (one aggregate).
-    had_fact = F.col("_old_year").isNotNull()
-    own = ~F.col("_retry")
-    agg = changes.agg(
-        F.count_if(own & (F.col("outcome") == ACCEPTED)).alias("rows_accepted"),
-        F.count_if(own & (F.col("outcome") == OUT_OF_SCOPE)).alias("rows_out_of_scope"),
-        F.count_if(own & F.col("outcome").isin(*CURATION_REASONS)).alias("rows_curated"),
+    outcome, reasons = F.col("outcome"), list(CURATION_REASONS)
+    same_reason = outcome.isin(reasons) & outcome.eqNullSafe(F.col("_old_outcome"))
+    final = keep(routed.join(unresolved_ids, "assistance_id", "left")
+                 .withColumn("outcome", F.when(F.col("_unresolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
+                 .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")),
+                                                F.col("_old_batch")).otherwise(F.lit(batch_id)))
+                 # A retried grant that stays in curation for the same reason changes nothing.
+                 .withColumn("_changed", ~(F.col("_retry") & same_reason))
+                 .withColumn("bucket", state_bucket()))
+
+    # 7. One pass gives the counts of the audit row and which parts of the tables change.
+    own, had_fact, has_fact = ~F.col("_retry"), F.col("_old_year").isNotNull(), outcome == ACCEPTED
+    summary = final.agg(
+        F.count_if(own & has_fact).alias("rows_accepted"),
+        F.count_if(own & (outcome == OUT_OF_SCOPE)).alias("rows_out_of_scope"),
+        F.count_if(own & outcome.isin(reasons)).alias("rows_curated"),
         F.count_if(F.col("_retry")).alias("rows_retried"),
-        F.count_if((F.col("outcome") == ACCEPTED) & ~had_fact).alias("rows_inserted"),
-        F.count_if((F.col("outcome") == ACCEPTED) & had_fact).alias("rows_updated"),
-        F.count_if((F.col("outcome") != ACCEPTED) & had_fact).alias("rows_removed"),
+        F.count_if(has_fact & ~had_fact).alias("rows_inserted"),
+        F.count_if(has_fact & had_fact).alias("rows_updated"),
+        F.count_if(~has_fact & had_fact).alias("rows_removed"),
+        F.count_if(F.col("_changed") & (outcome.isin(reasons) | F.col("_old_outcome").isin(reasons))).alias("curation"),
+        F.collect_set(F.when(F.col("_changed"), F.col("bucket"))).alias("buckets"),
+        F.collect_set("_old_year").alias("old_years"),
+        F.collect_set(F.when(has_fact, F.year("granted_at"))).alias("new_years"),
     ).first().asDict()
+    changed = final.where("_changed")
+    changed_ids = changed.select("assistance_id")
+
+    # 8. Facts, grant state and curation: changed grants are replaced, in the parts that hold them.
+    years = {*summary.pop("old_years"), *summary.pop("new_years")}
+    new_facts = shape_facts(resolved, batch_id)
+    stage_parts(FACT_TABLE, previous(FACT_TABLE, years).join(changed_ids, "assistance_id", "left_anti")
+                .unionByName(new_facts), years)
+    _stage(options.on_stage, "facts_staged")
+
+    buckets = set(summary.pop("buckets"))
+    state_columns = GRANT_STATE.fieldNames()
+    stage_parts("grant_state", previous("grant_state", buckets).join(changed_ids, "assistance_id", "left_anti")
+                .select(*state_columns).unionByName(changed.select(*state_columns)).withColumn("bucket", state_bucket()), buckets)
+
+    if summary.pop("curation") or "curation" not in old:
+        curated = changed.where(outcome.isin(reasons)).select(*RECORD_COLUMNS, outcome.alias("reason"), "batch_id")
+        stage("curation", prev_curation.join(changed_ids, "assistance_id", "left_anti").unionByName(curated))
+    else:
+        outputs["curation"] = old["curation"]
+
+    # 9. Quarantined lines not seen before join those of their landing month.
+    rows_quarantined, months = 0, set()
+    lines = previous("feed_quarantine")
+    if quarantine is not None:
+        rows_quarantined = quarantine.count()
+        month = F.coalesce(F.date_format("landed_at", "yyyy-MM"), F.lit("unknown"))
+        fresh = keep(quarantine.withColumn("batch_id", F.lit(batch_id))
+                     .join(lines.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+                     .select(*FEED_QUARANTINE.fieldNames()).withColumn("month", month))
+        months = {r[0] for r in fresh.select("month").distinct().collect()}
+        lines = previous("feed_quarantine", months).withColumn("month", month).unionByName(fresh)
+    stage_parts("feed_quarantine", lines, months)
+
     counts = {"rows_in": int(rows_in), "rows_quarantined": int(rows_quarantined),
-              **{k: int(v) for k, v in agg.items()}}
+              **{k: int(v) for k, v in summary.items()}}
     return outputs, cursor, counts
 
 
+# What the mart held of a grant before the batch.
+BEFORE = ["_old_outcome", "_old_year", "_old_updated_at", "_old_batch"]
+
+
+def _before(outcome: str) -> list[Column]:
+    values = [F.col(outcome), F.when(F.col(outcome) == ACCEPTED, F.year("granted_at")), F.col("updated_at"), F.col("batch_id")]
+    return [v.alias(n) for n, v in zip(BEFORE, values, strict=True)]
+
+
+def state_bucket() -> Column:
+    """The bucket of ``grant_state`` that holds a grant."""
+    return F.pmod(F.shiftright("assistance_id", ID_RUN_BITS), F.lit(STATE_BUCKETS)).cast("int")
+
+
+def _buckets(grants: DataFrame) -> set[int]:
+    return {r[0] for r in grants.select(state_bucket()).distinct().collect()}
+
+
+def _changed_places(before: DataFrame, now: DataFrame) -> DataFrame:
+    """People who came, went or moved: ``beneficiary_id, _locality, _province`` as they are now, and
+    ``_was``, whether they were there before."""
+    was = before.select("beneficiary_id", F.col("locality_id").alias("_l"), F.col("province_code").alias("_p"),
+                        F.lit(True).alias("_was"))
+    now = now.select("beneficiary_id", F.col("locality_id").alias("_locality"), F.col("province_code").alias("_province"),
+                     F.lit(True).alias("_is"))
+    return (now.join(was, "beneficiary_id", "full_outer")
+            .where(F.col("_is").isNull() | F.col("_was").isNull() | ~F.col("_l").eqNullSafe(F.col("_locality"))
+                   | ~F.col("_p").eqNullSafe(F.col("_province")))
+            .select("beneficiary_id", "_locality", "_province", F.coalesce("_was", F.lit(False)).alias("_was")))
+
+
 def _prev(mart: Mart, table: str, old: dict[str, str]) -> DataFrame | None:
     if table not in old:
         return None
