@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardon.functions.text import document_key
 from cardon.operators.dimensions import beneficiary_members
 from cardon.operators.selection import kth_smallest
-from cardon.plans.model import (MEMBERS_SQL, ROUTED_GRANTS_SQL, _clean_sql, beneficiaries_latest, current_facts,
+from cardon.plans.model import (_WS, MEMBERS_SQL, ROUTED_GRANTS_SQL, _clean_sql, beneficiaries_latest, current_facts,
                                 localities_homologated)
 from cardon.sources.tables import Sources
 
@@ -555,3 +556,36 @@ def frequent_beneficiaries(facts: DataFrame, share: float = HEAVY_SHARE) -> Data
 def approx_frequent_beneficiaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Beneficiaries, mostly institutions, holding a large share of all grants (approximate)."""
     return frequent_beneficiaries(_facts(spark, source_dir))
+
+
+# --- people registered more than once ----------------------------------------------------------
+
+def double_registrations(facts: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """Money per registration of people paid under two or more registrations in one year.
+
+    Registrations are aggregated before they meet by document number, and are counted by a plain
+    aggregate that is joined back, so a number shared by very many people is never gathered in one task.
+    """
+    documents = (beneficiaries.select("beneficiary_id", document_key(F.col("document_number")).alias("doc_key"))
+                 .where("doc_key IS NOT NULL"))
+    paid = (facts.groupBy("beneficiary_id", "year").agg(F.count("*").alias("n_grants"), _total())
+            .join(documents, "beneficiary_id"))
+    several = paid.groupBy("doc_key", "year").agg(F.count("*").alias("n_paid_ids")).where("n_paid_ids >= 2")
+    return (paid.join(several, ["doc_key", "year"])
+            .select("doc_key", "year", "beneficiary_id", "n_paid_ids", "n_grants", "total_amount"))
+
+
+DOUBLE_REGISTRATION_PAYMENTS_SQL = ROUTED_GRANTS_SQL + f""",
+documents AS (
+      SELECT beneficiary_id,
+             NULLIF(regexp_replace(document_number, '[{_WS[1:-1]}.\\-\\x{{2010}}\\x{{2011}}]', '', 'g'), '') AS doc_key
+      FROM b),
+paid AS (
+      SELECT k.doc_key, f.year, f.beneficiary_id, COUNT(*) AS n_grants, CAST(SUM(f.amount) AS DECIMAL(38,4)) AS total_amount
+      FROM f JOIN documents k ON f.beneficiary_id = k.beneficiary_id WHERE k.doc_key IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT *, COUNT(*) OVER (PARTITION BY doc_key, year) AS n_paid_ids FROM paid) WHERE n_paid_ids >= 2"""
+
+
+def double_registration_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People granted assistance under several registrations in the same year, to recover double payments."""
+    return double_registrations(_facts(spark, source_dir), beneficiaries_latest(Sources(spark, source_dir)))

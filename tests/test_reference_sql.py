@@ -18,6 +18,7 @@ CASES = [
     ("assistance_rollup", reports.assistance_rollup, reports.ASSISTANCE_ROLLUP_SQL),
     ("department_share_of_total", reports.department_share_of_total, reports.DEPARTMENT_SHARE_OF_TOTAL_SQL),
     ("conform_fact_daily", reports.conform_fact_daily, reports.CONFORM_FACT_DAILY_SQL),
+    ("double_registration_payments", reports.double_registration_payments, reports.DOUBLE_REGISTRATION_PAYMENTS_SQL),
     ("vulnerability_band_summary", reports.vulnerability_band_summary, reports.VULNERABILITY_BAND_SUMMARY_SQL),
     ("first_grant_cohorts", reports.first_grant_cohorts, reports.FIRST_GRANT_COHORTS_SQL),
     ("programme_running_totals", reports.programme_running_totals, reports.PROGRAMME_RUNNING_TOTALS_SQL),
