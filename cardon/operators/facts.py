@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardon.operators.dimensions import date_sk
@@ -73,7 +73,7 @@ def resolve_keys(accepted: DataFrame, dim_beneficiary: DataFrame, dim_locality:
     return joined.where("_resolved").drop("_resolved"), joined.where("NOT _resolved").drop("_resolved")
 
 
-def shape_facts(resolved: DataFrame, batch_id: str, lo=RAW_LO, hi=RAW_HI) -> DataFrame:
+def shape_facts(resolved: DataFrame, batch_id: str | Column, lo=RAW_LO, hi=RAW_HI) -> DataFrame:
     """Fact rows (FACT_COLUMNS plus version columns) from resolved accepted grants."""
     resolved = with_version_columns(resolved)
     return resolved.select(

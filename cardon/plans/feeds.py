@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardon.plans.mart import RecordInput, feed_records
 from cardon.plans.model import _WS
 from cardon.session import fresh_folder
 from cardon.sources import feed as FD
@@ -65,6 +66,18 @@ def parse_feed_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.parse_timestamps(Sources(spark, source_dir).assistance_feed())
 
 
+def landed_input(spark: SparkSession, feed: DataFrame, local_notation: bool = False) -> RecordInput:
+    """Valid records, line count and quarantined lines of a set of landed lines, as a mart batch takes them.
+
+    The parsed lines are written to a work folder first, so the patterns run once per line.
+    """
+    path = fresh_folder(spark, "landed")
+    FD.parse_lines(feed, local_notation).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    return RecordInput(records=feed_records(FD.valid_records(parsed)), rows_in=parsed.select("file_name", "line_no"),
+                       quarantine=FD.quarantined_lines(parsed))
+
+
 def ingest_feed(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
     """Write valid records (typed) and quarantined lines (with raw text) under ``out``; return both read back.
 

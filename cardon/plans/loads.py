@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardon.functions.cursor import Cursor
@@ -22,8 +24,9 @@ from cardon.operators.keys import assign_keys
 from cardon.operators.routing import ACCEPTED, UNRESOLVED_KEY
 from cardon.operators.versions import latest_beneficiary_version, latest_grant_version, latest_per_key
 from cardon.plans.extraction import HISTORICAL_BOUND
-from cardon.plans.mart import (FACT_TABLE, MART_TABLES, ExtractInput, Mart, RecordInput, RECORD_VERSION_ORDER,
-                               feed_records, load_batch)
+from cardon.plans.feeds import landed_input
+from cardon.plans.mart import (FACT_TABLE, MART_TABLES, RECORD_VERSION_ORDER, ExtractInput, Mart, feed_records,
+                               load_batch)
 from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LOCALITIES_HOMOLOGATED_SQL, ROUTED_GRANTS_SQL,
                                 VULNERABILITY_INDEX_SQL, _WS, _clean_sql, beneficiaries_latest, localities_homologated,
                                 routed_grants, routed_grants_sql)
@@ -112,21 +115,42 @@ def rerun_committed_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.facts()
 
 
-def feed_input(feed: DataFrame) -> RecordInput:
-    """Valid records, line count and quarantined lines of a set of landed lines."""
-    parsed = FD.parse_lines(feed)
-    return RecordInput(records=feed_records(FD.valid_records(parsed)),
-                       rows_in=FD.split_lines(feed).select("file_name", "line_no"),
-                       quarantine=FD.quarantined_lines(parsed))
+def load_landed_files(spark: SparkSession, source_dir: str) -> tuple[Mart, Sources]:
+    """A mart after the first load ('b1') and one batch of all landed office files ('b3')."""
+    src = Sources(spark, source_dir)
+    mart = new_mart(spark)
+    run_full_load(mart, src, "b1")
+    load_batch(mart, src, "b3", landed_input(spark, src.assistance_feed()))
+    return mart, src
 
 
 def feed_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first load, then all landed office files loaded as one batch."""
-    src = Sources(spark, source_dir)
-    mart = new_mart(spark)
-    run_full_load(mart, src, "b1")
-    load_batch(mart, src, "b3", feed_input(src.assistance_feed()))
-    return mart.facts()
+    return load_landed_files(spark, source_dir)[0].facts()
+
+
+def reprocess_quarantine(mart: Mart, src: Sources, batch_id: str) -> Row:
+    """Read the quarantined lines again with the local number notation and load what is recovered.
+
+    Recovered lines leave the quarantine. Lines that are still unreadable stay, with the reason that
+    now applies. A committed batch is not run again.
+    """
+    done = mart.commit_of(batch_id)
+    if done is not None:
+        return done
+    held = mart.read("feed_quarantine")
+    again = landed_input(mart.spark, held.drop("reason", "batch_id"), local_notation=True)
+    same = again.quarantine.join(held.select("file_name", "line_no", "reason"), ["file_name", "line_no", "reason"], "left_semi")
+    changed = held.join(same.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    return load_batch(mart, src, batch_id, replace(again, released=changed))
+
+
+def quarantine_reprocess_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart after landed files, once the amounts that offices wrote in local notation are recovered."""
+    mart, src = load_landed_files(spark, source_dir)
+    reprocess_quarantine(mart, src, "b4")
+    return mart.facts().select("assistance_id", "beneficiary_id", "programme_code", "date_sk", "amount", "status",
+                               "updated_at", "batch_id")
 
 
 def month_batches(year: int) -> list[tuple[str, Cursor]]:
@@ -148,18 +172,56 @@ def mart_snapshot(mart: Mart, batch_id: str) -> DataFrame:
                     F.count_if(~F.col("_fact")).alias("n_curated"))
 
 
+def replay_by_month(mart: Mart, src: Sources, year: int = 2025) -> Iterator[str]:
+    """Loads everything before ``year`` ('m00'), then each of its months as a batch; yields each id once committed."""
+    run_full_load(mart, src, "m00", end_of_day(dt.date(year - 1, 12, 31)))
+    yield "m00"
+    for batch_id, upper in month_batches(year):
+        load_batch(mart, src, batch_id, ExtractInput(upper=upper))
+        yield batch_id
+
+
 def replay_monthly_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """A load up to 2024, then 2025 replayed as twelve monthly batches; the mart after each."""
-    src = Sources(spark, source_dir)
     mart = new_mart(spark)
-    run_full_load(mart, src, "m00", end_of_day(dt.date(2024, 12, 31)))
-    snapshots = [mart_snapshot(mart, "m00")]
-    for batch_id, upper in month_batches(2025):
-        load_batch(mart, src, batch_id, ExtractInput(upper=upper))
-        snapshots.append(mart_snapshot(mart, batch_id))
+    snapshots = [mart_snapshot(mart, batch_id) for batch_id in replay_by_month(mart, Sources(spark, source_dir))]
     return reduce(DataFrame.unionByName, snapshots)
 
 
+def partition_changes(mart: Mart, before: Row | None, after: Row) -> DataFrame:
+    """Per fact year, what the batch committed as ``after`` did to its partition.
+
+    Only partitions whose folder changed are compared fact by fact; the others are counted.
+    """
+    old, new = (Mart.parts_of(Mart.outputs_of(c), FACT_TABLE) for c in (before, after))
+    touched = {y for y in old.keys() | new.keys() if old.get(y) != new.get(y)}
+
+    def facts(commit: Row | None, years: set, batch: str) -> DataFrame:
+        return (mart.read(FACT_TABLE, commit, resolve=False, parts=years)
+                .select("year", "assistance_id", F.col("batch_id").alias(batch)))
+
+    was, now = F.col("_was").isNotNull(), F.col("_now").isNotNull()
+    compared = facts(before, touched, "_was").join(facts(after, touched, "_now"), ["year", "assistance_id"], "full_outer")
+    kept = facts(after, new.keys() - touched, "_now").withColumn("_was", F.col("_now"))
+    counts = compared.unionByName(kept).groupBy("year").agg(
+        F.count_if(now & ~was).alias("n_gained"), F.count_if(was & ~now).alias("n_lost"),
+        F.count_if(was & now & (F.col("_was") != F.col("_now"))).alias("n_replaced"), F.count_if(now).alias("n_facts"))
+    return counts.select(F.lit(after["batch_id"]).alias("batch_id"), "year",
+                         (F.col("n_gained") + F.col("n_lost") + F.col("n_replaced") > 0).alias("rewritten"),
+                         "n_gained", "n_lost", "n_replaced", "n_facts")
+
+
+def fact_partition_rewrites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far back the monthly batches of 2025 reach: the fact years that each one rewrote or kept."""
+    mart, report = new_mart(spark), fresh_folder(spark, "partition-changes")
+    before = None
+    for batch_id in replay_by_month(mart, Sources(spark, source_dir)):
+        after = mart.commit_of(batch_id)
+        partition_changes(mart, before, after).write.mode("append").parquet(report)
+        before = after
+    return spark.read.parquet(report)
+
+
 def yearly_batches(first: int, last: int) -> list[tuple[str, Cursor]]:
     return [(f"y{y}", end_of_day(dt.date(y, 12, 31))) for y in range(first, last + 1)]
 

@@ -19,14 +19,15 @@ and lists the old paths for the others.
 an equal or older record arriving later (from the extract, a landed file or
 a replayed micro-batch) never changes the mart. Runs of neighbouring ids share a bucket:
 new grants have neighbouring ids, so a nightly batch touches few buckets.
-``beneficiary_place`` keeps where everybody lived, to find the grants of those who moved.
+``beneficiary_place`` keeps where everybody lived and how vulnerable they were, to find the grants of those for
+whom that changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Callable
 
@@ -40,6 +41,7 @@ from cardon.operators import extract as X
 from cardon.operators.dimensions import (BENEFICIARY_ATTRS, LOCALITY_ATTRS, PROGRAMME_ATTRS, beneficiary_members,
                                          date_members, locality_members, programme_members, upsert_dimension)
 from cardon.operators.facts import VERSION_COLUMNS, resolve_keys, shape_facts, with_version_columns
+from cardon.operators.normalize import vulnerability_index
 from cardon.operators.routing import ACCEPTED, CURATION_REASONS, OUT_OF_SCOPE, UNRESOLVED_KEY, route_grants
 from cardon.operators.versions import GRANT_VERSION_ORDER, latest_per_key
 from cardon.plans import storage
@@ -101,16 +103,16 @@ FACT_FILE = _s(("assistance_id", T.LongType()), ("beneficiary_sk", T.LongType())
                ("feed_line_no", T.IntegerType()))
 CURATION = T.StructType(RECORD.fields + [T.StructField("reason", T.StringType()),
                                          T.StructField("batch_id", T.StringType())])
-# The whole record and the place it was routed by, so a grant can follow its beneficiary later.
+# The whole record and what it was routed by, so a grant can follow its beneficiary later.
 GRANT_STATE = T.StructType([*RECORD.fields, *_s(
-    ("locality_id", T.IntegerType()), ("province_code", T.IntegerType()), ("outcome", T.StringType()),
-    ("batch_id", T.StringType())).fields])
+    ("locality_id", T.IntegerType()), ("province_code", T.IntegerType()), ("vulnerability_index", T.DecimalType(3, 2)),
+    ("programme_canonical", T.StringType()), ("outcome", T.StringType()), ("batch_id", T.StringType())).fields])
 FEED_QUARANTINE = _s(("file_name", T.StringType()), ("line_no", T.IntegerType()),
                      ("landed_at", T.TimestampNTZType()), ("reason", T.StringType()), ("line", T.StringType()),
                      ("batch_id", T.StringType()))
 
 BENEFICIARY_PLACE = _s(("beneficiary_id", T.LongType()), ("locality_id", T.IntegerType()),
-                       ("province_code", T.IntegerType()))
+                       ("province_code", T.IntegerType()), ("vulnerability_index", T.DecimalType(3, 2)))
 
 FACT_TABLE = "fact_assistance"
 TABLES: dict[str, T.StructType] = {
@@ -225,11 +227,16 @@ class ExtractInput:
 
 @dataclass
 class RecordInput:
-    """Grant records supplied as a DataFrame (for instance parsed landed-file lines)."""
+    """Grant records supplied as a DataFrame (for instance parsed landed-file lines).
+
+    ``released`` names lines (file_name, line_no, landed_at) that leave the quarantine, because
+    they were read again; those still unreadable come back through ``quarantine``.
+    """
 
     records: DataFrame
     rows_in: DataFrame | None = None
     quarantine: DataFrame | None = None
+    released: DataFrame | None = None
 
 
 @dataclass
@@ -251,16 +258,18 @@ def feed_records(valid: DataFrame) -> DataFrame:
 def newer_than(a: str, b: str) -> Column:
     """Version of side ``a`` strictly after side ``b`` (columns prefixed ``a``/``b``).
 
-    At equal change times only landed records are told apart, by their place in the files: a
-    landed copy of an extract row changes nothing.
+    At equal change times landed records are told apart by their place in the files and extract
+    rows by the extract's tie-breaks (later extraction first). A landed copy of an extract row
+    changes nothing.
     """
-    def tail(p: str) -> Column:
-        return F.struct(F.col(f"{p}feed_landed_at").alias("l"),
-                        F.coalesce(F.col(f"{p}feed_file_name"), F.lit("")).alias("f"),
-                        F.coalesce(F.col(f"{p}feed_line_no"), F.lit(-1)).alias("n"))
+    def version(p: str, columns: list[str]) -> Column:
+        return F.struct(*[F.col(f"{p}{c}").alias(c) for c in columns])
     ua, ub = F.col(f"{a}updated_at"), F.col(f"{b}updated_at")
-    landed = F.col(f"{a}feed_landed_at").isNotNull() & F.col(f"{b}feed_landed_at").isNotNull()
-    return (ua > ub) | ((ua == ub) & landed & (tail(a) > tail(b)))
+    landed_a, landed_b = F.col(f"{a}feed_landed_at").isNotNull(), F.col(f"{b}feed_landed_at").isNotNull()
+    tie = (F.when(landed_a & landed_b, version(a, VERSION_COLUMNS) > version(b, VERSION_COLUMNS))
+           .when(~landed_a & ~landed_b, version(a, GRANT_VERSION_ORDER[1:]) > version(b, GRANT_VERSION_ORDER[1:]))
+           .otherwise(F.lit(False)))
+    return (ua > ub) | ((ua == ub) & tie)
 
 
 def _stage(on_stage: Callable[[str], None] | None, name: str) -> None:
@@ -272,35 +281,70 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def load_batch(mart: Mart, src: Sources, batch_id: str, source: ExtractInput | RecordInput | None = None,
-               options: LoadOptions | None = None) -> Row:
-    """Run one batch attempt and return its final audit row.
+@dataclass
+class BatchWriter:
+    """Stages the tables of one batch attempt and collects the paths that its commit will list."""
+
+    mart: Mart
+    run: str
+    old: dict[str, str]
+    outputs: dict[str, str] = field(default_factory=dict)
+    persisted: list[DataFrame] = field(default_factory=list)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df``, persisted until the attempt ends."""
+        self.persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def stage(self, table: str, rows: DataFrame) -> None:
+        path = os.path.join(self.mart.root, table, self.run)
+        rows.select(*TABLES[table].fieldNames()).write.parquet(path)
+        self.outputs[table] = path
+
+    def stage_parts(self, table: str, rows: DataFrame, touched: set) -> None:
+        """Writes the ``touched`` parts of a table from ``rows`` and keeps the paths of all others."""
+        column = PARTITIONED[table]
+        self.outputs.update({f"{table}/{column}={v}": p for v, p in Mart.parts_of(self.old, table).items()
+                             if v not in {str(t) for t in touched}})
+        if touched:
+            path = os.path.join(self.mart.root, table, self.run)
+            (rows.select(*TABLES[table].fieldNames(), column).hint("rebalance", F.col(column))
+             .write.partitionBy(column).parquet(path))
+            self.outputs.update({f"{table}/{d}": os.path.join(path, d)
+                                 for d in storage.child_dirs(self.mart.spark, path) if "=" in d})
+
+
+def committed_cursor(commit: Row | None) -> Cursor | None:
+    if commit is None or commit["cursor_ts"] is None:
+        return None
+    return Cursor(commit["cursor_ts"], int(commit["cursor_id"]))
+
+
+def publish_batch(mart: Mart, batch_id: str,
+                  work: Callable[[BatchWriter, Row | None], tuple[Cursor | None, dict]]) -> Row:
+    """Run ``work`` as one attempt of a batch and return its final audit row.
 
     A batch that already succeeded is not run again: its SUCCEEDED row is
     returned and nothing is written. Otherwise the attempt logs RUNNING,
-    stages every table at fresh paths, and commits with a SUCCEEDED row
-    listing them; any error logs FAILED and leaves the last commit visible.
+    ``work`` stages tables at fresh paths and returns the new cursor and the counts, and a
+    SUCCEEDED row listing the paths commits them; any error logs FAILED and leaves the last
+    commit visible.
     """
-    spark = mart.spark
-    source = source or ExtractInput()
-    options = options or LoadOptions()
     done = mart.commit_of(batch_id)
     if done is not None:
         return done
     attempt = mart.next_attempt(batch_id)
     commit = mart.last_commit()
-    start = Cursor(commit["cursor_ts"], int(commit["cursor_id"])) \
-        if commit is not None and commit["cursor_ts"] is not None else None
+    start = committed_cursor(commit)
     base = {"batch_id": batch_id, "attempt": attempt, "cursor_ts": start.ts if start else None,
             "cursor_id": start.id if start else None}
     mart.append_audit({**base, "run_seq": mart.next_run_seq(), "status": RUNNING, "logged_at": _now()})
-    persisted: list[DataFrame] = []
+    writer = BatchWriter(mart, f"{batch_id}-a{attempt}", Mart.outputs_of(commit))
     try:
-        outputs, cursor, counts = _run(mart, src, batch_id, attempt, commit, start, source, options, persisted)
-        _stage(options.on_stage, "staged")
+        cursor, counts = work(writer, commit)
         row = {**base, "run_seq": mart.next_run_seq(), "status": SUCCEEDED, "logged_at": _now(),
                "cursor_ts": cursor.ts if cursor else None, "cursor_id": cursor.id if cursor else None,
-               "outputs": [{"table": t, "path": p} for t, p in outputs.items()], **counts}
+               "outputs": [{"table": t, "path": p} for t, p in writer.outputs.items()], **counts}
         mart.append_audit(row)
         return mart.commit_of(batch_id)
     except Exception as exc:
@@ -308,42 +352,34 @@ def load_batch(mart: Mart, src: Sources, batch_id: str, source: ExtractInput | R
                            "error": f"{type(exc).__name__}: {exc}"})
         raise BatchFailed(f"batch {batch_id} attempt {attempt} failed: {exc}") from exc
     finally:
-        for df in persisted:
+        for df in writer.persisted:
             df.unpersist()
 
 
-def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | None, start: Cursor | None,
-         source, options: LoadOptions, persisted: list) -> tuple[dict, Cursor | None, dict]:
-    spark = mart.spark
-    run = f"{batch_id}-a{attempt}"
-    old = Mart.outputs_of(commit)
-    outputs: dict[str, str] = {}
+def load_batch(mart: Mart, src: Sources, batch_id: str, source: ExtractInput | RecordInput | None = None,
+               options: LoadOptions | None = None) -> Row:
+    """Load new records into the mart as one batch (see ``publish_batch``) and return its audit row."""
+    source, options = source or ExtractInput(), options or LoadOptions()
 
-    def keep(df: DataFrame) -> DataFrame:
-        persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return df
+    def work(writer: BatchWriter, commit: Row | None) -> tuple[Cursor | None, dict]:
+        result = _load(writer, src, batch_id, commit, source, options)
+        _stage(options.on_stage, "staged")
+        return result
 
-    def previous(table: str, parts: set | None = None) -> DataFrame:
-        return mart.read(table, commit, resolve=False, parts=parts)
+    return publish_batch(mart, batch_id, work)
 
-    def stage(table: str, rows: DataFrame) -> None:
-        path = os.path.join(mart.root, table, run)
-        rows.select(*TABLES[table].fieldNames()).write.parquet(path)
-        outputs[table] = path
 
-    def stage_parts(table: str, rows: DataFrame, touched: set) -> None:
-        """Writes the ``touched`` parts of a table from ``rows`` and keeps the paths of all others."""
-        column = PARTITIONED[table]
-        outputs.update({f"{table}/{column}={v}": p for v, p in Mart.parts_of(old, table).items()
-                        if v not in {str(t) for t in touched}})
-        if touched:
-            path = os.path.join(mart.root, table, run)
-            (rows.select(*TABLES[table].fieldNames(), column).hint("rebalance", F.col(column))
-             .write.partitionBy(column).parquet(path))
-            outputs.update({f"{table}/{d}": os.path.join(path, d) for d in storage.child_dirs(spark, path) if "=" in d})
+def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None, source,
+          options: LoadOptions) -> tuple[Cursor | None, dict]:
+    mart, spark, start = writer.mart, writer.mart.spark, committed_cursor(commit)
+    old, outputs = writer.old, writer.outputs
+    keep, stage, stage_parts = writer.keep, writer.stage, writer.stage_parts
+
+    def previous(table: str, parts: set | None = None) -> DataFrame:
+        return mart.read(table, commit, resolve=False, parts=parts)
 
     # 1. Incoming records and the batch's cursor.
-    quarantine = None
+    quarantine = released = None
     if isinstance(source, ExtractInput):
         lower = source.lower if source.lower is not None else (start if source.use_committed_cursor else None)
         if lower is not None and source.look_back is not None:
@@ -357,25 +393,26 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
         cursor = start
         records = source.records.select(*RECORD_COLUMNS)
         rows_in = (source.rows_in if source.rows_in is not None else records).count()
-        quarantine = source.quarantine
+        quarantine, released = source.quarantine, source.released
     _stage(options.on_stage, "extracted")
 
     # 2. Latest record per grant in the batch, kept only when newer than the state. Only
     # the buckets that hold these grants are read.
     candidates = latest_per_key(records, "assistance_id", RECORD_VERSION_ORDER).select(*RECORD_COLUMNS)
     known = previous("grant_state", _buckets(keep(candidates)) if old else set())
-    st = known.select("assistance_id", *[F.col(c).alias(f"s_{c}") for c in ["updated_at", *VERSION_COLUMNS]],
-                      *_before("outcome"))
+    st = known.select("assistance_id", *[F.col(c).alias(f"s_{c}") for c in RECORD_VERSION_ORDER],
+                      *_before("outcome"), _fact_values().alias("_old_fact"))
     newer = (candidates.join(st, "assistance_id", "left")
              .where(F.col("_old_outcome").isNull() | newer_than("", "s_"))
-             .select(*RECORD_COLUMNS, *BEFORE, F.lit(False).alias("_retry")))
+             .select(*RECORD_COLUMNS, *BEFORE, "_old_fact", F.lit(False).alias("_retry")))
 
-    # 3. Open curation rows are retried, and so are grants whose beneficiary now lives elsewhere,
-    # unless a newer version supersedes them. The current registry and localities feed
+    # 3. Open curation rows are retried, and so are grants whose beneficiary now lives elsewhere
+    # or has another vulnerability index, unless a newer version supersedes them. The current registry and localities feed
     # this, routing and the dimensions: kept, not recomputed.
     ben = keep(beneficiaries_latest(src))
     loc = keep(localities_homologated(src))
-    places = (ben.select("beneficiary_id", "locality_id")
+    places = (ben.select("beneficiary_id", "locality_id",
+                         vulnerability_index(F.col("vulnerability_raw")).alias("vulnerability_index"))
               .join(loc.select("locality_id", "province_code"), "locality_id", "left"))
     prev_curation = previous("curation")
     retried = prev_curation.select(*RECORD_COLUMNS, *_before("reason"))
@@ -388,17 +425,24 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
             moved = (previous("grant_state", _buckets(ids)).join(movers, "beneficiary_id")
                      .where(~F.col("outcome").isin(*CURATION_REASONS)
                             & (~F.col("locality_id").eqNullSafe(F.col("_locality"))
-                               | ~F.col("province_code").eqNullSafe(F.col("_province")))))
-            retried = retried.unionByName(moved.select(*RECORD_COLUMNS, *_before("outcome")))
+                               | ~F.col("province_code").eqNullSafe(F.col("_province"))
+                               | ((F.col("outcome") == ACCEPTED)
+                                  & ~F.col("vulnerability_index").eqNullSafe(F.col("_vulnerability"))))))
+            retried = retried.unionByName(moved.select(*RECORD_COLUMNS, *_before("outcome"),
+                                                       _fact_values().alias("_old_fact")), allowMissingColumns=True)
     if "beneficiary_place" in old and not n_changed:
         outputs["beneficiary_place"] = old["beneficiary_place"]
     else:
         stage("beneficiary_place", places)
     incoming = newer.unionByName(retried.join(newer.select("assistance_id"), "assistance_id", "left_anti")
-                                 .withColumn("_retry", F.lit(True)))
+                                 .withColumn("_retry", F.lit(True)), allowMissingColumns=True)
 
     # 4. Route with the current registry and catalogues.
-    routed = keep(route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces))
+    routed = keep(route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces)
+                  .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
+                  .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact"))))
+    # A fact that a later version leaves as it was stays with the batch that wrote it.
+    fact_batch = F.when(F.col("_same_fact"), F.col("_old_batch")).otherwise(F.lit(batch_id))
 
     # 5. Dimensions: type 1 upserts with stable keys, staged first. One without a new or changed
     # member stays where it is.
@@ -439,7 +483,8 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
     final = keep(routed.join(unresolved_ids, "assistance_id", "left")
                  .withColumn("outcome", F.when(F.col("_unresolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
                  .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")),
-                                                F.col("_old_batch")).otherwise(F.lit(batch_id)))
+                                                F.col("_old_batch"))
+                             .when(outcome == ACCEPTED, fact_batch).otherwise(F.lit(batch_id)))
                  # A retried grant that stays in curation for the same reason changes nothing.
                  .withColumn("_changed", ~(F.col("_retry") & same_reason))
                  .withColumn("bucket", state_bucket()))
@@ -464,7 +509,7 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
 
     # 8. Facts, grant state and curation: changed grants are replaced, in the parts that hold them.
     years = {*summary.pop("old_years"), *summary.pop("new_years")}
-    new_facts = shape_facts(resolved, batch_id)
+    new_facts = shape_facts(resolved, fact_batch)
     stage_parts(FACT_TABLE, previous(FACT_TABLE, years).join(changed_ids, "assistance_id", "left_anti")
                 .unionByName(new_facts), years)
     _stage(options.on_stage, "facts_staged")
@@ -480,22 +525,31 @@ def _run(mart: Mart, src: Sources, batch_id: str, attempt: int, commit: Row | No
     else:
         outputs["curation"] = old["curation"]
 
-    # 9. Quarantined lines not seen before join those of their landing month.
+    # 9. Lines read again leave the quarantine; lines not held there yet join those of their landing month.
     rows_quarantined, months = 0, set()
-    lines = previous("feed_quarantine")
+    month = F.coalesce(F.date_format("landed_at", "yyyy-MM"), F.lit("unknown"))
+    line_key = ["file_name", "line_no"]
+    gone = None if released is None else keep(released.select(*line_key, month.alias("month")))
+
+    def held_lines(parts: set | None = None) -> DataFrame:
+        lines = previous("feed_quarantine", parts).withColumn("month", month)
+        return lines if gone is None else lines.join(gone.select(*line_key), line_key, "left_anti")
+
+    if gone is not None:
+        months |= {r[0] for r in gone.select("month").distinct().collect()}
+    fresh = None
     if quarantine is not None:
         rows_quarantined = quarantine.count()
-        month = F.coalesce(F.date_format("landed_at", "yyyy-MM"), F.lit("unknown"))
         fresh = keep(quarantine.withColumn("batch_id", F.lit(batch_id))
-                     .join(lines.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+                     .join(held_lines().select(*line_key), line_key, "left_anti")
                      .select(*FEED_QUARANTINE.fieldNames()).withColumn("month", month))
-        months = {r[0] for r in fresh.select("month").distinct().collect()}
-        lines = previous("feed_quarantine", months).withColumn("month", month).unionByName(fresh)
-    stage_parts("feed_quarantine", lines, months)
+        months |= {r[0] for r in fresh.select("month").distinct().collect()}
+    lines = held_lines(months)
+    stage_parts("feed_quarantine", lines if fresh is None else lines.unionByName(fresh), months)
 
     counts = {"rows_in": int(rows_in), "rows_quarantined": int(rows_quarantined),
               **{k: int(v) for k, v in summary.items()}}
-    return outputs, cursor, counts
+    return cursor, counts
 
 
 # What the mart held of a grant before the batch.
@@ -507,6 +561,13 @@ def _before(outcome: str) -> list[Column]:
     return [v.alias(n) for n, v in zip(BEFORE, values, strict=True)]
 
 
+def _fact_values() -> Column:
+    """What an accepted grant's fact says, apart from surrogate keys; NULL for other outcomes."""
+    return F.when(F.col("outcome") == ACCEPTED, F.struct(
+        "beneficiary_id", "locality_id", "programme_canonical", "amount", "vulnerability_index", "status", "updated_at",
+        F.to_date("granted_at").alias("day")))
+
+
 def state_bucket() -> Column:
     """The bucket of ``grant_state`` that holds a grant."""
     return F.pmod(F.shiftright("assistance_id", ID_RUN_BITS), F.lit(STATE_BUCKETS)).cast("int")
@@ -516,17 +577,19 @@ def _buckets(grants: DataFrame) -> set[int]:
     return {r[0] for r in grants.select(state_bucket()).distinct().collect()}
 
 
+# What a grant takes from its beneficiary, and the names of the current values next to the earlier ones.
+PLACE = {"locality_id": "_locality", "province_code": "_province", "vulnerability_index": "_vulnerability"}
+
+
 def _changed_places(before: DataFrame, now: DataFrame) -> DataFrame:
-    """People who came, went or moved: ``beneficiary_id, _locality, _province`` as they are now, and
-    ``_was``, whether they were there before."""
-    was = before.select("beneficiary_id", F.col("locality_id").alias("_l"), F.col("province_code").alias("_p"),
-                        F.lit(True).alias("_was"))
-    now = now.select("beneficiary_id", F.col("locality_id").alias("_locality"), F.col("province_code").alias("_province"),
-                     F.lit(True).alias("_is"))
+    """People who came, went, moved or have another index: ``beneficiary_id``, the current values of
+    ``PLACE``, and ``_was``, whether they were there before."""
+    was = before.select("beneficiary_id", *[F.col(c).alias(f"_old{n}") for c, n in PLACE.items()], F.lit(True).alias("_was"))
+    now = now.select("beneficiary_id", *[F.col(c).alias(n) for c, n in PLACE.items()], F.lit(True).alias("_is"))
+    changed = [~F.col(f"_old{n}").eqNullSafe(F.col(n)) for n in PLACE.values()]
     return (now.join(was, "beneficiary_id", "full_outer")
-            .where(F.col("_is").isNull() | F.col("_was").isNull() | ~F.col("_l").eqNullSafe(F.col("_locality"))
-                   | ~F.col("_p").eqNullSafe(F.col("_province")))
-            .select("beneficiary_id", "_locality", "_province", F.coalesce("_was", F.lit(False)).alias("_was")))
+            .where(reduce(lambda a, b: a | b, changed, F.col("_is").isNull() | F.col("_was").isNull()))
+            .select("beneficiary_id", *PLACE.values(), F.coalesce("_was", F.lit(False)).alias("_was")))
 
 
 def _prev(mart: Mart, table: str, old: dict[str, str]) -> DataFrame | None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardon.plans import loads
+from cardon.plans.feeds import landed_input
 from cardon.plans.mart import BatchFailed, ExtractInput, LoadOptions, load_batch
 from cardon.sources.tables import Sources
 
@@ -64,9 +65,9 @@ def test_landed_files_loaded_twice_change_nothing(spark, sf0001):
     src = Sources(spark, sf0001)
     mart = loads.new_mart(spark)
     loads.run_full_load(mart, src, "b1")
-    load_batch(mart, src, "f1", loads.feed_input(src.assistance_feed()))
+    load_batch(mart, src, "f1", landed_input(spark, src.assistance_feed()))
     after_first = mart.facts()
     snapshot = after_first.collect()
-    second = load_batch(mart, src, "f2", loads.feed_input(src.assistance_feed()))
+    second = load_batch(mart, src, "f2", landed_input(spark, src.assistance_feed()))
     assert second["rows_inserted"] == 0 and second["rows_updated"] == 0 and second["rows_removed"] == 0
     assert sorted(mart.facts().collect()) == sorted(snapshot)
