@@ -44,6 +44,19 @@ def route_curation(spark: SparkSession, source_dir: str, side_dir: str | None =
     return route_curation_view(routed)
 
 
+# Reference SQL (DuckDB): names of the broken rules of every current grant that breaks one.
+FLAG_ANOMALIES_SQL = ROUTED_GRANTS_SQL + """,
+d AS (SELECT r.*, CAST(granted_at AS DATE) AS day, q.starts_on, q.ends_on
+      FROM r LEFT JOIN programmes q ON r.programme_canonical = q.programme_code),
+x AS (SELECT assistance_id, list_filter([
+        CASE WHEN amount < 0 THEN 'AMOUNT_NEGATIVE' END, CASE WHEN amount IS NULL THEN 'AMOUNT_MISSING' END,
+        CASE WHEN amount = 0 THEN 'AMOUNT_ZERO' END, CASE WHEN amount > max_amount THEN 'OVER_CAP' END,
+        CASE WHEN day < starts_on OR day > ends_on THEN 'OUTSIDE_PROGRAMME_DATES' END,
+        CASE WHEN updated_at < granted_at THEN 'UPDATED_BEFORE_GRANTED' END,
+        CASE WHEN status IS NULL THEN 'STATUS_MISSING' END], lambda rule: rule IS NOT NULL) AS broken FROM d)
+SELECT assistance_id, list_sort(broken) AS rules FROM x WHERE len(broken) > 0"""
+
+
 def flag_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current grants breaking named business rules, with every rule they break."""
     src = Sources(spark, source_dir)

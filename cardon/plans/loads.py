@@ -393,6 +393,13 @@ def diff_batch(spark: SparkSession, source_dir: str, bound: Cursor = HISTORICAL_
     return diff_labels(target, incoming)
 
 
+# Reference SQL (DuckDB): facts over all versions; those changed after the first load come from the second batch.
+UPSERT_FACT_SQL = ROUTED_GRANTS_SQL + """
+SELECT assistance_id, beneficiary_id, programme_canonical AS programme_code, amount, updated_at,
+       CASE WHEN updated_at > TIMESTAMP '2025-06-30 23:59:59' THEN 'b2' ELSE 'b1' END AS batch_id
+FROM f"""
+
+
 def upsert_fact(spark: SparkSession, source_dir: str, bound: Cursor = HISTORICAL_BOUND) -> DataFrame:
     """The first load's facts merged with every later grant version, strictly newer wins."""
     src = Sources(spark, source_dir)
@@ -487,6 +494,12 @@ def surrogate_keys_by_year(spark: SparkSession, beneficiaries: DataFrame, work:
     return keyed
 
 
+# Reference SQL (DuckDB): people numbered by the year that first brought them, then by id.
+SURROGATE_KEYS_ACROSS_BATCHES_SQL = """
+WITH y AS (SELECT beneficiary_id, CAST(MIN(year(updated_at)) AS INTEGER) AS first_year FROM beneficiaries GROUP BY 1)
+SELECT beneficiary_id, row_number() OVER (ORDER BY first_year, beneficiary_id) AS beneficiary_sk, first_year FROM y"""
+
+
 def surrogate_keys_across_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Beneficiary keys assigned over yearly batches; a key never changes once given."""
     return surrogate_keys_by_year(spark, Sources(spark, source_dir).beneficiaries(),

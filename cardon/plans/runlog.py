@@ -78,6 +78,13 @@ def committed_outputs(log: DataFrame) -> DataFrame:
             .select(F.col("o.table").alias("mart_table"), F.col("o.path").alias("path"), "batch_id", "run_seq"))
 
 
+# Reference SQL (DuckDB): the outputs of the successful row with the greatest sequence number.
+READ_MART_COMMITTED_SQL = """
+WITH c AS (SELECT * FROM run_history WHERE status = 'SUCCEEDED' ORDER BY run_seq DESC LIMIT 1),
+o AS (SELECT unnest(outputs) AS entry, batch_id, run_seq FROM c)
+SELECT entry['table'] AS mart_table, entry['path'] AS path, batch_id, run_seq FROM o"""
+
+
 def read_mart_committed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which stored version of each mart table readers use: the last successful batch."""
     return committed_outputs(Sources(spark, source_dir).run_history())

@@ -59,6 +59,10 @@ CASES = [
     ("parse_feed_amounts", feeds.parse_feed_amounts, feeds.PARSE_FEED_AMOUNTS_SQL),
     ("parse_feed_timestamps", feeds.parse_feed_timestamps, feeds.PARSE_FEED_TIMESTAMPS_SQL),
     ("run_attempts_report", runlog.run_attempts_report, runlog.RUN_ATTEMPTS_REPORT_SQL),
+    ("flag_anomalies", curation.flag_anomalies, curation.FLAG_ANOMALIES_SQL),
+    ("read_mart_committed", runlog.read_mart_committed, runlog.READ_MART_COMMITTED_SQL),
+    ("surrogate_keys_across_batches", loads.surrogate_keys_across_batches, loads.SURROGATE_KEYS_ACROSS_BATCHES_SQL),
+    ("upsert_fact", loads.upsert_fact, loads.UPSERT_FACT_SQL),
     ("resolve_fact_keys", loads.resolve_fact_keys, loads.RESOLVE_FACT_KEYS_SQL),
 ]
 
