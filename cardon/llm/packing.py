@@ -129,11 +129,15 @@ def pack(pieces: DataFrame, order: tuple[str, ...] = ("doc_id", "start"), capaci
 
 
 def pack_documents(docs: DataFrame, path: str) -> DataFrame:
-    """Where every piece of every document goes, with a checksum of its ids in place of the ids."""
-    pieces = stored(cut_documents(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pack-pieces")
-    return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Every piece of every document with its ``ids`` and its place.
+
+    A training sequence is the ids of the pieces with its ``sequence_id``, one after the other by ``offset``.
+    """
+    pieces = stored(cut_documents(docs, path), "pack-pieces")
+    return pack(pieces).select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents in sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, source_dir, "documents"), tokenizer_path())
+    """The places of all documents in sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    return (pack_documents(read_table(spark, source_dir, "documents"), tokenizer_path())
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))

@@ -211,9 +211,10 @@ def test_token_counts_equal_the_tokenizer(docs, tokenizer):
     assert sorted(((r[0], r["n_bytes"], r["n_tokens"]) for r in got), key=order) == sorted(expected, key=order)
 
 
-def test_packing_returns_every_id_once(spark, tokenizer):
+def test_packing_returns_every_id_once(spark, tokenizer, tmp_path):
     made = [r for r in rows() if r[0] is not None][:-2]
-    got = packing.pack_documents(spark.createDataFrame(made, SCHEMA), tokenizer_path()).collect()
+    table = spark.createDataFrame(made, SCHEMA)
+    got = packing.pack_documents(table, tokenizer_path()).collect()
     of, bins = collections.defaultdict(list), collections.defaultdict(list)
     for r in got:
         of[r["doc_id"]].append(r)
@@ -223,12 +224,15 @@ def test_packing_returns_every_id_once(spark, tokenizer):
         at = 0
         for r in sorted(of[doc_id], key=lambda r: r["start"]):
             part = struct.pack(f"<{r['length']}I", *ids[at : at + r["length"]])
-            assert (r["start"], r["doc_tokens"], r["ids_crc32"]) == (at, len(ids), zlib.crc32(part))
+            assert (r["start"], r["doc_tokens"], r["ids"]) == (at, len(ids), part)
             at += r["length"]
         assert at == len(ids)
     for pieces in bins.values():
         ends = list(itertools.accumulate(n for _, n in sorted(pieces)))
         assert [a for a, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= packing.CAPACITY
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    places = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, places)) == sorted(tuple(r[:3]) + (zlib.crc32(r["ids"]),) + tuple(r[4:]) for r in got)
 
 
 def test_best_filling_equals_all_multisets():
