@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardon.llm.numbering import number_rows
 from cardon.llm.tables import read_table, stored, whole_text
+from cardon.operators.lookup import bounded_broadcast
 
 SHARDS = 24
 # A position along a dimension has five digits of 12 bits: the value, twice the text's hash, twice the row's.
@@ -33,6 +34,11 @@ def position(kind: str, column: str) -> Column:
     return F.when(F.col(column).isNull(), F.lit(0)).otherwise(F.coalesce(digit, F.lit(0))).cast("long")
 
 
+def text_size(text: str) -> Column:
+    """The text's UTF-8 bytes plus eight for the id; a NULL text has none."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
+
+
 def split_points(rows: DataFrame, axes: dict[int, str], shares: dict[int, float], tolerance: float) -> dict[int, int]:
     """For each node, the position along its axis that leaves ``shares`` of its bytes below.
 
@@ -72,13 +78,15 @@ def split_points(rows: DataFrame, axes: dict[int, str], shares: dict[int, float]
     return found
 
 
-def grow_tree(rows: DataFrame, axes: list[str], shards: int = SHARDS) -> DataFrame:
-    """Adds the shard, ``_node``, to ``rows``, which have ``size`` and a position along each of ``axes``.
+def grow_tree(rows: DataFrame, axes: list[str], shards: int = SHARDS) -> Column:
+    """The shard of a row, as an expression over ``axes``.
 
-    A node is named after its first shard. Each level of the tree halves the shards of all nodes at once.
+    ``rows`` have ``size`` and a position along each of ``axes``. A node is named after its first shard. Each level
+    of the tree halves the shards of all nodes at once.
     """
     tolerance = TOLERANCE * (rows.agg(F.sum("size")).first()[0] or 0) / shards
     nodes = {0: shards}
+    points: dict[tuple[int, int], tuple[str, int]] = {}
     rows = rows.withColumn("_node", F.lit(0))
     while max(nodes.values()) > 1:
         digits = {a: F.shiftright(a, BITS * (DIGITS - 1)) for a in axes}
@@ -87,46 +95,63 @@ def grow_tree(rows: DataFrame, axes: list[str], shards: int = SHARDS) -> DataFra
         split = {n: k for n, k in nodes.items() if k > 1}
         widest = {n: max(axes, key=lambda a, n=n: widths[n][a] if n in widths else 0) for n in split}
         cuts = split_points(rows, widest, {n: (k // 2) / k for n, k in split.items()}, tolerance)
-        moved = reduce(lambda other, n: F.when((F.col("_node") == n) & (F.col(widest[n]) >= cuts[n]),
-                                               F.lit(n + split[n] // 2)).otherwise(other), cuts, F.col("_node"))
-        rows = stored(rows.withColumn("_node", moved), "shard-tree")
+        points |= {(n, split[n]): (widest[n], cut) for n, cut in cuts.items()}
         nodes = {n: k for n, k in nodes.items() if k == 1} | {
             first: k for n, total in split.items() for first, k in ((n, total // 2), (n + total // 2, total - total // 2))}
-    return rows
+        if max(nodes.values()) > 1:
+            moved = reduce(lambda other, n: F.when((F.col("_node") == n) & (F.col(widest[n]) >= cuts[n]),
+                                                   F.lit(n + split[n] // 2)).otherwise(other), cuts, F.col("_node"))
+            rows = stored(rows.withColumn("_node", moved), "shard-tree")
+
+    def below(first: int, total: int) -> Column:
+        if total == 1:
+            return F.lit(first)
+        half = total // 2
+        if (first, total) not in points:  # no rows came here
+            return below(first, half)
+        axis, cut = points[first, total]
+        return F.when(F.col(axis) >= cut, below(first + half, total - half)).otherwise(below(first, half))
+
+    return below(0, shards)
 
 
 def shard_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     dimensions: tuple[str, ...] = ("lang", "source"), shards: int = SHARDS) -> DataFrame:
-    """One row per document: its id, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    """All rows of ``docs``, whole, with their ``shard`` and ``slot``.
 
-    ``size`` is the text's UTF-8 bytes plus eight for the id; a NULL text has none. The size itself is a dimension
+    Shards weigh the same by the texts' UTF-8 bytes plus eight a row for the id. That size is a dimension
     beside ``dimensions``. Copies of a text take the metadata of the one with the smallest id, so that they
-    lie together. Slots number each shard's rows from 0 without gaps, by id within ranges of its hash.
-    An empty table gives no rows; with fewer documents than shards some shards stay empty.
+    lie together. Slots number each shard's rows from 0 without gaps, by id within ranges of a hash; the rows of a
+    shard are spread over many tasks. An empty table gives no rows; with fewer documents than shards some shards stay
+    empty. Columns of ``docs`` named like an added one are replaced. ``docs`` is read several times, so it should be a
+    stored table or cheap to compute.
     """
+    docs = docs.drop("shard", "slot")
     kinds = dict(docs.dtypes)
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
     values = {f"_{i}": position(kinds[d], d) for i, d in enumerate(dimensions)}
-    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), size.alias("size"),
-                              F.crc32(whole_text(text).cast("binary")).alias("text_crc32"),
-                              F.xxhash64(whole_text(text)).alias("_text"), *(v.alias(n) for n, v in values.items())),
-                  "shard-rows")
-    copies = (rows.groupBy("_text").agg(F.count(F.lit(1)).alias("_rows"), F.min(F.struct("doc_id", *values)).alias("_of"))
+    measured = {"_bytes": text_size(text), "_text": F.xxhash64(whole_text(text)), **values}
+    rows = stored(docs.select(F.col(doc_id).alias("_id"), *(v.alias(n) for n, v in measured.items())), "shard-rows")
+    copies = (rows.groupBy("_text").agg(F.count(F.lit(1)).alias("_rows"), F.min(F.struct("_id", *values)).alias("_of"))
               .where("_rows > 1").select("_text", "_of"))
+    copies = bounded_broadcast(stored(copies, "shard-copies"))
     tail = (F.shiftright("_text", 16).bitwiseAND((1 << 2 * BITS) - 1) * F.lit(1 << 2 * BITS)
-            + F.xxhash64("doc_id").bitwiseAND((1 << 2 * BITS) - 1))
+            + F.xxhash64("_id").bitwiseAND((1 << 2 * BITS) - 1))
     first = F.lit(1 << BITS * (DIGITS - 1))
-    axes = {"_size": position("bigint", "size") * first + tail,
+    axes = {"_size": position("bigint", "_bytes") * first + tail,
             **{f"_axis{n}": F.coalesce(F.col(f"_of.{n}"), F.col(n)) * first + tail for n in values}}
-    placed = stored(rows.join(copies, "_text", "left").select("doc_id", "size", "text_crc32",
-                                                             *(c.alias(n) for n, c in axes.items())), "shard-axes")
-    dealt = grow_tree(placed, list(axes), shards).withColumnRenamed("_node", "shard")
-    return (number_rows(dealt, "shard", F.col("doc_id"), [F.col("doc_id"), F.col("text_crc32")], "slot")
-            .select("doc_id", "size", "text_crc32", "shard", "slot"))
+    placed = stored(rows.join(copies, "_text", "left").select(F.col("_bytes").alias("size"), *(c.alias(n) for n, c in axes.items())),
+                    "shard-axes")
+    shard = grow_tree(placed, list(axes), shards)
+    # The tree was grown from sizes and positions alone; the documents themselves move once, to their slots.
+    dealt = (docs.withColumns({"_id": F.col(doc_id), **measured}).join(copies, "_text", "left").withColumns(axes)
+             .select(*docs.columns, "_text", shard.alias("shard")))
+    return (number_rows(dealt, "shard", F.struct(doc_id, "_text"), [F.col(doc_id), F.col("_text")], "slot")
+            .select(*docs.columns, "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's place in 24 shards of near-equal bytes."""
+    """Every document's place in 24 shards of near-equal bytes, with the size and a checksum of its text."""
     return (shard_documents(read_table(spark, source_dir, "documents"))
-            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+            .select("doc_id", text_size("text").alias("size"),
+                    F.crc32(whole_text("text").cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))

@@ -184,12 +184,23 @@ def test_shards_hold_near_equal_bytes(spark, docs):
     table = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), F.pmod(F.hash("id"), F.lit(90))).alias("text"),
                                      F.lit("en").alias("lang"), F.pmod("id", F.lit(3)).cast("string").alias("source"))
     got = sharding.shard_documents(table).toPandas()
+    got["size"] = [len(t.encode()) + 8 for t in got["text"]]
     sizes = got.groupby("shard")["size"].sum()
     assert len(got) == 3000 and len(sizes) == 24 and sizes.max() < 1.1 * sizes.min()
     for _, shard in got.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
-    odd = sharding.shard_documents(docs.drop("size")).collect()
-    assert sorted(r["size"] for r in odd) == sorted(len((r[1] or "").encode()) + 8 for r in rows())
+
+
+def test_shards_hold_whole_documents(spark, docs, tmp_path):
+    """Also those with a repeated or NULL id, and with columns of their own."""
+    odd = sharding.shard_documents(docs)
+    assert odd.columns == [*docs.columns, "shard", "slot"]
+    assert sorted(map(repr, odd.drop("shard", "slot").collect())) == sorted(map(repr, docs.collect()))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    places = sharding.document_shards(spark, str(tmp_path)).collect()
+    assert sorted((r["size"], r["text_crc32"]) for r in places) == sorted(
+        (len(t) + 8, zlib.crc32(t)) for t in ((r[1] or "").encode() for r in rows()))
+    assert len({(r["shard"], r["slot"]) for r in places}) == len(places)
 
 
 def test_license_phrases_equal_a_plain_scan(spark):
