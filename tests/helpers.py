@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-SOURCE_TABLES = ["assistance", "beneficiaries", "localities", "province_aliases", "provinces", "programmes",
-                 "run_history", "assistance_feed"]
-
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in SOURCE_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(source_dir, t + '.parquet')}')")
+    for path in sorted(Path(source_dir).glob("*.parquet")):
+        files = path / "*.parquet" if path.is_dir() else path
+        con.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
