@@ -85,19 +85,20 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def sketch(docs: DataFrame, doc_id: str, text: str, bands: int, rows: int) -> DataFrame:
-    """``doc_id, _text, _bands`` per row: the key of its words and its band hashes."""
+    """``doc_id, _row, _text, _bands`` per row: a hash of its text, the key of its words and its band hashes."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in word_blocks(batch.column(text)):
+            for block in word_blocks(batch.column("_whole")):
                 n = len(block.offsets) - 1
                 signature = signatures(*ngrams(block), bands, rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(doc_id).slice(block.first, n), pa.array(fingerprints(block), pa.binary()),
-                     _lists(signature.reshape(-1), np.arange(n + 1) * bands)], ["doc_id", "_text", "_bands"])
+                    [batch.column("doc_id").slice(block.first, n), batch.column("_row").slice(block.first, n),
+                     pa.array(fingerprints(block), pa.binary()), _lists(signature.reshape(-1), np.arange(n + 1) * bands)],
+                    ["doc_id", "_row", "_text", "_bands"])
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("_text", T.BinaryType()),
-                           T.StructField("_bands", T.ArrayType(T.LongType()))])
-    return docs.select(doc_id, text).mapInArrow(sketched, schema)
+    schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("_row", T.LongType()),
+                           T.StructField("_text", T.BinaryType()), T.StructField("_bands", T.ArrayType(T.LongType()))])
+    return docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("_row"), F.col(text).alias("_whole")).mapInArrow(sketched, schema)
 
 
 def gram_sets(docs: DataFrame, text: str) -> DataFrame:
@@ -198,18 +199,15 @@ def bucket_members(texts: DataFrame) -> DataFrame:
                     F.xxhash64("_band", "_hash", F.least("_side", "_other"), F.greatest("_side", "_other")).alias("_cell")))
 
 
-def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, class_id, n_links, n_copies``.
+def classified(docs: DataFrame, doc_id: str, text: str, threshold: float) -> DataFrame:
+    """``doc_id, _row, _text, _first, n_links, n_copies`` per row of ``docs``; ``_first`` is the row that stands for its class.
 
-    Rows are in one class when a chain of links joins their texts; ``class_id`` is the smallest id in it. ``n_links``
-    counts the other texts that the row's text is linked to, ``n_copies`` the rows with the same words. Two
-    texts at the threshold miss each other with a probability of 0.0005, more similar ones with less. Texts of one to four words
-    are linked only to their copies. NULL and blank texts are in a class of their own.
+    It has the smallest id, NULL being the largest, and of equal ids the smallest ``_row``. Rows without words have none.
     """
     bands, rows = band_shape(threshold)
     sketches = stored(sketch(docs, doc_id, text, bands, rows), "ngram-sketches")
     texts = (sketches.where("_text IS NOT NULL").groupBy("_text")
-             .agg(F.min("doc_id").alias("_least"), F.count(F.lit(1)).alias("n_copies"), F.first("_bands").alias("_bands")))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("_least"), F.count(F.lit(1)).alias("n_copies"), F.first("_bands").alias("_bands")))
     texts = stored(texts, "ngram-texts")
     members = stored(bucket_members(texts), "ngram-members")
     wanted = stored(members.select("_text").distinct(), "ngram-wanted")
@@ -227,23 +225,40 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
               .join(roots.withColumnRenamed("node", "_text"), "_text", "left")
               .withColumn("root", F.coalesce("root", "_text")))
     placed = stored(placed, "ngram-placed")
-    classes = placed.groupBy("root").agg(F.min("_least").alias("class_id"))
-    by_text = placed.join(classes, "root").select("_text", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                                                 "n_copies")
-    return (sketches.select("doc_id", "_text").join(by_text, "_text", "left")
-            .select("doc_id", F.when(F.col("_text").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies")))
+    classes = placed.groupBy("root").agg(F.min("_least").alias("_first"))
+    by_text = placed.join(classes, "root").select("_text", "_first", "n_links", "n_copies")
+    return (sketches.drop("_bands").join(by_text, "_text", "left")
+            .withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "n_copies": F.coalesce("n_copies", F.lit(1))}))
+
+
+def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, class_id, n_links, n_copies``.
+
+    Rows are in one class when a chain of links joins their texts; ``class_id`` is the smallest id in it. ``n_links``
+    counts the other texts that the row's text is linked to, ``n_copies`` the rows with the same words. Two
+    texts at the threshold miss each other with a probability of 0.0005, more similar ones with less. Texts of one to four words
+    are linked only to their copies. NULL and blank texts are in a class of their own.
+    """
+    rows = classified(docs, doc_id, text, threshold)
+    return rows.select("doc_id", F.when(F.col("_text").isNull(), F.col("doc_id")).otherwise(F.col("_first.doc_id")).alias("class_id"),
+                       "n_links", "n_copies")
 
 
 def one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their class; of rows that share an id, one."""
-    classes = stored(near_copies(docs, doc_id, text).select("doc_id", "class_id"), "ngram-classes")
-    by_id = (classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("doc_id") > F.col("class_id")).alias("_drop"))
-             .where("_drop OR _n > 1").withColumnRenamed("doc_id", "_id"))
-    marked = docs.join(bounded_broadcast(by_id), docs[doc_id] == F.col("_id"), "left")
-    rest = marked.where("_id IS NULL").select(*(docs[c] for c in docs.columns))
-    twins = marked.where("_n > 1 AND NOT _drop").select(*(docs[c] for c in docs.columns)).dropDuplicates([doc_id])
-    return rest.unionByName(twins)
+    """The rows of ``docs`` without near copies: of every class the row with the smallest id stays.
+
+    Rows are told apart by id and text, so rows that share an id but not a class don't touch each other. Of rows with the same id and
+    text one stays. A NULL id counts as the largest.
+    """
+    rows = classified(docs, doc_id, text, THRESHOLD).groupBy("doc_id", "_row").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("_first").alias("_first"))
+    stays = F.col("_first").isNull() | (F.col("_first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("_first._row") == F.col("_row")))
+    marks = stored(rows.select(F.col("doc_id").alias("_id"), F.col("_row").alias("_hash"), stays.alias("_stays"), "_n")
+                   .where("NOT _stays OR _n > 1"), "ngram-marks")
+    marked = docs.join(bounded_broadcast(marks), docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash")), "left")
+    own = [docs[c] for c in docs.columns]
+    twins = marked.where("_stays").withColumn("_row", F.struct(*own)).dropDuplicates(["_id", "_hash"]).select("_row.*")
+    return marked.where("_hash IS NULL").select(*own).unionByName(twins)
 
 
 def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 def repeats(hashes: np.ndarray, texts: np.ndarray, passage: int = PASSAGE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Repeated passages of each text: where they begin, their length, and the other place they stand at.
 
-    ``hashes`` are the words of several texts in a row and ``texts`` says to which each belongs. A suffix whose first
-    ``passage`` words occur once in its text can't begin a repeat, so only the others are sorted. Ranks are
-    doubled in length until they tell all suffixes apart; neighbours in the final order then have the longest common
-    prefixes, which the ranks of each length give from the longest down.
+    ``hashes`` are the words of several texts in a row and ``texts`` says to which each belongs. Only texts in which some
+    ``passage`` words occur twice are sorted. Suffixes are ranked by their first word, then by twice as many words each time,
+    until the ranks tell all apart. Neighbours in that order have the longest common prefixes, which the ranks
+    of each length give from the longest down.
     """
     none = np.zeros(0, dtype=np.int64)
     n = len(hashes)
@@ -44,48 +44,38 @@ def repeats(hashes: np.ndarray, texts: np.ndarray, passage: int = PASSAGE) -> tu
     window = np.zeros(n - passage + 1, dtype=np.uint64)
     for i in range(passage):
         window = mixed(window + hashes[i : n - passage + 1 + i])
-    whole = texts[: n - passage + 1] == texts[passage - 1 :]
-    at = np.flatnonzero(whole)
+    at = np.flatnonzero(texts[: n - passage + 1] == texts[passage - 1 :])
     keys = mixed(window[at] ^ mixed(texts[at].astype(np.uint64) + np.uint64(1)))
     _, rank, times = np.unique(keys, return_inverse=True, return_counts=True)
-    again = times[rank] > 1
-    at, rank = at[again], rank[again]
-    if not len(at):
+    repeating = np.zeros(int(texts[-1]) + 1, dtype=bool)
+    repeating[texts[at[times[rank] > 1]]] = True
+    words = np.flatnonzero(repeating[texts])
+    m, owner = len(words), texts[words]
+    if not m:
         return none, none, none
-    # ranks[k][i]: which passage of passage * 2**k words begins at word i; every unrepeated one has its own number.
-    unique = n + np.arange(n + 1, dtype=np.int64)
-    first = unique.copy()
-    first[at] = rank
-    ranks, length = [first], passage
-    while True:
-        now = ranks[-1]
-        pair = np.stack([now[at], now[np.minimum(at + length, n)]], axis=1)
-        order = np.lexsort((pair[:, 1], pair[:, 0]))
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = (pair[order[1:]] != pair[order[:-1]]).any(axis=1)
-        if new.all():
-            break
-        following = unique.copy()
-        following[at[order]] = np.cumsum(new) - 1
-        ranks.append(following)
-        length *= 2
-    sorted_at = at[order]
-    left, right = sorted_at[:-1].copy(), sorted_at[1:].copy()
-    common = np.zeros(len(left), dtype=np.int64)
+
+    def numbered(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.lexsort((second, first))
+        new = (first[order[1:]] != first[order[:-1]]) | (second[order[1:]] != second[order[:-1]])
+        ranks = np.full(m + 1, -1, dtype=np.int32)
+        ranks[order] = np.concatenate([[0], np.cumsum(new)])
+        return order, ranks
+
+    # ranks[k][i] is the place of the 2**k words from i on among all of their text; place m is past the end.
+    order, now = numbered(owner, hashes[words])
+    ranks = [now]
+    while now.max() < m - 1:
+        ahead = np.minimum(np.arange(m) + (1 << len(ranks) - 1), m)
+        inside = np.append(owner, -1)[ahead] == owner
+        order, now = numbered(now[:m], np.where(inside, now[ahead], -1))
+        ranks.append(now)
+    left, right = order[:-1].copy(), order[1:].copy()
+    common = np.zeros(m - 1, dtype=np.int64)
     for k in range(len(ranks) - 1, -1, -1):
-        same = ranks[k][np.minimum(left, n)] == ranks[k][np.minimum(right, n)]
-        step = np.where(same, passage << k, 0)
-        common, left, right = common + step, left + step, right + step
-    # Fewer than ``passage`` words may still agree before either suffix reaches the end of its text.
-    ends = np.append(np.flatnonzero(np.diff(texts)) + 1, n)
-    end = ends[np.searchsorted(ends, sorted_at, side="right")]
-    going = common > 0
-    for _ in range(passage - 1):
-        going = going & (left < end[:-1]) & (right < end[1:])
-        going[going] = hashes[left[going]] == hashes[right[going]]
-        common, left, right = common + going, left + going, right + going
-    found = common > 0
-    return sorted_at[:-1][found], common[found], sorted_at[1:][found]
+        step = np.where(ranks[k][left] == ranks[k][right], 1 << k, 0)
+        common, left, right = common + step, np.minimum(left + step, m), np.minimum(right + step, m)
+    found = common >= passage
+    return words[order[:-1][found]], common[found], words[order[1:][found]]
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
@@ -161,6 +151,13 @@ def judge_repetition(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.mapInArrow(judged, schema)
 
 
+def without_repetition(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge_repetition`` keeps, with their own columns, whatever these are called."""
+    plain = docs.toDF(*(f"_{i}" for i in range(len(docs.columns))))
+    kept = judge_repetition(plain, plain.columns[docs.columns.index(text)]).where("kept")
+    return kept.select(*plain.columns).toDF(*docs.columns)
+
+
 def document_repetition(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repetition measures and the verdict for every document."""
     rows = judge_repetition(read_table(spark, source_dir, "documents").select("doc_id", "text"))

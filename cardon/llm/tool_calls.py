@@ -8,10 +8,12 @@ schema, and a call is written with its result as canonical JSON: sorted keys, no
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,42 +21,65 @@ from cardon.llm.tables import stored
 
 _KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list,
           "null": type(None)}
+_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _finite(number: str) -> float:
+    value = float(number)
+    return value if math.isfinite(value) else _refuse(number)
+
+
 def parse_arguments(text: str | None) -> dict | None:
-    """The arguments as a dictionary, or None where the text is no JSON object."""
+    """The arguments as a dictionary, or None where the text is no JSON object or holds a number too large for one."""
     try:
-        value = json.loads(text or "", parse_constant=_refuse)
+        value = json.loads(text or "", parse_constant=_refuse, parse_float=_finite)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
 
 
-def violations(arguments: dict, schema: dict) -> list[str]:
-    """What breaks a schema of ``required``, ``properties`` (``type``, ``enum``) and ``additionalProperties``."""
-    known = schema.get("properties", {})
-    found = [f"missing {name}" for name in schema.get("required", []) if name not in arguments]
-    for name, value in sorted(arguments.items()):
-        rule = known.get(name)
-        if rule is None:
-            if schema.get("additionalProperties") is False:
-                found.append(f"unknown {name}")
-            continue
-        kind = rule.get("type")
-        fits = kind is None or isinstance(value, _KINDS[kind]) and not (isinstance(value, bool) and kind != "boolean")
-        if not fits:
-            found.append(f"{name} is no {kind}")
-        elif "enum" in rule and value not in rule["enum"]:
-            found.append(f"{name} is not allowed")
+def writable(text: str) -> str:
+    """Lone surrogates, which no UTF-8 text can hold, as JSON escapes."""
+    return _SURROGATE.sub(lambda c: f"\\u{ord(c[0]):04x}", text)
+
+
+def _is(value: object, kind: str) -> bool:
+    return isinstance(value, _KINDS[kind]) and not (isinstance(value, bool) and kind != "boolean")
+
+
+def violations(value: object, schema: dict, name: str = "") -> list[str]:
+    """What breaks a schema of ``type`` (one or a list), ``enum``, ``required``, ``properties``, ``additionalProperties`` and ``items``.
+
+    Objects and arrays are checked at every depth; ``a.b`` and ``a[0]`` name what lies inside them.
+    """
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{writable(name)} is no {' or '.join(kinds)}"]
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        return [f"{writable(name)} is not allowed"]
+    found = []
+    if isinstance(value, dict):
+        inside = lambda key: writable(f"{name}.{key}" if name else key)
+        known = schema.get("properties", {})
+        found += [f"missing {inside(key)}" for key in schema.get("required", []) if key not in value]
+        for key, own in sorted(value.items()):
+            if key in known:
+                found += violations(own, known[key], inside(key))
+            elif schema.get("additionalProperties") is False:
+                found.append(f"unknown {inside(key)}")
+    elif isinstance(value, list) and "items" in schema:
+        for i, own in enumerate(value):
+            found += violations(own, schema["items"], f"{name}[{i}]")
     return found
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
@@ -89,29 +114,37 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     one it depends on. ``status`` is the first that holds of: ``no_id``, ``circular``, ``unknown_tool``, ``invalid_arguments``,
     ``no_result``, ``linked``. Only linked calls have a ``message``, the canonical JSON of call and result.
 
-    Of several calls or results with one identifier the first by turn and content counts, and ``n_rows`` says how many
-    rows the call had. Calls without an identifier are not joined, and each combination of values gives one row.
+    Equal calls, and equal results of one identifier, count as one, and ``n_rows`` says how many rows a call had. If an identifier
+    has different calls or results, the first by turn and content are linked; each other one has a row of its own with the status
+    ``repeated_id`` and itself as ``message``. Calls without an identifier are not joined, and each combination of values gives one row.
     ``after`` may name a call that isn't there; the call then starts at step 0. NULL is a conversation of its own. Extra columns are ignored.
     """
     fields = ("turn", "name", "arguments", "after")
-    named = calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(
-        F.min(F.struct(*fields)).alias("_first"), F.count(F.lit(1)).alias("n_rows")).select(
-        "conv_id", "call_id", "_first.*", "n_rows").withColumnRenamed("after", "_parent")
-    named = stored(named, "calls")
-    answers = (results.where("call_id IS NOT NULL").groupBy(F.col("conv_id").alias("_rc"), F.col("call_id").alias("_ri"))
-               .agg(F.min(F.struct(F.col("content").isNull().alias("_none"), "content")).alias("_answer"))
-               .select("_rc", "_ri", "_answer.content", F.lit(True).alias("_answered")))
+    distinct = stored(calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id", *fields).agg(F.count(F.lit(1)).alias("n_rows"))
+                      .withColumn("_nth", F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(*fields))), "calls")
+    named = distinct.where("_nth = 1").withColumnRenamed("after", "_parent")
+    contents = stored(results.where("call_id IS NOT NULL").select("conv_id", "call_id", "content").distinct().withColumn(
+        "_nth", F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(F.col("content").asc_nulls_last()))), "results")
+    answers = contents.where("_nth = 1").select(F.col("conv_id").alias("_rc"), F.col("call_id").alias("_ri"), "content", F.lit(True).alias("_answered"))
     steps = call_steps(named).select(F.col("conv_id").alias("_sc"), F.col("call_id").alias("_si"), "step")
     linked = (named.join(answers, named["conv_id"].eqNullSafe(F.col("_rc")) & (named["call_id"] == F.col("_ri")), "left")
               .join(steps, named["conv_id"].eqNullSafe(F.col("_sc")) & (named["call_id"] == F.col("_si"))))
-    inputs = ("conv_id", "step", "turn", "call_id", "n_rows", "name", "arguments", "content", "_answered")
+    inputs = ("conv_id", "step", "turn", "call_id", "n_rows", "name", "arguments", "content", "_answered", "_nth")
     unnamed = (calls.where("call_id IS NULL").groupBy("conv_id", "turn", "call_id", "name", "arguments")
                .agg(F.count(F.lit(1)).alias("n_rows"))
                .withColumns({"step": F.lit(None).cast("long"), "content": F.lit(None).cast("string"),
                              "_answered": F.lit(None).cast("boolean")}))
-    rows = linked.select(*inputs).unionByName(unnamed.select(*inputs))
-
-    def judge(call_id, step, name, arguments, content, answered) -> tuple[str, list[str], str | None]:
+    # Only results that belong to a call are told apart; one without a call is no part of the output.
+    called = named.select(F.col("conv_id").alias("_nc"), F.col("call_id").alias("_ni"))
+    more = contents.where("_nth > 1").join(called, F.col("conv_id").eqNullSafe(F.col("_nc")) & (F.col("call_id") == F.col("_ni")), "left_semi")
+    rows = linked.select(*inputs)
+    for others in (unnamed, distinct.where("_nth > 1"), more.withColumn("n_rows", F.lit(None).cast("long"))):
+        rows = rows.unionByName(others.select(*(c for c in inputs if c in others.columns)), allowMissingColumns=True)
+
+    def judge(call_id, step, name, arguments, content, answered, nth, n_rows) -> tuple[str, list[str], str | None]:
+        if nth is not None and nth > 1:
+            own = {"result": content} if n_rows is None else {"call": {"id": call_id, "name": name, "arguments": arguments}}
+            return "repeated_id", [], canonical(own)
         if call_id is None:
             return "no_id", [], None
         if step is None:
@@ -128,7 +161,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = zip(*(batch.column(c).to_pylist() for c in ("call_id", "step", "name", "arguments", "content", "_answered")),
+            values = zip(*(batch.column(c).to_pylist() for c in ("call_id", "step", "name", "arguments", "content", "_answered", "_nth", "n_rows")),
                          strict=True)
             found = [judge(*v) for v in values]
             yield pa.RecordBatch.from_arrays(

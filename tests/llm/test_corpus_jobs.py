@@ -17,6 +17,7 @@ from llm.corpus import SCHEMA, documents, rows
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardon.llm import exact_dedup, licenses, mixing, ngram_join, packing, quality_model, repetition, sharding, token_counts
 from cardon.llm.components import components
 from cardon.llm.tokens import tokenizer_path
@@ -126,6 +127,44 @@ def test_one_document_of_every_class_stays(docs):
     assert kept.columns == docs.columns and kept.count() == len(classes)
 
 
+def test_rows_that_share_an_id_stand_for_themselves(spark):
+    """Unrelated texts with one id both stay, and near copies without an id leave one."""
+    own = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    near = lambda t: t + " more"
+    rows = [(1, own[0]), (1, own[1]), (2, near(own[0])), (2, own[2]), (None, own[3]), (None, near(own[3])), (3, None), (3, ""), (4, own[2]), (4, own[2])]
+    kept = ngram_join.one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ids = sorted((r["doc_id"] or 0, r["text"] or "") for r in kept)
+    assert [i for i in ids if i[0]] == sorted([(1, own[0]), (1, own[1]), (2, own[2]), (3, ""), (3, "")])
+    assert len([i for i in ids if not i[0]]) == 1
+
+
+def test_longest_repeat_equals_brute_force(spark):
+    """Texts over two words, in which passages stand many times and overlap."""
+    texts = [" ".join(np.random.default_rng(seed).choice(["a", "b"], 20 + seed)) for seed in range(150)]
+    got = repetition.judge_repetition(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).collect()
+    for r in got:
+        own = r["text"].split()
+        longest = max(next((n for n in range(len(own) - j) if own[i + n] != own[j + n]), len(own) - j) for j in range(len(own)) for i in range(j))
+        assert r["longest_repeat"] == (longest if longest >= 8 else 0)
+
+
+def test_pipeline_stages_keep_rows_and_columns(spark, docs):
+    """What the filtering stages leave of odd rows, with columns named like the measures, equals brute force."""
+    table = docs.withColumn("n_words", F.lit("mine"))
+    expected = {(r["doc_id"], r["text"]) for r in repetition.judge_repetition(docs).where("kept").collect()}
+    stage = corpus_pipeline.drop_repetitive(spark, table, "")
+    assert stage.columns == table.columns and {(r["doc_id"], r["text"]) for r in stage.collect()} == expected
+    assert {(r["n_words"], r["kept"], r["size"]) for r in stage.collect()} == {("mine", 1, "own")}
+    first = {}
+    for doc_id, text in sorted(expected, key=lambda r: (r[0] is None, r[0])):
+        first.setdefault(re.sub("[\x20\x09-\x0d]+", " ", text), doc_id)
+    stage = corpus_pipeline.drop_exact_copies(spark, stage, "")
+    assert stage.columns == table.columns and sorted(r["doc_id"] or -1 for r in stage.collect()) == sorted(i or -1 for i in first.values())
+    classes = {r["doc_id"]: r["class_id"] for r in ngram_join.near_copies(stage).collect()}
+    stage = corpus_pipeline.drop_near_copies(spark, stage, "")
+    assert stage.columns == table.columns and {r["doc_id"] for r in stage.collect()} == set(classes.values())
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 140)]

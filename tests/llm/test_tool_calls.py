@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from cardon.llm.tool_calls import link_tool_calls, parse_arguments, violations
 
 SCHEMAS = {"add": {"required": ["a"], "additionalProperties": False,
@@ -12,7 +14,7 @@ CALLS = "conv_id long, turn long, call_id string, name string, arguments string,
 def linked(spark, calls, results):
     rows = link_tool_calls(spark.createDataFrame(calls, CALLS),
                            spark.createDataFrame(results, "conv_id long, call_id string, content string"), SCHEMAS)
-    return {(r["conv_id"], r["call_id"]): r for r in rows.collect()}
+    return {(r["conv_id"], r["call_id"]): r for r in rows.collect() if r["status"] != "repeated_id"}
 
 
 def test_every_status(spark):
@@ -42,3 +44,44 @@ def test_schema_rules():
     assert violations({"how": "y", "b": 2}, schema) == ["missing a", "unknown b", "how is not allowed"]
     assert violations({"a": True}, schema) == ["a is no integer"]
     assert parse_arguments('{"a": NaN}') is None and parse_arguments("[1]") is None and parse_arguments(None) is None
+
+
+def test_no_call_under_a_shared_identifier_is_lost(spark):
+    """Two different calls and two different results with one identifier: one pair is linked, the others stand alone."""
+    rows = link_tool_calls(
+        spark.createDataFrame([(1, 1, "a", "add", '{"a": 1}', None), (1, 1, "a", "add", '{"a": 2}', None), (1, 4, "b", "add", '{"a": 3}', "a")], CALLS),
+        spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, "a", "y"), (2, "a", "z")], "conv_id long, call_id string, content string"), SCHEMAS)
+    assert sorted((r["call_id"], r["status"], r["message"]) for r in rows.collect() if r["call_id"] == "a") == [
+        ("a", "linked", '{"call":{"arguments":{"a":1},"id":"a","name":"add"},"result":"x"}'),
+        ("a", "repeated_id", '{"call":{"arguments":"{\\"a\\": 2}","id":"a","name":"add"}}'), ("a", "repeated_id", '{"result":"y"}')]
+    assert rows.count() == 4
+
+
+def test_odd_json_never_fails(spark):
+    """Lone surrogates, numbers beyond any float, very long and deeply nested arguments."""
+    schemas = {"put": {"properties": {"v": {"type": ["integer", "null", "string", "object"], "properties": {"w": {"type": "array", "items": {"type": "integer"}}}}}}}
+    values = ['"\\ud800"', "1e999", "null", "1.5", '"' + "y" * 300_000 + '"', '{"w": [1, "2"]}', '{"w": [1, 2]}', "[" * 100_000]
+    calls = [(1, i, str(i), "put", f'{{"v": {v}}}', None) for i, v in enumerate(values)]
+    rows = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([(1, str(i), "r") for i in range(9)], "conv_id long, call_id string, content string"), schemas)
+    got = {int(r["call_id"]): r for r in rows.collect()}
+    assert [got[i]["status"] == "linked" for i in range(8)] == [True, False, True, False, True, False, True, False]
+    assert '{"v":"\\ud800"}' in got[0]["message"] and got[5]["violations"] == ["v.w[1] is no integer"]
+
+
+def test_links_equal_brute_force(spark):
+    """Random logs in which calls wait for each other and identifiers are missing."""
+    chance = random.Random(5)
+    calls = {(c, f"i{chance.randrange(12)}"): None for c in range(30) for _ in range(8)}
+    calls = [(c, n, i, "add", '{"a": 1}', chance.choice([None, f"i{chance.randrange(12)}"])) for n, (c, i) in enumerate(calls)]
+    results = [(c, f"i{i}", f"r{c}-{i}") for c in range(30) for i in range(12) if chance.random() < 0.7]
+    after, answered = {(r[0], r[2]): r[5] for r in calls}, {r[:2] for r in results}
+
+    def step(key, seen=()):
+        before = (key[0], after[key])
+        if key in seen:
+            return None
+        return 0 if before not in after else None if (n := step(before, (*seen, key))) is None else n + 1
+
+    got = linked(spark, calls, results)
+    assert {k: (r["step"], r["status"]) for k, r in got.items()} == {
+        k: (step(k), "circular" if step(k) is None else "linked" if k in answered else "no_result") for k in after}
