@@ -11,14 +11,14 @@ from cardon.llm.exact_dedup import without_copies
 from cardon.llm.mixing import mixed_documents
 from cardon.llm.ngram_join import one_per_class
 from cardon.llm.packing import pack_documents
-from cardon.llm.repetition import judge_repetition
+from cardon.llm.repetition import without_repetition
 from cardon.llm.tables import read_table, stored
 from cardon.llm.tokens import tokenizer_path
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without texts that are very short or mostly repetition."""
-    return judge_repetition(docs).where("kept").select(*docs.columns)
+    return without_repetition(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
