@@ -41,6 +41,7 @@ from cardon.operators import extract as X
 from cardon.operators.dimensions import (BENEFICIARY_ATTRS, LOCALITY_ATTRS, PROGRAMME_ATTRS, beneficiary_members,
                                          date_members, locality_members, programme_members, upsert_dimension)
 from cardon.operators.facts import VERSION_COLUMNS, resolve_keys, shape_facts, with_version_columns
+from cardon.operators.key_ranges import differing_ranges, within
 from cardon.operators.normalize import vulnerability_index
 from cardon.operators.routing import ACCEPTED, CURATION_REASONS, OUT_OF_SCOPE, UNRESOLVED_KEY, route_grants
 from cardon.operators.versions import GRANT_VERSION_ORDER, latest_per_key
@@ -124,6 +125,8 @@ TABLES: dict[str, T.StructType] = {
 PARTITIONED = {FACT_TABLE: "year", "grant_state": "bucket", "feed_quarantine": "month"}
 # Runs of 2 ** ID_RUN_BITS neighbouring grant ids are dealt over the buckets. Fixed for the life of a mart.
 ID_RUN_BITS, STATE_BUCKETS = 13, 256
+# The fate of a grant that its source no longer has.
+DELETED = "DELETED"
 MART_TABLES = ["dim_locality", "dim_beneficiary", "dim_programme", "dim_date", FACT_TABLE, "curation"]
 
 
@@ -215,14 +218,15 @@ class Mart:
 class ExtractInput:
     """Rows of the transactional extract with lower < (updated_at, id) <= upper.
 
-    ``lower`` defaults to the committed cursor and ``upper`` to the greatest
-    pair present, fixed before reading.
+    ``lower`` defaults to the committed cursor; without ``upper`` every later row is taken. ``find_deleted`` also looks for
+    grants that the source no longer has: they leave the mart.
     """
 
     upper: Cursor | None = None
     lower: Cursor | None = None
     use_committed_cursor: bool = True
     look_back: dt.timedelta | None = None
+    find_deleted: bool = False
 
 
 @dataclass
@@ -290,12 +294,20 @@ class BatchWriter:
     old: dict[str, str]
     outputs: dict[str, str] = field(default_factory=dict)
     persisted: list[DataFrame] = field(default_factory=list)
+    scratch: list[str] = field(default_factory=list)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """``df``, persisted until the attempt ends."""
         self.persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return df
 
+    def land(self, rows: DataFrame) -> DataFrame:
+        """``rows``, read from their source once and from the mart's folder from then on, until the attempt ends."""
+        path = os.path.join(self.mart.root, "_landed", self.run)
+        rows.write.parquet(path)
+        self.scratch.append(path)
+        return self.mart.spark.read.schema(rows.schema).parquet(path)
+
     def stage(self, table: str, rows: DataFrame) -> None:
         path = os.path.join(self.mart.root, table, self.run)
         rows.select(*TABLES[table].fieldNames()).write.parquet(path)
@@ -354,6 +366,8 @@ def publish_batch(mart: Mart, batch_id: str,
     finally:
         for df in writer.persisted:
             df.unpersist()
+        for path in writer.scratch:
+            storage.remove(mart.spark, path)
 
 
 def load_batch(mart: Mart, src: Sources, batch_id: str, source: ExtractInput | RecordInput | None = None,
@@ -384,8 +398,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         lower = source.lower if source.lower is not None else (start if source.use_committed_cursor else None)
         if lower is not None and source.look_back is not None:
             lower = lower.minus(source.look_back)
-        upper = source.upper if source.upper is not None else X.greatest_cursor(src.assistance())
-        rows = X.extract_incremental(src.assistance(), lower, upper)
+        rows = writer.land(X.extract_incremental(src.assistance(), lower, source.upper))
         cursor = X.next_cursor(rows, start)
         rows_in = rows.distinct().count()
         records = with_version_columns(rows).select(*RECORD_COLUMNS)
@@ -394,6 +407,9 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         records = source.records.select(*RECORD_COLUMNS)
         rows_in = (source.rows_in if source.rows_in is not None else records).count()
         quarantine, released = source.quarantine, source.released
+    gone = None
+    if isinstance(source, ExtractInput) and source.find_deleted and old:
+        gone = keep(_deleted_grants(mart, commit, src.assistance()))
     _stage(options.on_stage, "extracted")
 
     # 2. Latest record per grant in the batch, kept only when newer than the state. Only
@@ -430,6 +446,13 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
                                   & ~F.col("vulnerability_index").eqNullSafe(F.col("_vulnerability"))))))
             retried = retried.unionByName(moved.select(*RECORD_COLUMNS, *_before("outcome"),
                                                        _fact_values().alias("_old_fact")), allowMissingColumns=True)
+    if "dim_programme" in old:
+        followed = _grants_of_lost_programmes(mart, commit, src.programmes())
+        if followed is not None:
+            known = retried.select("assistance_id")
+            retried = retried.unionByName(followed.join(known, "assistance_id", "left_anti"), allowMissingColumns=True)
+    if gone is not None:
+        retried = retried.join(gone.select("assistance_id"), "assistance_id", "left_anti")
     if "beneficiary_place" in old and not n_changed:
         outputs["beneficiary_place"] = old["beneficiary_place"]
     else:
@@ -506,6 +529,11 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     ).first().asDict()
     changed = final.where("_changed")
     changed_ids = changed.select("assistance_id")
+    if gone is not None:
+        left = gone.agg(F.count("_old_year").alias("rows_removed"), F.count_if(F.col("_old_outcome").isin(reasons)).alias("curation"),
+                        F.collect_set(state_bucket()).alias("buckets"), F.collect_set("_old_year").alias("old_years")).first()
+        summary = {k: v + left[k] if k in left else v for k, v in summary.items()}
+        changed_ids = changed_ids.unionByName(gone.select("assistance_id"))
 
     # 8. Facts, grant state and curation: changed grants are replaced, in the parts that hold them.
     years = {*summary.pop("old_years"), *summary.pop("new_years")}
@@ -577,6 +605,42 @@ def _buckets(grants: DataFrame) -> set[int]:
     return {r[0] for r in grants.select(state_bucket()).distinct().collect()}
 
 
+def _deleted_grants(mart: Mart, commit: Row, source: DataFrame) -> DataFrame:
+    """What the mart holds of extracted grants without any row left in ``source``.
+
+    A grant that an office file brought last stays: the source needn't know it.
+    """
+    state = mart.read("grant_state", commit)
+    ranges = differing_ranges(state, source, "assistance_id", ID_RUN_BITS).persist()
+    try:
+        held = mart.read("grant_state", commit, parts={r[0] for r in ranges.select(
+            F.pmod("_range", F.lit(STATE_BUCKETS)).cast("int")).distinct().collect()})
+        return (within(held, "assistance_id", ID_RUN_BITS, ranges).where(F.col("feed_landed_at").isNull())
+                .join(within(source, "assistance_id", ID_RUN_BITS, ranges), "assistance_id", "left_anti")
+                .select("assistance_id", *_before("outcome")))
+    finally:
+        ranges.unpersist()
+
+
+def _grants_of_lost_programmes(mart: Mart, commit: Row, programmes: DataFrame) -> DataFrame | None:
+    """The records behind facts whose programme is no longer in the catalogue; None if every programme is."""
+    lost = [r[0] for r in mart.read("dim_programme", commit).join(programmes, "programme_code", "left_anti")
+            .select("programme_code").collect()]
+    if not lost:
+        return None
+    ids = mart.read(FACT_TABLE, commit).where(F.col("programme_code").isin(lost)).select("assistance_id")
+    return (mart.read("grant_state", commit, parts=_buckets(ids)).join(ids, "assistance_id", "left_semi")
+            .select(*RECORD_COLUMNS, *_before("outcome"), _fact_values().alias("_old_fact")))
+
+
+def lost_facts(mart: Mart, before: Row, after: Row) -> DataFrame:
+    """Facts of commit ``before`` without one in ``after``: as they were, with ``fate``, the grant's outcome now or DELETED."""
+    now = mart.read("grant_state", after).select("assistance_id", F.col("outcome").alias("fate"))
+    return (mart.read(FACT_TABLE, before).join(mart.read(FACT_TABLE, after), "assistance_id", "left_anti")
+            .join(now, "assistance_id", "left")
+            .select("assistance_id", "beneficiary_id", "programme_code", "amount", F.coalesce("fate", F.lit(DELETED)).alias("fate")))
+
+
 # What a grant takes from its beneficiary, and the names of the current values next to the earlier ones.
 PLACE = {"locality_id": "_locality", "province_code": "_province", "vulnerability_index": "_vulnerability"}
 

@@ -49,8 +49,8 @@ def expected_tables(mart: Mart, src: Sources, commit: Row) -> dict[str, DataFram
     """
     extract = with_version_columns(latest_grant_version(src.assistance(), committed_cursor(commit)))
     landed = mart.read("grant_state", commit).where(F.col("feed_landed_at").isNotNull())
-    # A landed record replaces an extracted one only if it changed later.
-    order = [F.col("updated_at").desc(), F.col("feed_landed_at").isNull().desc(), *GRANT_VERSION_ORDER[1:]]
+    # At equal change times the loader keeps what it held first: a landed record still held came before the extracted one.
+    order = [F.col("updated_at").desc(), F.col("feed_landed_at").isNotNull().desc(), *GRANT_VERSION_ORDER[1:]]
     grants = latest_per_key(extract.select(*RECORD_COLUMNS).unionByName(landed.select(*RECORD_COLUMNS)),
                             "assistance_id", order)
     routed = (route_grants(grants, beneficiaries_latest(src), localities_homologated(src), src.programmes())

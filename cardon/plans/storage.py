@@ -23,3 +23,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller wrote in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
