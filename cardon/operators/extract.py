@@ -53,6 +53,32 @@ def pages(df: DataFrame, key: str, page_width: int, max_parallel: int) -> DataFr
             .agg(F.count("*").alias("n_rows"), F.min(key).alias("first_id"), F.max(key).alias("last_id")))
 
 
+def page_borders(df: DataFrame, key: str, n_pages: int, accuracy: int = 100_000) -> list[int]:
+    """The last key of every page but the last, so that pages hold about the same number of rows.
+
+    Borders are quantiles of the keys, found in one pass with bounded memory. A key that takes up a whole page or more appears as
+    several quantiles; it gets a page of its own.
+    """
+    shares = [i / n_pages for i in range(1, n_pages)]
+    found = df.agg(F.percentile_approx(key, shares, accuracy)).first()[0] or []
+    return sorted({*found, *(k - 1 for k in set(found) if found.count(k) > 1)})
+
+
+def even_pages(df: DataFrame, key: str, amount: str, n_pages: int, max_parallel: int) -> DataFrame:
+    """Per page of about equal size: its number from 1, first and last key, rows and exact sum of ``amount``.
+
+    At most ``n_pages`` pages cover every row, and all rows of a key share one. At most ``max_parallel`` readers touch the source at once.
+    """
+    throttled = df.select(key, amount).coalesce(max_parallel)
+    borders = F.array(*map(F.lit, page_borders(throttled, key, n_pages))).cast("array<bigint>")
+    # Pages are numbered by the borders below them; equal numbers of borders mean equal pages.
+    page = F.size(F.filter(borders, lambda border: border < F.col(key)))
+    pages_found = throttled.groupBy(page.alias("_page")).agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count("*").alias("n_rows"),
+                                                             F.sum(amount).cast("decimal(38,4)").alias("total_amount"))
+    number = F.row_number().over(Window.orderBy("first_id"))  # over the pages, not the rows
+    return pages_found.select(number.alias("page"), "first_id", "last_id", "n_rows", "total_amount")
+
+
 def late_rows(df: DataFrame, ts: str = "updated_at", extracted: str = "extracted_at") -> DataFrame:
     """Rows whose change time was already passed by an earlier extraction.
 

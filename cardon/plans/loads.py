@@ -25,8 +25,8 @@ from cardon.operators.routing import ACCEPTED, UNRESOLVED_KEY
 from cardon.operators.versions import latest_beneficiary_version, latest_grant_version, latest_per_key
 from cardon.plans.extraction import HISTORICAL_BOUND
 from cardon.plans.feeds import landed_input
-from cardon.plans.mart import (FACT_TABLE, MART_TABLES, RECORD_VERSION_ORDER, ExtractInput, Mart, feed_records,
-                               load_batch)
+from cardon.plans.mart import (FACT_TABLE, MART_TABLES, RECORD_VERSION_ORDER, ExtractInput, LoadOptions, Mart,
+                               feed_records, load_batch)
 from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LOCALITIES_HOMOLOGATED_SQL, ROUTED_GRANTS_SQL,
                                 VULNERABILITY_INDEX_SQL, _WS, _clean_sql, beneficiaries_latest, localities_homologated,
                                 routed_grants, routed_grants_sql)
@@ -172,12 +172,12 @@ def mart_snapshot(mart: Mart, batch_id: str) -> DataFrame:
                     F.count_if(~F.col("_fact")).alias("n_curated"))
 
 
-def replay_by_month(mart: Mart, src: Sources, year: int = 2025) -> Iterator[str]:
+def replay_by_month(mart: Mart, src: Sources, year: int = 2025, options: LoadOptions | None = None) -> Iterator[str]:
     """Loads everything before ``year`` ('m00'), then each of its months as a batch; yields each id once committed."""
-    run_full_load(mart, src, "m00", end_of_day(dt.date(year - 1, 12, 31)))
+    load_batch(mart, src, "m00", ExtractInput(upper=end_of_day(dt.date(year - 1, 12, 31))), options)
     yield "m00"
     for batch_id, upper in month_batches(year):
-        load_batch(mart, src, batch_id, ExtractInput(upper=upper))
+        load_batch(mart, src, batch_id, ExtractInput(upper=upper), options)
         yield batch_id
 
 
@@ -188,6 +188,14 @@ def replay_monthly_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, snapshots)
 
 
+def maintain_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals per locality, programme and day, kept current through the monthly batches of 2025."""
+    mart = new_mart(spark)
+    for _ in replay_by_month(mart, Sources(spark, source_dir), options=LoadOptions(daily_totals=True)):
+        pass
+    return mart.read("daily_totals")
+
+
 def partition_changes(mart: Mart, before: Row | None, after: Row) -> DataFrame:
     """Per fact year, what the batch committed as ``after`` did to its partition.
 

@@ -40,7 +40,7 @@ from cardon.functions.cursor import Cursor
 from cardon.operators import extract as X
 from cardon.operators.dimensions import (BENEFICIARY_ATTRS, LOCALITY_ATTRS, PROGRAMME_ATTRS, beneficiary_members,
                                          date_members, locality_members, programme_members, upsert_dimension)
-from cardon.operators.facts import VERSION_COLUMNS, resolve_keys, shape_facts, with_version_columns
+from cardon.operators.facts import VERSION_COLUMNS, conform_fact_daily, resolve_keys, shape_facts, with_version_columns
 from cardon.operators.key_ranges import differing_ranges, within
 from cardon.operators.normalize import vulnerability_index
 from cardon.operators.routing import ACCEPTED, CURATION_REASONS, OUT_OF_SCOPE, UNRESOLVED_KEY, route_grants
@@ -115,14 +115,19 @@ FEED_QUARANTINE = _s(("file_name", T.StringType()), ("line_no", T.IntegerType())
 BENEFICIARY_PLACE = _s(("beneficiary_id", T.LongType()), ("locality_id", T.IntegerType()),
                        ("province_code", T.IntegerType()), ("vulnerability_index", T.DecimalType(3, 2)))
 
+DAILY_TOTALS = _s(("locality_id", T.IntegerType()), ("programme_code", T.StringType()), ("grant_date", T.DateType()),
+                  ("n_grants", T.LongType()), ("n_beneficiaries", T.LongType()), ("total_amount", T.DecimalType(38, 4)),
+                  ("batch_id", T.StringType()))
+
 FACT_TABLE = "fact_assistance"
 TABLES: dict[str, T.StructType] = {
     "dim_locality": DIM_LOCALITY, "dim_beneficiary": DIM_BENEFICIARY, "dim_programme": DIM_PROGRAMME,
     "dim_date": DIM_DATE, FACT_TABLE: FACT_FILE, "curation": CURATION, "grant_state": GRANT_STATE,
     "feed_quarantine": FEED_QUARANTINE, "beneficiary_place": BENEFICIARY_PLACE,
+    "daily_totals": DAILY_TOTALS,
 }
 # Tables stored in parts, by the column that names the part.
-PARTITIONED = {FACT_TABLE: "year", "grant_state": "bucket", "feed_quarantine": "month"}
+PARTITIONED = {FACT_TABLE: "year", "grant_state": "bucket", "feed_quarantine": "month", "daily_totals": "year"}
 # Runs of 2 ** ID_RUN_BITS neighbouring grant ids are dealt over the buckets. Fixed for the life of a mart.
 ID_RUN_BITS, STATE_BUCKETS = 13, 256
 # The fate of a grant that its source no longer has.
@@ -219,7 +224,8 @@ class ExtractInput:
     """Rows of the transactional extract with lower < (updated_at, id) <= upper.
 
     ``lower`` defaults to the committed cursor; without ``upper`` every later row is taken. ``find_deleted`` also looks for
-    grants that the source no longer has: they leave the mart.
+    grants that the source no longer has: they leave the mart. With ``commit_upper`` the batch commits ``upper`` as its position,
+    else that of the last row it read.
     """
 
     upper: Cursor | None = None
@@ -227,6 +233,7 @@ class ExtractInput:
     use_committed_cursor: bool = True
     look_back: dt.timedelta | None = None
     find_deleted: bool = False
+    commit_upper: bool = False
 
 
 @dataclass
@@ -247,6 +254,8 @@ class RecordInput:
 class LoadOptions:
     allowed_provinces: tuple[int, ...] = (1,)
     on_stage: Callable[[str], None] | None = None
+    # Daily totals are kept from the first batch that asks for them.
+    daily_totals: bool = False
 
 
 def feed_records(valid: DataFrame) -> DataFrame:
@@ -399,7 +408,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         if lower is not None and source.look_back is not None:
             lower = lower.minus(source.look_back)
         rows = writer.land(X.extract_incremental(src.assistance(), lower, source.upper))
-        cursor = X.next_cursor(rows, start)
+        cursor = source.upper if source.commit_upper else X.next_cursor(rows, start)
         rows_in = rows.distinct().count()
         records = with_version_columns(rows).select(*RECORD_COLUMNS)
     else:
@@ -540,6 +549,8 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     new_facts = shape_facts(resolved, fact_batch)
     stage_parts(FACT_TABLE, previous(FACT_TABLE, years).join(changed_ids, "assistance_id", "left_anti")
                 .unionByName(new_facts), years)
+    if options.daily_totals or Mart.parts_of(old, "daily_totals"):
+        stage_daily_totals(writer, commit, batch_id, years, changed_ids)
     _stage(options.on_stage, "facts_staged")
 
     buckets = set(summary.pop("buckets"))
@@ -605,6 +616,32 @@ def _buckets(grants: DataFrame) -> set[int]:
     return {r[0] for r in grants.select(state_bucket()).distinct().collect()}
 
 
+def stage_daily_totals(writer: BatchWriter, commit: Row | None, batch_id: str, years: set, changed: DataFrame) -> None:
+    """Brings the totals per locality, programme and day in line with the facts that ``writer`` staged.
+
+    Only groups that hold or held a fact of ``changed(assistance_id)`` in ``years`` are computed again; the others keep their rows. A group
+    keeps its ``batch_id`` as long as its totals stay the same. The first time all groups are computed.
+    """
+    mart, group = writer.mart, ["locality_id", "programme_code", "grant_date"]
+    staged, totals = Mart.parts_of(writer.outputs, FACT_TABLE), Mart.parts_of(writer.old, "daily_totals")
+    touched = {str(y) for y in years} if totals else set(staged)
+    day = F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("grant_date")
+    facts = lambda rows: rows.select("assistance_id", "beneficiary_id", "locality_id", "programme_code", day, "amount")
+    now = facts(mart._read_facts({y: p for y, p in staged.items() if y in touched}))
+    before = mart.read("daily_totals", commit, resolve=False, parts=touched)
+    if totals:
+        was = facts(mart.read(FACT_TABLE, commit, resolve=False, parts=touched))
+        again = writer.keep(now.unionByName(was).join(changed, "assistance_id", "left_semi").select(*group).distinct())
+        now, kept = now.join(again, group, "left_semi"), before.join(again, group, "left_anti")
+    else:
+        kept = before
+    measures = ["n_grants", "n_beneficiaries", "total_amount"]
+    held = before.select(*group, F.struct(*measures).alias("_held"), F.col("batch_id").alias("_batch"))
+    batch = F.when(F.col("_held").eqNullSafe(F.struct(*measures)), F.col("_batch")).otherwise(F.lit(batch_id))
+    fresh = conform_fact_daily(now).join(held, group, "left").select(*group, *measures, batch.alias("batch_id"))
+    writer.stage_parts("daily_totals", kept.unionByName(fresh).withColumn("year", F.year("grant_date")), touched)
+
+
 def _deleted_grants(mart: Mart, commit: Row, source: DataFrame) -> DataFrame:
     """What the mart holds of extracted grants without any row left in ``source``.
 

@@ -10,7 +10,7 @@ from cardon.operators.normalize import vulnerability_index
 from cardon.operators.routing import ACCEPTED, CURATION_REASONS, UNRESOLVED_KEY, route_grants
 from cardon.operators.versions import GRANT_VERSION_ORDER, latest_grant_version, latest_per_key
 from cardon.plans.mart import (CURATION, FACT_FILE, FACT_TABLE, GRANT_STATE, RECORD_COLUMNS, BatchWriter, Mart,
-                               committed_cursor, publish_batch, state_bucket)
+                               committed_cursor, publish_batch, stage_daily_totals, state_bucket)
 from cardon.plans.model import beneficiaries_latest, localities_homologated
 from cardon.sources.tables import Sources
 
@@ -85,7 +85,7 @@ def repair_mart(mart: Mart, src: Sources, batch_id: str) -> Row:
             return commit
 
         def correct(writer: BatchWriter, _: Row) -> tuple:
-            writer.outputs.update({k: p for k, p in writer.old.items() if k.split("/")[0] not in COMPARED})
+            writer.outputs.update({k: p for k, p in writer.old.items() if k.split("/")[0] not in (*COMPARED, "daily_totals")})
             for table, part in PART.items():
                 ids = wrong[table].select("assistance_id")
                 right = expected[table].join(ids, "assistance_id", "left_semi").withColumn("batch_id", F.lit(batch_id))
@@ -101,6 +101,9 @@ def repair_mart(mart: Mart, src: Sources, batch_id: str) -> Row:
                                  .unionByName(right.select(*columns)))
                 else:
                     writer.outputs[table] = writer.old[table]
+            if Mart.parts_of(writer.old, "daily_totals"):
+                years = {r[0] for r in wrong[FACT_TABLE].select(F.explode("parts")).distinct().collect()}
+                stage_daily_totals(writer, commit, batch_id, years, wrong[FACT_TABLE].select("assistance_id"))
             had, has = F.col("n_held") > 0, F.col("n_expected") > 0
             counts = wrong[FACT_TABLE].agg(F.count_if(has & ~had).alias("rows_inserted"),
                                            F.count_if(has & had).alias("rows_updated"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: adaptive execution re-plans
 # joins from runtime sizes and splits skewed partitions; wall-clock timestamps
@@ -65,3 +65,10 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared work folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "cardon", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder, and read back: computed once, also if an executor is lost."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
