@@ -310,9 +310,9 @@ class BatchWriter:
         self.persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return df
 
-    def land(self, rows: DataFrame) -> DataFrame:
-        """``rows``, read from their source once and from the mart's folder from then on, until the attempt ends."""
-        path = os.path.join(self.mart.root, "_landed", self.run)
+    def land(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, computed or read from their source once and read from the mart's folder from then on, until the attempt ends."""
+        path = os.path.join(self.mart.root, "_landed", self.run, name)
         rows.write.parquet(path)
         self.scratch.append(path)
         return self.mart.spark.read.schema(rows.schema).parquet(path)
@@ -407,7 +407,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         lower = source.lower if source.lower is not None else (start if source.use_committed_cursor else None)
         if lower is not None and source.look_back is not None:
             lower = lower.minus(source.look_back)
-        rows = writer.land(X.extract_incremental(src.assistance(), lower, source.upper))
+        rows = writer.land(X.extract_incremental(src.assistance(), lower, source.upper), "extract")
         cursor = source.upper if source.commit_upper else X.next_cursor(rows, start)
         rows_in = rows.distinct().count()
         records = with_version_columns(rows).select(*RECORD_COLUMNS)
@@ -631,7 +631,8 @@ def stage_daily_totals(writer: BatchWriter, commit: Row | None, batch_id: str, y
     before = mart.read("daily_totals", commit, resolve=False, parts=touched)
     if totals:
         was = facts(mart.read(FACT_TABLE, commit, resolve=False, parts=touched))
-        again = writer.keep(now.unionByName(was).join(changed, "assistance_id", "left_semi").select(*group).distinct())
+        changed = writer.land(changed.select("assistance_id"), "changed-grants")
+        again = writer.land(now.unionByName(was).join(changed, "assistance_id", "left_semi").select(*group).distinct(), "changed-groups")
         now, kept = now.join(again, group, "left_semi"), before.join(again, group, "left_anti")
     else:
         kept = before

@@ -73,14 +73,14 @@ def test_source_is_read_once_and_only_after_the_cursor(spark, sf0001, monkeypatc
     run_full_load(mart, src, "b1")
     read = []
     land = M.BatchWriter.land
-    monkeypatch.setattr(M.BatchWriter, "land", lambda self, df: read.append(df) or land(self, df))
+    monkeypatch.setattr(M.BatchWriter, "land", lambda self, df, name: read.append(name) or land(self, df, name))
     reads = spark.sparkContext.accumulator(0)
     # Counts every row that leaves the source.
     seen = F.udf(lambda i: reads.add(1) or i, "long").asNondeterministic()
     table = src.assistance().where(F.col("updated_at") > F.lit("2025-06-30 23:59:59").cast("timestamp_ntz"))
     watched = table.withColumn("assistance_id", seen("assistance_id"))
     load_batch(mart, src.with_table("assistance", watched), "b2", ExtractInput())
-    assert len(read) == 1 and reads.value == table.count()
+    assert read == ["extract"] and reads.value == table.count()
 
 
 def test_repairing_a_sound_mart_writes_nothing(spark, sf0001):
