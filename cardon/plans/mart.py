@@ -470,9 +470,9 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
                                  .withColumn("_retry", F.lit(True)), allowMissingColumns=True)
 
     # 4. Route with the current registry and catalogues.
-    routed = keep(route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces)
-                  .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
-                  .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact"))))
+    routed = writer.land(route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces)
+                         .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
+                         .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact"))), "routed")
     # A fact that a later version leaves as it was stays with the batch that wrote it.
     fact_batch = F.when(F.col("_same_fact"), F.col("_old_batch")).otherwise(F.lit(batch_id))
 
@@ -512,14 +512,14 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     unresolved_ids = unresolved.select("assistance_id", F.lit(True).alias("_unresolved"))
     outcome, reasons = F.col("outcome"), list(CURATION_REASONS)
     same_reason = outcome.isin(reasons) & outcome.eqNullSafe(F.col("_old_outcome"))
-    final = keep(routed.join(unresolved_ids, "assistance_id", "left")
-                 .withColumn("outcome", F.when(F.col("_unresolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
-                 .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")),
-                                                F.col("_old_batch"))
-                             .when(outcome == ACCEPTED, fact_batch).otherwise(F.lit(batch_id)))
-                 # A retried grant that stays in curation for the same reason changes nothing.
-                 .withColumn("_changed", ~(F.col("_retry") & same_reason))
-                 .withColumn("bucket", state_bucket()))
+    final = writer.land(routed.join(unresolved_ids, "assistance_id", "left")
+                        .withColumn("outcome", F.when(F.col("_unresolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
+                        .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")),
+                                                       F.col("_old_batch"))
+                                    .when(outcome == ACCEPTED, fact_batch).otherwise(F.lit(batch_id)))
+                        # A retried grant that stays in curation for the same reason changes nothing.
+                        .withColumn("_changed", ~(F.col("_retry") & same_reason))
+                        .withColumn("bucket", state_bucket()), "outcomes")
 
     # 7. One pass gives the counts of the audit row and which parts of the tables change.
     own, had_fact, has_fact = ~F.col("_retry"), F.col("_old_year").isNotNull(), outcome == ACCEPTED

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job of the library relies on: adaptive execution re-plans
 # joins from runtime sizes and splits skewed partitions; wall-clock timestamps
 # are kept without zone, so the session zone only matters for `logged_at`.
+# Plans are described in full for every job otherwise, which takes longer than planning them.
 # Streaming state (landed-line de-duplication, latest version per grant) grows
 # with the data, so it lives in RocksDB on local disk rather than on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.maxPlanStringLength": "20000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
