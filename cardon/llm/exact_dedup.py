@@ -2,8 +2,10 @@
 
 Every text gets a 64-bit key. The index holds each key with its number of rows, in files that cover
 contiguous key ranges. Its directory starts with one bucket and doubles while a bucket holds too many keys, so buckets
-follow the keys and every owner task gets a bounded range. Keys with one row need no further look. The
-texts of the other keys are compared byte by byte, and different texts of one key form a chain.
+follow the keys and every owner task gets a bounded range. Keys with one row need no further look.
+
+The texts of the other keys are compared byte by byte. Each bucket's owner chains the different texts it finds under a
+key, and every document looks up its text in the chain of its key.
 """
 
 from __future__ import annotations
@@ -60,12 +62,25 @@ def key_index(keys: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
     return stored(owned.select("_bucket", "_key", "_rows"), "dedup-index")
 
 
+def chain_texts(shared: DataFrame, doc_id: str) -> DataFrame:
+    """The index entries of repeated keys: ``_key, _chain``, with one link for each different text of the key.
+
+    ``shared`` has ``_bucket``, ``_key`` and ``_text``. Copies are compared byte by byte and merged within each task before
+    anything is shuffled, so a text that fills a third of the table reaches its owner once a task. Links name their text by its
+    digest, which keeps an entry small however long the text is.
+    """
+    texts = shared.groupBy("_bucket", "_key", "_text").agg(F.min(doc_id).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    links = texts.select("_bucket", "_key", F.struct(F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size").alias("_link"))
+    # Ranges of buckets are the owners; the chains are built there without another shuffle.
+    return links.repartitionByRange("_bucket").groupBy("_bucket", "_key").agg(F.collect_list("_link").alias("_chain")).drop("_bucket")
+
+
 def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows of ``docs`` with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when they differ only in the kind and length of their ASCII white space. The row with the
     smallest id of each group is kept; of repeated rows with that id, one. NULL texts equal the empty text; a
-    NULL id counts as the largest. Columns of ``docs`` named like an added one are replaced.
+    NULL id counts as the largest. Very long texts are compared whole. An empty table gives no rows. Columns of ``docs`` named like an added one are replaced.
     """
     added = ("keep_id", "group_size", "kept", "text_sha256")
     docs = docs.drop(*added)
@@ -76,16 +91,19 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     alone = (keyed.join(repeated, "_key", "left_anti")
              .withColumns({"keep_id": F.col(doc_id), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}))
     shared = keyed.join(repeated, "_key")
-    # Grouping by the text itself compares bytes; copies meet in each task before anything is shuffled.
-    chains = (shared.groupBy("_bucket", "_key", "_text")
-              .agg(F.min(doc_id).alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    grouped = shared.join(chains, ["_bucket", "_key", "_text"])
+    chains = bounded_broadcast(stored(chain_texts(shared, doc_id), "dedup-chains"))
+    # A single link stands for every row of its key; only colliding keys need the row's own digest.
+    own = F.filter("_chain", lambda link: link["text_sha256"] == F.sha2("_text", 256))
+    link = F.when(F.size("_chain") == 1, F.get("_chain", F.lit(0))).otherwise(F.get(own, F.lit(0)))
+    grouped = (keyed.join(chains, "_key").withColumn("_link", link)
+               .select(*docs.columns, "_key", *(F.col(f"_link.{c}").alias(c) for c in ("keep_id", "group_size", "text_sha256"))))
     stays = F.col(doc_id).eqNullSafe(F.col("keep_id"))
-    twins = Window.partitionBy("_key", "_text").orderBy(doc_id)
+    twins = Window.partitionBy("_key", "text_sha256").orderBy(doc_id)
     heads = grouped.where(stays).withColumn("kept", F.row_number().over(twins) == 1)
     rest = grouped.where(~stays).withColumn("kept", F.lit(False))
-    columns = [*docs.columns, *added[:3], F.sha2("_text", 256).alias("text_sha256")]
-    return alone.select(*columns).unionByName(heads.select(*columns)).unionByName(rest.select(*columns))
+    columns = [*docs.columns, *added]
+    return (alone.withColumn("text_sha256", F.sha2("_text", 256)).select(*columns)
+            .unionByName(heads.select(*columns)).unionByName(rest.select(*columns)))
 
 
 def without_copies(docs: DataFrame, **options) -> DataFrame:

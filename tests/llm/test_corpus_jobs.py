@@ -219,6 +219,30 @@ def test_one_row_of_each_text_stays(docs):
     assert kept.count() == len({re.sub("[\x20\x09-\x0d]+", " ", r[1] or "") for r in rows()})
 
 
+def test_texts_under_one_key_are_told_apart(spark, monkeypatch):
+    """With keys of two bits nearly every text collides with others."""
+    wide = exact_dedup.F.xxhash64
+    monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda *c: F.shiftleft(F.pmod(wide(*c), F.lit(4)), 62))
+    texts = [f"text {i % 17}" for i in range(60)] + ["alone", None, ""]
+    got = exact_dedup.find_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    same = lambda t: [i for i, other in enumerate(texts) if (other or "") == (t or "")]
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got) == [
+        (i, same(t)[0], len(same(t)), same(t)[0] == i) for i, t in enumerate(texts)]
+
+
+def test_copies_share_a_shard(spark):
+    """300 texts with ten copies each among single ones, and one text that outweighs three shards."""
+    texts = [f"copied {i % 300} " * (1 + i % 300 % 40) for i in range(3000)] + [f"single {i} " * 20 for i in range(4000)]
+    texts += ["everywhere " * 20] * 1500
+    table = spark.createDataFrame([(i, t, "en", "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id int, text string, lang string, source string")
+    homes, loads = collections.defaultdict(set), collections.Counter()
+    for r in sharding.shard_documents(table).collect():
+        homes[r["text"]].add(r["shard"])
+        loads[r["shard"]] += len(r["text"]) + 8
+    assert {t for t, s in homes.items() if len(s) > 1} == {"everywhere " * 20}
+    assert len(loads) == 24 and max(loads.values()) < 1.02 * min(loads.values())
+
+
 def test_shards_hold_near_equal_bytes(spark, docs):
     table = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), F.pmod(F.hash("id"), F.lit(90))).alias("text"),
                                      F.lit("en").alias("lang"), F.pmod("id", F.lit(3)).cast("string").alias("source"))
