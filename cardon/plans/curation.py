@@ -13,7 +13,7 @@ from cardon.operators.routing import ACCEPTED, OUT_OF_SCOPE, is_curated, route_c
 from cardon.operators.versions import latest_grant_version
 from cardon.plans.model import (LATEST_BENEFICIARIES_SQL, LATEST_GRANTS_SQL, ROUTED_GRANTS_SQL, beneficiaries_latest,
                                 routed_grants)
-from cardon.session import fresh_folder
+from cardon.session import fresh_folder, written
 from cardon.sources.tables import ASSISTANCE, Sources, check_files, table_path
 
 TOTAL = "decimal(38,4)"
@@ -34,9 +34,9 @@ def route_curation(spark: SparkSession, source_dir: str, side_dir: str | None =
     of grants out of scope to ``side_dir``/out_of_scope. Without ``side_dir`` a new work folder is used.
     """
     side_dir = side_dir or fresh_folder(spark, "route-curation")
-    source = Sources(spark, source_dir)
-    routed = routed_grants(source)
     kept = [f.name for f in ASSISTANCE.fields]
+    # Three outputs read the routing; it is computed once.
+    routed = written(routed_grants(Sources(spark, source_dir)).select(*kept, "outcome", "province_code", "programme_canonical"), "routed")
     (routed.where(is_curated(F.col("outcome"))).select(*kept, F.col("outcome").alias("reason"), F.lit(batch_id).alias("batch_id"))
      .write.parquet(os.path.join(side_dir, "curation")))
     (routed.agg(F.count_if(F.col("outcome") == OUT_OF_SCOPE).alias("n_grants")).withColumn("batch_id", F.lit(batch_id))

@@ -62,6 +62,7 @@ AUDIT = T.StructType([
     T.StructField("rows_inserted", T.LongType()), T.StructField("rows_updated", T.LongType()),
     T.StructField("rows_removed", T.LongType()), T.StructField("rows_quarantined", T.LongType()),
     T.StructField("error", T.StringType()), T.StructField("outputs", T.ArrayType(OUTPUT_ENTRY)),
+    T.StructField("withdrawn_batch", T.StringType()),
 ])
 
 COUNT_FIELDS = ["rows_in", "rows_accepted", "rows_out_of_scope", "rows_curated", "rows_retried", "rows_inserted",
@@ -167,6 +168,10 @@ class Mart:
         return (self.audit().where((F.col("status") == SUCCEEDED) & (F.col("batch_id") == batch_id))
                 .orderBy(F.col("run_seq").desc()).limit(1).first())
 
+    def commit_before(self, commit: Row) -> Row | None:
+        return (self.audit().where((F.col("status") == SUCCEEDED) & (F.col("run_seq") < commit["run_seq"]))
+                .orderBy(F.col("run_seq").desc()).limit(1).first())
+
     def next_attempt(self, batch_id: str) -> int:
         last = self.audit().where(F.col("batch_id") == batch_id).agg(F.max("attempt")).first()[0]
         return 1 if last is None else int(last) + 1
@@ -250,6 +255,13 @@ class RecordInput:
     released: DataFrame | None = None
 
 
+@dataclass
+class WithdrawalInput:
+    """The grants that a committed batch changed and no later one did: they go back to what they were before it."""
+
+    withdrawn: str
+
+
 @dataclass
 class LoadOptions:
     allowed_provinces: tuple[int, ...] = (1,)
@@ -379,7 +391,7 @@ def publish_batch(mart: Mart, batch_id: str,
             storage.remove(mart.spark, path)
 
 
-def load_batch(mart: Mart, src: Sources, batch_id: str, source: ExtractInput | RecordInput | None = None,
+def load_batch(mart: Mart, src: Sources, batch_id: str, source: ExtractInput | RecordInput | WithdrawalInput | None = None,
                options: LoadOptions | None = None) -> Row:
     """Load new records into the mart as one batch (see ``publish_batch``) and return its audit row."""
     source, options = source or ExtractInput(), options or LoadOptions()
@@ -402,7 +414,8 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         return mart.read(table, commit, resolve=False, parts=parts)
 
     # 1. Incoming records and the batch's cursor.
-    quarantine = released = None
+    quarantine = released = gone = None
+    withdrawing = isinstance(source, WithdrawalInput)
     if isinstance(source, ExtractInput):
         lower = source.lower if source.lower is not None else (start if source.use_committed_cursor else None)
         if lower is not None and source.look_back is not None:
@@ -411,24 +424,29 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         cursor = source.upper if source.commit_upper else X.next_cursor(rows, start)
         rows_in = rows.distinct().count()
         records = with_version_columns(rows).select(*RECORD_COLUMNS)
+    elif withdrawing:
+        cursor = start
+        undone = writer.land(_changes_to_undo(mart, commit, source.withdrawn), "undone")
+        rows_in = undone.count()
+        records = undone.where(F.col("_was").isNotNull()).select("_was.*")
+        gone = undone.where(F.col("_was").isNull()).select("assistance_id", *BEFORE)
     else:
         cursor = start
         records = source.records.select(*RECORD_COLUMNS)
         rows_in = (source.rows_in if source.rows_in is not None else records).count()
         quarantine, released = source.quarantine, source.released
-    gone = None
     if isinstance(source, ExtractInput) and source.find_deleted and old:
         gone = keep(_deleted_grants(mart, commit, src.assistance()))
     _stage(options.on_stage, "extracted")
 
-    # 2. Latest record per grant in the batch, kept only when newer than the state. Only
-    # the buckets that hold these grants are read.
+    # 2. Latest record per grant in the batch, kept only when newer than the state or when it takes the place of a withdrawn
+    # one. Only the buckets that hold these grants are read.
     candidates = latest_per_key(records, "assistance_id", RECORD_VERSION_ORDER).select(*RECORD_COLUMNS)
     known = previous("grant_state", _buckets(keep(candidates)) if old else set())
     st = known.select("assistance_id", *[F.col(c).alias(f"s_{c}") for c in RECORD_VERSION_ORDER],
-                      *_before("outcome"), _fact_values().alias("_old_fact"))
+                      *_before("outcome"), F.when(F.lit(not withdrawing), _fact_values()).alias("_old_fact"))
     newer = (candidates.join(st, "assistance_id", "left")
-             .where(F.col("_old_outcome").isNull() | newer_than("", "s_"))
+             .where(F.lit(withdrawing) | F.col("_old_outcome").isNull() | newer_than("", "s_"))
              .select(*RECORD_COLUMNS, *BEFORE, "_old_fact", F.lit(False).alias("_retry")))
 
     # 3. Open curation rows are retried, and so are grants whose beneficiary now lives elsewhere
@@ -588,7 +606,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
 
     counts = {"rows_in": int(rows_in), "rows_quarantined": int(rows_quarantined),
               **{k: int(v) for k, v in summary.items()}}
-    return cursor, counts
+    return cursor, {**counts, "withdrawn_batch": source.withdrawn} if withdrawing else counts
 
 
 # What the mart held of a grant before the batch.
@@ -660,6 +678,45 @@ def _deleted_grants(mart: Mart, commit: Row, source: DataFrame) -> DataFrame:
         ranges.unpersist()
 
 
+def _changes_of(mart: Mart, commit: Row) -> DataFrame:
+    """Grants whose record a batch brought, replaced or removed: ``assistance_id``, ``_was`` before it and ``_brought``.
+
+    Only buckets that the batch wrote are read.
+    """
+    before = mart.commit_before(commit)
+    old, new = (Mart.parts_of(Mart.outputs_of(c), "grant_state") for c in (before, commit))
+    written = {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
+
+    def records(at: Row | None, name: str) -> DataFrame:
+        return (mart.read("grant_state", at, resolve=False, parts=written)
+                .select("assistance_id", F.struct(*RECORD_COLUMNS).alias(name)))
+
+    return (records(before, "_was").join(records(commit, "_brought"), "assistance_id", "full_outer")
+            .where(~F.col("_was").eqNullSafe(F.col("_brought"))))
+
+
+def _changes_to_undo(mart: Mart, commit: Row, batch_id: str) -> DataFrame:
+    """What ``_changes_of`` a batch still holds at ``commit``, with what the mart holds of these grants.
+
+    A record of a batch that was withdrawn later isn't brought back; the one before it is.
+    """
+    target = mart.commit_of(batch_id)
+    changes = _changes_of(mart, target)
+    withdrawals = (mart.audit().where((F.col("status") == SUCCEEDED) & F.col("withdrawn_batch").isNotNull()
+                                      & (F.col("run_seq") > target["run_seq"])).select("withdrawn_batch").distinct().collect())
+    earlier = [c for c in (mart.commit_of(r[0]) for r in withdrawals) if c["run_seq"] < target["run_seq"]]
+    for other in sorted(earlier, key=lambda c: c["run_seq"], reverse=True):
+        undone = _changes_of(mart, other).select("assistance_id", F.col("_was").alias("_earlier"),
+                                                 F.col("_brought").alias("_withdrawn"), F.lit(True).alias("_undone"))
+        changes = (changes.join(undone, "assistance_id", "left")
+                   .withColumn("_was", F.when(F.col("_undone") & F.col("_was").eqNullSafe(F.col("_withdrawn")), F.col("_earlier"))
+                               .otherwise(F.col("_was"))).select("assistance_id", "_was", "_brought"))
+    held = (mart.read("grant_state", commit, parts=_buckets(changes))
+            .select("assistance_id", F.struct(*RECORD_COLUMNS).alias("_held"), *_before("outcome")))
+    return (changes.join(held, "assistance_id", "left").where(F.col("_held").eqNullSafe(F.col("_brought")))
+            .where(F.col("_held").isNotNull() | F.col("_was").isNotNull()).select("assistance_id", "_was", *BEFORE))
+
+
 def _grants_of_lost_programmes(mart: Mart, commit: Row, programmes: DataFrame) -> DataFrame | None:
     """The records behind facts whose programme is no longer in the catalogue; None if every programme is."""
     lost = [r[0] for r in mart.read("dim_programme", commit).join(programmes, "programme_code", "left_anti")
