@@ -115,17 +115,24 @@ def filling_plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple
 def pack(pieces: DataFrame, order: tuple[str, ...] = ("doc_id", "start"), capacity: int = CAPACITY) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
-    ``pieces`` is read twice and should be a stored table. Repeated rows are packed each.
+    ``pieces`` is read several times and should be a stored table. Repeated rows are packed each. A full piece needs no
+    partner, so it is a sequence where it lies and never shuffled; the numbers of such sequences are unique, with gaps.
     """
-    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
+    rests = pieces.where(F.col("length") < capacity)
+    counts = {r[0]: r[1] for r in rests.groupBy("length").count().collect()}  # fewer than ``capacity`` rows
+    places = filling_plan(counts, capacity)
     plan = pieces.sparkSession.createDataFrame(
-        filling_plan(counts, capacity), "length long, _first long, _last long, _each long, _sequence long, _offset long")
-    numbered = number_rows(pieces, "length", F.struct(*order), [F.col(c) for c in order], "_n")
+        places, "length long, _first long, _last long, _each long, _sequence long, _offset long")
+    numbered = number_rows(rests, "length", F.struct(*order), [F.col(c) for c in order], "_n")
     # The plan has a few rows per length, whatever the number of pieces.
-    return (numbered.join(F.broadcast(plan), "length").where("_n BETWEEN _first AND _last")
-            .withColumn("sequence_id", F.expr("_sequence + (_n - _first) div _each"))
-            .withColumn("offset", F.expr("_offset + (_n - _first) % _each * length"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+    packed = (numbered.join(F.broadcast(plan), "length").where("_n BETWEEN _first AND _last")
+              .withColumn("sequence_id", F.expr("_sequence + (_n - _first) div _each"))
+              .withColumn("offset", F.expr("_offset + (_n - _first) % _each * length"))
+              .select(*pieces.columns, "sequence_id", "offset"))
+    used = max((sequence + (last - first) // each + 1 for _, first, last, each, sequence, _ in places), default=0)
+    full = pieces.where(F.col("length") == capacity).select(
+        *pieces.columns, (F.monotonically_increasing_id() + used).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return packed.unionByName(full)
 
 
 def pack_documents(docs: DataFrame, path: str) -> DataFrame:
