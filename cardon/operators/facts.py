@@ -47,41 +47,49 @@ def accepted_facts(routed: DataFrame, lo=RAW_LO, hi=RAW_HI) -> DataFrame:
                     "birth_date", entered_by.alias("entered_by")))
 
 
-def resolve_keys(accepted: DataFrame, dim_beneficiary: DataFrame, dim_locality: DataFrame,
-                 dim_programme: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace natural keys by surrogate keys: (resolved, unresolved).
+def with_keys(grants: DataFrame, dim_beneficiary: DataFrame | None, dim_locality: DataFrame,
+              dim_programme: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Grants with the surrogate keys of their dimensions and ``_resolved``, whether all four were found.
 
-    ``accepted`` needs assistance_id, beneficiary_id, locality_id,
-    programme_canonical and granted_at. A grant missing any key is unresolved.
+    ``grants`` needs assistance_id, beneficiary_id, locality_id, programme_canonical and granted_at.
     The beneficiary dimension grows with the registry and is joined by
-    shuffle (adaptive execution broadcasts it when it measures small); the
-    other three are catalogue-sized and fall under Spark's broadcast
+    shuffle (adaptive execution broadcasts it when it measures small); without it the grants carry
+    ``beneficiary_sk`` already. The other three are catalogue-sized and fall under Spark's broadcast
     threshold by their size estimate.
     """
-    ben = dim_beneficiary.select("beneficiary_id", "beneficiary_sk")
     loc = dim_locality.select("locality_id", "locality_sk")
     prog = dim_programme.select(F.col("programme_code").alias("programme_canonical"), "programme_sk")
     days = dim_date.select("date_sk", F.lit(True).alias("_day"))
-    joined = (accepted.withColumn("date_sk", date_sk(F.col("granted_at")))
-              .join(ben, "beneficiary_id", "left")
+    if dim_beneficiary is not None:
+        grants = grants.join(dim_beneficiary.select("beneficiary_id", "beneficiary_sk"), "beneficiary_id", "left")
+    joined = (grants.withColumn("date_sk", date_sk(F.col("granted_at")))
               .join(loc, "locality_id", "left")
               .join(prog, "programme_canonical", "left")
               .join(days, "date_sk", "left"))
     ok = (F.col("beneficiary_sk").isNotNull() & F.col("locality_sk").isNotNull()
           & F.col("programme_sk").isNotNull() & F.col("_day").isNotNull())
-    joined = joined.withColumn("_resolved", ok).drop("_day")
+    return joined.withColumn("_resolved", ok).drop("_day")
+
+
+def resolve_keys(accepted: DataFrame, dim_beneficiary: DataFrame, dim_locality: DataFrame,
+                 dim_programme: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace natural keys by surrogate keys (see ``with_keys``): (resolved, unresolved).
+
+    A grant missing any key is unresolved.
+    """
+    joined = with_keys(accepted, dim_beneficiary, dim_locality, dim_programme, dim_date)
     return joined.where("_resolved").drop("_resolved"), joined.where("NOT _resolved").drop("_resolved")
 
 
-def shape_facts(resolved: DataFrame, batch_id: str | Column, lo=RAW_LO, hi=RAW_HI) -> DataFrame:
-    """Fact rows (FACT_COLUMNS plus version columns) from resolved accepted grants."""
+def shape_facts(resolved: DataFrame, batch_id: str | Column, *carried: str, lo=RAW_LO, hi=RAW_HI) -> DataFrame:
+    """Fact rows (FACT_COLUMNS plus version columns and those ``carried``) from resolved accepted grants."""
     resolved = with_version_columns(resolved)
     return resolved.select(
         "assistance_id", "beneficiary_sk", "locality_sk", "programme_sk", "date_sk",
         "beneficiary_id", "locality_id", F.col("programme_canonical").alias("programme_code"), "amount",
         vulnerability_index(F.col("vulnerability_raw"), lo, hi).alias("vulnerability_index"),
         "status", "updated_at", F.year("granted_at").cast("int").alias("year"),
-        F.lit(batch_id).alias("batch_id"), *VERSION_COLUMNS)
+        F.lit(batch_id).alias("batch_id"), *VERSION_COLUMNS, *carried)
 
 
 def conform_fact_daily(accepted: DataFrame) -> DataFrame:

@@ -45,20 +45,22 @@ def scope_localities(localities_homologated: DataFrame) -> DataFrame:
 
 
 def route_grants(grants: DataFrame, beneficiaries_latest: DataFrame, localities_homologated: DataFrame,
-                 programmes: DataFrame, allowed_provinces: tuple[int, ...] = (SALTA,)) -> DataFrame:
+                 programmes: DataFrame, allowed_provinces: tuple[int, ...] = (SALTA,),
+                 carried: tuple[str, ...] = ()) -> DataFrame:
     """Every grant with its outcome and the attributes resolved on the way.
 
     Adds: ``locality_id``, ``birth_date``, ``vulnerability_raw`` (from the
     beneficiary's current version), ``province_code``, ``province_name``,
     ``locality_name``, ``department`` (cleaned), ``programme_canonical``,
-    ``category``, ``max_amount``, ``starts_on``, ``ends_on`` and ``outcome``.
+    ``category``, ``max_amount``, ``starts_on``, ``ends_on`` and ``outcome``, and the columns of the
+    beneficiary named by ``carried``.
     The beneficiary join is a shuffle join on beneficiary_id; adaptive
     execution splits a hot beneficiary across tasks. The programme catalogue
     is broadcast behind a row-count check.
     """
     ben = beneficiaries_latest.select(
         F.col("beneficiary_id").alias("_ben_id"), F.lit(True).alias("_ben_found"),
-        "locality_id", "birth_date", "vulnerability_raw")
+        "locality_id", "birth_date", "vulnerability_raw", *carried)
     # Catalogue-sized: Spark broadcasts it by its size estimate (adaptive
     # execution by its measured size) and shuffles beyond the threshold.
     loc = scope_localities(localities_homologated)

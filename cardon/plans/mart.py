@@ -32,7 +32,7 @@ from functools import reduce
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,7 @@ from cardon.functions.cursor import Cursor
 from cardon.operators import extract as X
 from cardon.operators.dimensions import (BENEFICIARY_ATTRS, LOCALITY_ATTRS, PROGRAMME_ATTRS, beneficiary_members,
                                          date_members, locality_members, programme_members, upsert_dimension)
-from cardon.operators.facts import VERSION_COLUMNS, conform_fact_daily, resolve_keys, shape_facts, with_version_columns
+from cardon.operators.facts import VERSION_COLUMNS, conform_fact_daily, shape_facts, with_keys, with_version_columns
 from cardon.operators.key_ranges import differing_ranges, within
 from cardon.operators.normalize import vulnerability_index
 from cardon.operators.routing import ACCEPTED, CURATION_REASONS, OUT_OF_SCOPE, UNRESOLVED_KEY, route_grants
@@ -208,13 +208,17 @@ class Mart:
         else:
             paths = [outputs[table]] if table in outputs else []
         schema = TABLES[table]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._nothing(schema)
 
     def _read_facts(self, years: dict[str, str]) -> DataFrame:
         frames = [self.spark.read.schema(FACT_FILE).parquet(p).withColumn("year", F.lit(int(y)))
                   for y, p in sorted(years.items())]
         empty = T.StructType(FACT_FILE.fields + [T.StructField("year", T.IntegerType())])
-        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], empty)
+        return reduce(DataFrame.unionByName, frames) if frames else self._nothing(empty)
+
+    def _nothing(self, schema: T.StructType) -> DataFrame:
+        """No rows, which Spark knows while planning: joins and unions with them cost no shuffle."""
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def facts(self, commit: Row | None = None) -> DataFrame:
         """The fact table in its published columns."""
@@ -323,7 +327,11 @@ class BatchWriter:
         return df
 
     def land(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows``, computed or read from their source once and read from the mart's folder from then on, until the attempt ends."""
+        """``rows`` of a source, read from it once and from the mart's folder from then on, until the attempt ends."""
+        return self.compute(rows, name)
+
+    def compute(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, computed once and read from the mart's folder from then on, until the attempt ends."""
         path = os.path.join(self.mart.root, "_landed", self.run, name)
         rows.write.parquet(path)
         self.scratch.append(path)
@@ -334,18 +342,37 @@ class BatchWriter:
         rows.select(*TABLES[table].fieldNames()).write.parquet(path)
         self.outputs[table] = path
 
-    def stage_parts(self, table: str, rows: DataFrame, touched: set) -> None:
-        """Writes the ``touched`` parts of a table from ``rows`` and keeps the paths of all others."""
+    def stage_parts(self, table: str, rows: DataFrame, touched: set, gathered: bool = False) -> None:
+        """Writes the ``touched`` parts of a table from ``rows`` and keeps the paths of all others.
+
+        ``gathered`` rows already lie in few tasks per part; others are brought together first.
+        """
         column = PARTITIONED[table]
         self.outputs.update({f"{table}/{column}={v}": p for v, p in Mart.parts_of(self.old, table).items()
                              if v not in {str(t) for t in touched}})
         if touched:
             path = os.path.join(self.mart.root, table, self.run)
-            (rows.select(*TABLES[table].fieldNames(), column).hint("rebalance", F.col(column))
-             .write.partitionBy(column).parquet(path))
+            rows = rows.select(*TABLES[table].fieldNames(), column)
+            (rows if gathered else rows.hint("rebalance", F.col(column))).write.partitionBy(column).parquet(path)
             self.outputs.update({f"{table}/{d}": os.path.join(path, d)
                                  for d in storage.child_dirs(self.mart.spark, path) if "=" in d})
 
+    def merge_parts(self, table: str, held: DataFrame, changes: DataFrame, touched: set, spread_by: list[str]) -> None:
+        """Writes the ``touched`` parts from the rows ``held`` and the changed grants, which replace theirs.
+
+        A change that isn't ``_kept`` only removes. Both sides are shuffled once, by ``spread_by`` out of the table's part and the grant.
+        """
+        column = PARTITIONED[table]
+        columns = [*dict.fromkeys([*TABLES[table].fieldNames(), column])]
+        if not Mart.parts_of(self.old, table):
+            return self.stage_parts(table, changes.where("_kept"), touched)
+        rows = (held.select(*columns, F.lit(True).alias("_kept"), F.lit(False).alias("_new"))
+                .unionByName(changes.select(*columns, "_kept", F.lit(True).alias("_new"))))
+        grant = Window.partitionBy(*dict.fromkeys([*spread_by, "assistance_id"]))
+        merged = (rows.repartition(*spread_by).withColumn("_replaced", F.max("_new").over(grant))
+                  .where(F.col("_kept") & (F.col("_new") == F.col("_replaced"))))
+        self.stage_parts(table, merged, touched, gathered=True)
+
 
 def committed_cursor(commit: Row | None) -> Cursor | None:
     if commit is None or commit["cursor_ts"] is None:
@@ -420,10 +447,10 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         lower = source.lower if source.lower is not None else (start if source.use_committed_cursor else None)
         if lower is not None and source.look_back is not None:
             lower = lower.minus(source.look_back)
-        rows = writer.land(X.extract_incremental(src.assistance(), lower, source.upper), "extract")
+        rows = writer.land(_numbered_versions(X.extract_incremental(src.assistance(), lower, source.upper)), "extract")
         cursor = source.upper if source.commit_upper else X.next_cursor(rows, start)
-        rows_in = rows.distinct().count()
-        records = with_version_columns(rows).select(*RECORD_COLUMNS)
+        rows_in = rows.where("NOT _copy").count()
+        candidates = with_version_columns(rows.where("_version = 1")).select(*RECORD_COLUMNS)
     elif withdrawing:
         cursor = start
         undone = writer.land(_changes_to_undo(mart, commit, source.withdrawn), "undone")
@@ -441,13 +468,20 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
 
     # 2. Latest record per grant in the batch, kept only when newer than the state or when it takes the place of a withdrawn
     # one. Only the buckets that hold these grants are read.
-    candidates = latest_per_key(records, "assistance_id", RECORD_VERSION_ORDER).select(*RECORD_COLUMNS)
-    known = previous("grant_state", _buckets(keep(candidates)) if old else set())
-    st = known.select("assistance_id", *[F.col(c).alias(f"s_{c}") for c in RECORD_VERSION_ORDER],
-                      *_before("outcome"), F.when(F.lit(not withdrawing), _fact_values()).alias("_old_fact"))
+    if not isinstance(source, ExtractInput):
+        candidates = keep(latest_per_key(records, "assistance_id", RECORD_VERSION_ORDER).select(*RECORD_COLUMNS))
+    buckets, oldest = candidates.agg(F.collect_set(state_bucket()), F.min("updated_at").cast("string")).first() if old else ((), None)
+    known = previous("grant_state", set(buckets))
+    # Only a version as new as the oldest candidate can tie with one; of all others the time of change says enough.
+    may_tie = F.lit(not withdrawing) & (F.col("updated_at") >= F.lit(oldest).cast("timestamp_ntz"))
+    st = known.select("assistance_id", F.col("updated_at").alias("s_updated_at"),
+                      *[F.when(may_tie, F.col(c)).alias(f"s_{c}") for c in RECORD_VERSION_ORDER if c != "updated_at"],
+                      *_before("outcome"), F.when(may_tie, _fact_values()).alias("_old_fact"))
     newer = (candidates.join(st, "assistance_id", "left")
              .where(F.lit(withdrawing) | F.col("_old_outcome").isNull() | newer_than("", "s_"))
              .select(*RECORD_COLUMNS, *BEFORE, "_old_fact", F.lit(False).alias("_retry")))
+    if old:
+        newer = writer.compute(newer, "newer")
 
     # 3. Open curation rows are retried, and so are grants whose beneficiary now lives elsewhere
     # or has another vulnerability index, unless a newer version supersedes them. The current registry and localities feed
@@ -487,14 +521,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     incoming = newer.unionByName(retried.join(newer.select("assistance_id"), "assistance_id", "left_anti")
                                  .withColumn("_retry", F.lit(True)), allowMissingColumns=True)
 
-    # 4. Route with the current registry and catalogues.
-    routed = writer.land(route_grants(incoming, ben, loc, src.programmes(), options.allowed_provinces)
-                         .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
-                         .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact"))), "routed")
-    # A fact that a later version leaves as it was stays with the batch that wrote it.
-    fact_batch = F.when(F.col("_same_fact"), F.col("_old_batch")).otherwise(F.lit(batch_id))
-
-    # 5. Dimensions: type 1 upserts with stable keys, staged first. One without a new or changed
+    # 4. Dimensions: type 1 upserts with stable keys, staged first. One without a new or changed
     # member stays where it is.
     # Members are read by key numbering and by the merge: cleaned once and kept.
     ben_members = keep(beneficiary_members(ben, loc, options.allowed_provinces))
@@ -506,6 +533,28 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         "dim_programme": upsert_dimension(_prev(mart, "dim_programme", old), programme_members(src.programmes()),
                                           "programme_code", "programme_sk", PROGRAMME_ATTRS, batch_id),
     }
+
+    def stage_dimensions() -> dict[str, DataFrame]:
+        for name, df in dims.items():
+            if name in outputs:
+                continue
+            if name in old and keep(df).where(F.col("batch_id") == batch_id).isEmpty():
+                outputs[name] = old[name]
+            else:
+                stage(name, df)
+        return {name: spark.read.schema(TABLES[name]).parquet(outputs[name]) for name in dims}
+
+    # 5. Route with the current registry and catalogues. People bring their surrogate key along, so grants meet them only once.
+    people = ben.join(stage_dimensions()["dim_beneficiary"].select("beneficiary_id", "beneficiary_sk"), "beneficiary_id", "left")
+    routed = writer.compute(
+        route_grants(incoming, people, loc, src.programmes(), options.allowed_provinces, carried=("beneficiary_sk",))
+        .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
+        .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact")))
+        .select(*RECORD_COLUMNS, "beneficiary_sk", "locality_id", "province_code", "vulnerability_raw", "vulnerability_index",
+                "programme_canonical", "outcome", *BEFORE, "_retry", "_same_fact"), "routed")
+    # A fact that a later version leaves as it was stays with the batch that wrote it.
+    fact_batch = F.when(F.col("_same_fact"), F.col("_old_batch")).otherwise(F.lit(batch_id))
+
     accepted_dates = routed.where(F.col("outcome") == ACCEPTED).select(F.to_date("granted_at").alias("grant_date"))
     prev_dates = _prev(mart, "dim_date", old)
     days = date_members(accepted_dates, existing=prev_dates)
@@ -515,29 +564,19 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     else:
         days = days.withColumn("batch_id", F.lit(batch_id))
     dims["dim_date"] = days
-    for name, df in dims.items():
-        if name in old and keep(df).where(F.col("batch_id") == batch_id).isEmpty():
-            outputs[name] = old[name]
-        else:
-            stage(name, df)
+    staged = stage_dimensions()
     _stage(options.on_stage, "dimensions_staged")
-    staged = {name: spark.read.schema(TABLES[name]).parquet(outputs[name]) for name in dims}
 
     # 6. Resolve keys; unresolved grants go to curation.
-    accepted = routed.where(F.col("outcome") == ACCEPTED)
-    resolved, unresolved = resolve_keys(accepted, staged["dim_beneficiary"], staged["dim_locality"],
-                                        staged["dim_programme"], staged["dim_date"])
-    unresolved_ids = unresolved.select("assistance_id", F.lit(True).alias("_unresolved"))
     outcome, reasons = F.col("outcome"), list(CURATION_REASONS)
     same_reason = outcome.isin(reasons) & outcome.eqNullSafe(F.col("_old_outcome"))
-    final = writer.land(routed.join(unresolved_ids, "assistance_id", "left")
-                        .withColumn("outcome", F.when(F.col("_unresolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
-                        .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")),
-                                                       F.col("_old_batch"))
-                                    .when(outcome == ACCEPTED, fact_batch).otherwise(F.lit(batch_id)))
-                        # A retried grant that stays in curation for the same reason changes nothing.
-                        .withColumn("_changed", ~(F.col("_retry") & same_reason))
-                        .withColumn("bucket", state_bucket()), "outcomes")
+    final = (with_keys(routed, None, staged["dim_locality"], staged["dim_programme"], staged["dim_date"])
+             .withColumn("outcome", F.when((outcome == ACCEPTED) & ~F.col("_resolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
+             .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")), F.col("_old_batch"))
+                         .when(outcome == ACCEPTED, fact_batch).otherwise(F.lit(batch_id)))
+             # A retried grant that stays in curation for the same reason changes nothing.
+             .withColumn("_changed", ~(F.col("_retry") & same_reason))
+             .withColumn("bucket", state_bucket()))
 
     # 7. One pass gives the counts of the audit row and which parts of the tables change.
     own, had_fact, has_fact = ~F.col("_retry"), F.col("_old_year").isNotNull(), outcome == ACCEPTED
@@ -555,26 +594,28 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         F.collect_set(F.when(has_fact, F.year("granted_at"))).alias("new_years"),
     ).first().asDict()
     changed = final.where("_changed")
-    changed_ids = changed.select("assistance_id")
+    changed_ids, removed = changed.select("assistance_id"), mart._nothing(_s(("assistance_id", T.LongType())))
     if gone is not None:
         left = gone.agg(F.count("_old_year").alias("rows_removed"), F.count_if(F.col("_old_outcome").isin(reasons)).alias("curation"),
                         F.collect_set(state_bucket()).alias("buckets"), F.collect_set("_old_year").alias("old_years")).first()
         summary = {k: v + left[k] if k in left else v for k, v in summary.items()}
-        changed_ids = changed_ids.unionByName(gone.select("assistance_id"))
+        removed = gone.select("assistance_id")
+        changed_ids = changed_ids.unionByName(removed)
+    removed = removed.select("assistance_id", state_bucket().alias("bucket"), F.lit(False).alias("_kept"))
 
     # 8. Facts, grant state and curation: changed grants are replaced, in the parts that hold them.
     years = {*summary.pop("old_years"), *summary.pop("new_years")}
-    new_facts = shape_facts(resolved, fact_batch)
-    stage_parts(FACT_TABLE, previous(FACT_TABLE, years).join(changed_ids, "assistance_id", "left_anti")
-                .unionByName(new_facts), years)
+    facts = shape_facts(changed, fact_batch, "outcome").withColumn("_kept", F.col("outcome") == ACCEPTED).drop("outcome")
+    writer.merge_parts(FACT_TABLE, previous(FACT_TABLE, years), facts.unionByName(removed.drop("bucket"), allowMissingColumns=True),
+                       years, ["assistance_id"])
     if options.daily_totals or Mart.parts_of(old, "daily_totals"):
         stage_daily_totals(writer, commit, batch_id, years, changed_ids)
     _stage(options.on_stage, "facts_staged")
 
     buckets = set(summary.pop("buckets"))
-    state_columns = GRANT_STATE.fieldNames()
-    stage_parts("grant_state", previous("grant_state", buckets).join(changed_ids, "assistance_id", "left_anti")
-                .select(*state_columns).unionByName(changed.select(*state_columns)).withColumn("bucket", state_bucket()), buckets)
+    state = changed.select(*GRANT_STATE.fieldNames(), "bucket", F.lit(True).alias("_kept"))
+    writer.merge_parts("grant_state", previous("grant_state", buckets).withColumn("bucket", state_bucket()),
+                       state.unionByName(removed, allowMissingColumns=True), buckets, ["bucket"])
 
     if summary.pop("curation") or "curation" not in old:
         curated = changed.where(outcome.isin(reasons)).select(*RECORD_COLUMNS, outcome.alias("reason"), "batch_id")
@@ -613,6 +654,14 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
 BEFORE = ["_old_outcome", "_old_year", "_old_updated_at", "_old_batch"]
 
 
+def _numbered_versions(rows: DataFrame) -> DataFrame:
+    """Extracted rows with ``_version``, 1 for the current one of a grant, and ``_copy``, whether an equal row comes before it."""
+    latest_first = Window.partitionBy("assistance_id").orderBy(*[F.col(c).desc_nulls_last() for c in GRANT_VERSION_ORDER])
+    # The order covers all columns, so only copies share a rank.
+    return (rows.withColumn("_version", F.row_number().over(latest_first))
+            .withColumn("_copy", F.rank().over(latest_first) < F.col("_version")))
+
+
 def _before(outcome: str) -> list[Column]:
     values = [F.col(outcome), F.when(F.col(outcome) == ACCEPTED, F.year("granted_at")), F.col("updated_at"), F.col("batch_id")]
     return [v.alias(n) for n, v in zip(BEFORE, values, strict=True)]

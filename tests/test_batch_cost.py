@@ -43,3 +43,11 @@ def test_batch_without_changes_rewrites_nothing(spark, sf0001, loaded):
     before = loaded.last_commit()
     again = loaded.read("grant_state").limit(50)
     assert rewritten(before, M.load_batch(loaded, Sources(spark, sf0001), "b3", M.RecordInput(again))) == set()
+
+
+def test_missing_tables_cost_no_shuffle(spark):
+    """A first load joins its grants with tables that don't exist yet."""
+    rows = spark.range(1000).withColumnRenamed("id", "assistance_id")
+    state = loads.new_mart(spark).read("grant_state").select("assistance_id", "outcome")
+    for how in ("left", "left_anti"):
+        assert "Exchange" not in rows.join(state, "assistance_id", how)._jdf.queryExecution().executedPlan().toString()
