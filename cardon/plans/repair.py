@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardon.operators.facts import resolve_keys, shape_facts, with_version_columns
+from cardon.operators.facts import shape_facts, with_keys, with_version_columns
 from cardon.operators.normalize import vulnerability_index
 from cardon.operators.routing import ACCEPTED, CURATION_REASONS, UNRESOLVED_KEY, route_grants
 from cardon.operators.versions import GRANT_VERSION_ORDER, latest_grant_version, latest_per_key
+from cardon.plans import storage
 from cardon.plans.mart import (CURATION, FACT_FILE, FACT_TABLE, GRANT_STATE, RECORD_COLUMNS, BatchWriter, Mart,
                                committed_cursor, publish_batch, stage_daily_totals, state_bucket)
 from cardon.plans.model import beneficiaries_latest, localities_homologated
+from cardon.session import fresh_folder
 from cardon.sources.tables import Sources
 
 # The batch that wrote a row says nothing about whether the row is right.
@@ -35,17 +37,18 @@ def differing_grants(held: DataFrame, expected: DataFrame, columns: list[str], p
         return rows.select("assistance_id", F.lit(is_held).alias("_held"), place.alias("_part"),
                            F.struct(*columns, place.alias("_at")).alias("_row"))
 
-    return (side(held, True).unionByName(side(expected, False)).groupBy("assistance_id")
+    # Rows are dealt out before they are grouped, so each travels once and not as both the least and the greatest.
+    return (side(held, True).unionByName(side(expected, False)).repartition("assistance_id").groupBy("assistance_id")
             .agg(F.count_if("_held").alias("n_held"), F.count_if(~F.col("_held")).alias("n_expected"),
                  F.min("_row").alias("_least"), F.max("_row").alias("_greatest"), F.collect_set("_part").alias("parts"))
             .where((F.col("n_held") != F.col("n_expected")) | (F.col("_least") != F.col("_greatest")))
             .drop("_least", "_greatest"))
 
 
-def expected_tables(mart: Mart, src: Sources, commit: Row) -> dict[str, DataFrame]:
+def expected_tables(mart: Mart, src: Sources, commit: Row, work: str) -> dict[str, DataFrame]:
     """Facts, grant state and curation as the source and the landed records in the mart imply them.
 
-    The extract counts up to the committed cursor. Dimensions are taken as committed, so surrogate keys stay.
+    All three are views of one table, written to the new folder ``work``. The extract counts up to the committed cursor. Dimensions are taken as committed, so surrogate keys stay.
     """
     extract = with_version_columns(latest_grant_version(src.assistance(), committed_cursor(commit)))
     landed = mart.read("grant_state", commit).where(F.col("feed_landed_at").isNotNull())
@@ -55,12 +58,11 @@ def expected_tables(mart: Mart, src: Sources, commit: Row) -> dict[str, DataFram
                             "assistance_id", order)
     routed = (route_grants(grants, beneficiaries_latest(src), localities_homologated(src), src.programmes())
               .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw"))))
-    resolved, unresolved = resolve_keys(routed.where(F.col("outcome") == ACCEPTED),
-                                        *(mart.read(t, commit) for t in ("dim_beneficiary", "dim_locality",
-                                                                         "dim_programme", "dim_date")))
-    state = (routed.join(unresolved.select("assistance_id", F.lit(True).alias("_unresolved")), "assistance_id", "left")
-             .withColumn("outcome", F.when(F.col("_unresolved"), F.lit(UNRESOLVED_KEY)).otherwise(F.col("outcome"))))
-    return {FACT_TABLE: shape_facts(resolved, ""),
+    keyed = with_keys(routed, *(mart.read(t, commit) for t in ("dim_beneficiary", "dim_locality", "dim_programme", "dim_date")))
+    outcome = F.when((F.col("outcome") == ACCEPTED) & ~F.col("_resolved"), F.lit(UNRESOLVED_KEY)).otherwise(F.col("outcome"))
+    keyed.withColumn("outcome", outcome).write.parquet(work)
+    state = mart.spark.read.parquet(work)
+    return {FACT_TABLE: shape_facts(state.where(F.col("outcome") == ACCEPTED), ""),
             "grant_state": state.withColumn("bucket", state_bucket()),
             "curation": state.where(F.col("outcome").isin(*CURATION_REASONS)).withColumn("reason", F.col("outcome"))}
 
@@ -75,7 +77,8 @@ def repair_mart(mart: Mart, src: Sources, batch_id: str) -> Row:
     if commit is not None:
         return commit
     commit = mart.last_commit()
-    expected = expected_tables(mart, src, commit)
+    work = fresh_folder(mart.spark, "expected")
+    expected = expected_tables(mart, src, commit, work)
     held = {t: mart.read(t, commit) for t in COMPARED}
     held["grant_state"] = held["grant_state"].withColumn("bucket", state_bucket())
     wrong = {t: differing_grants(held[t], expected[t], COMPARED[t], PART[t]).persist() for t in COMPARED}
@@ -114,3 +117,4 @@ def repair_mart(mart: Mart, src: Sources, batch_id: str) -> Row:
     finally:
         for rows in wrong.values():
             rows.unpersist()
+        storage.remove(mart.spark, work)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardon.operators.routing import ACCEPTED
 from cardon.plans import loads, mart as M
+from cardon.plans.repair import repair_mart
 from cardon.sources.tables import Sources
 
 
@@ -51,3 +52,16 @@ def test_missing_tables_cost_no_shuffle(spark):
     state = loads.new_mart(spark).read("grant_state").select("assistance_id", "outcome")
     for how in ("left", "left_anti"):
         assert "Exchange" not in rows.join(state, "assistance_id", how)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repair_reads_its_source_once(spark, sf0001):
+    """All tables are compared with one computation of what the source implies."""
+    mart, src = loads.new_mart(spark), Sources(spark, sf0001)
+    commit = loads.run_full_load(mart, src, "b1", None)
+    reads = spark.sparkContext.accumulator(0)
+    # Counts every row that leaves the source.
+    seen = F.udf(lambda i: reads.add(1) or i, "long").asNondeterministic()
+    table = src.assistance()
+    watched = src.with_table("assistance", table.withColumn("assistance_id", seen("assistance_id")))
+    assert repair_mart(mart, watched, "r1")["batch_id"] == commit["batch_id"]
+    assert reads.value == table.count()
