@@ -5,7 +5,7 @@ Layout below the mart folder::
     _audit/                       append-only run log, one small file per status row
     <table>/<batch>-a<attempt>/   a table staged at a fresh path per attempt
     fact_assistance/<batch>-a<attempt>/year=YYYY/
-    grant_state/<batch>-a<attempt>/bucket=N/
+    grant_state/<batch>-a<attempt>/changes/  and  .../bucket=N/
     feed_quarantine/<batch>-a<attempt>/month=YYYY-MM/
 
 A batch is visible only through its SUCCEEDED audit row, which lists the
@@ -19,6 +19,8 @@ and lists the old paths for the others.
 an equal or older record arriving later (from the extract, a landed file or
 a replayed micro-batch) never changes the mart. Runs of neighbouring ids share a bucket:
 new grants have neighbouring ids, so a nightly batch touches few buckets.
+A batch writes the grants it changes to a folder of their own, a layer, which the buckets that hold them list after their earlier ones.
+Readers take each grant from its last layer. Buckets with ``MAX_LAYERS`` layers are written anew as one. ``curation`` follows the same layers.
 ``beneficiary_place`` keeps where everybody lived and how vulnerable they were, to find the grants of those for
 whom that changed.
 """
@@ -131,6 +133,10 @@ TABLES: dict[str, T.StructType] = {
 PARTITIONED = {FACT_TABLE: "year", "grant_state": "bucket", "feed_quarantine": "month", "daily_totals": "year"}
 # Runs of 2 ** ID_RUN_BITS neighbouring grant ids are dealt over the buckets. Fixed for the life of a mart.
 ID_RUN_BITS, STATE_BUCKETS = 13, 256
+# Layers that a bucket of ``grant_state`` may have, and what separates their folders in the run log.
+MAX_LAYERS, NEXT_LAYER = 8, "\n"
+# What a layer says of each grant besides its state: whether the mart still has it, and the run that wrote it. Whole buckets don't.
+LAYER = [T.StructField("_kept", T.BooleanType()), T.StructField("_run_seq", T.LongType())]
 # The fate of a grant that its source no longer has.
 DELETED = "DELETED"
 MART_TABLES = ["dim_locality", "dim_beneficiary", "dim_programme", "dim_date", FACT_TABLE, "curation"]
@@ -204,9 +210,13 @@ class Mart:
             found = {v: p for v, p in self.parts_of(outputs, table).items() if wanted is None or v in wanted}
             if table == FACT_TABLE:
                 return self._read_facts(found)
+            if table == "grant_state":
+                return self.read_state(commit, parts)
             paths = sorted(found.values())
         else:
             paths = [outputs[table]] if table in outputs else []
+            if table == "curation" and paths and NEXT_LAYER in paths[0]:
+                return self._read_curation(*paths[0].split(NEXT_LAYER))
         schema = TABLES[table]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self._nothing(schema)
 
@@ -216,6 +226,37 @@ class Mart:
         empty = T.StructType(FACT_FILE.fields + [T.StructField("year", T.IntegerType())])
         return reduce(DataFrame.unionByName, frames) if frames else self._nothing(empty)
 
+    def read_state(self, commit: Row | None, parts: set | None = None, columns: list[Column | str] | None = None) -> DataFrame:
+        """``columns`` (default: all) of every grant's state as of ``commit``; among them must be the grant's id.
+
+        They are taken before the layers are compared, so nothing else is shuffled.
+        """
+        columns, wanted = columns or GRANT_STATE.fieldNames(), None if parts is None else {str(v) for v in parts}
+        found = {b: p.split(NEXT_LAYER) for b, p in self.parts_of(self.outputs_of(commit), "grant_state").items()
+                 if wanted is None or b in wanted}
+        if not found:
+            return self._nothing(GRANT_STATE).select(*columns)
+        buckets: dict[str, set[int]] = {}
+        for bucket, folders in found.items():
+            for folder in folders:
+                buckets.setdefault(folder, set()).add(int(bucket))
+        schema = T.StructType([*GRANT_STATE.fields, *LAYER])
+        whole = sorted(f for f in buckets if os.path.basename(f).startswith("bucket="))
+        frames = [self.spark.read.schema(schema).parquet(*whole)] if whole else []
+        # A layer may hold grants of buckets that were written anew since.
+        frames += [self.spark.read.schema(schema).parquet(f).where(state_bucket().isin(sorted(buckets[f])))
+                   for f in sorted(buckets.keys() - set(whole))]
+        rows = reduce(DataFrame.unionByName, [f.select(*columns, *[c.name for c in LAYER]) for f in frames])
+        return _last_layer(rows) if any(len(f) > 1 for f in found.values()) else _held(rows)
+
+    def _read_curation(self, first: str, *layers: str) -> DataFrame:
+        """Open curation rows: those of a whole table, brought up to date by later layers of ``grant_state``."""
+        rows = self.spark.read.schema(CURATION).parquet(first).withColumns({c.name: F.lit(None).cast(c.dataType) for c in LAYER})
+        changed = (self.spark.read.schema(T.StructType([*GRANT_STATE.fields, *LAYER])).parquet(*layers)
+                   .withColumn("_kept", F.col("_kept") & F.col("outcome").isin(*CURATION_REASONS))
+                   .withColumnRenamed("outcome", "reason").select(*rows.columns))
+        return _last_layer(rows.unionByName(changed))
+
     def _nothing(self, schema: T.StructType) -> DataFrame:
         """No rows, which Spark knows while planning: joins and unions with them cost no shuffle."""
         return self.spark.createDataFrame([], schema).limit(0)
@@ -284,6 +325,17 @@ def feed_records(valid: DataFrame) -> DataFrame:
         F.col("line_no").alias("feed_line_no"))
 
 
+def _held(rows: DataFrame) -> DataFrame:
+    return rows.where(F.coalesce("_kept", F.lit(True))).drop(*[c.name for c in LAYER])
+
+
+def _last_layer(rows: DataFrame) -> DataFrame:
+    """Every grant as the last of its layers has it."""
+    run = F.coalesce("_run_seq", F.lit(0))
+    last = F.max(run).over(Window.partitionBy("assistance_id"))
+    return _held(rows.withColumn("_last", last).where(run == F.col("_last")).drop("_last"))
+
+
 def newer_than(a: str, b: str) -> Column:
     """Version of side ``a`` strictly after side ``b`` (columns prefixed ``a``/``b``).
 
@@ -316,6 +368,7 @@ class BatchWriter:
 
     mart: Mart
     run: str
+    run_seq: int
     old: dict[str, str]
     outputs: dict[str, str] = field(default_factory=dict)
     persisted: list[DataFrame] = field(default_factory=list)
@@ -373,6 +426,25 @@ class BatchWriter:
                   .where(F.col("_kept") & (F.col("_new") == F.col("_replaced"))))
         self.stage_parts(table, merged, touched, gathered=True)
 
+    def add_layer(self, held: Callable[[set], DataFrame], changes: DataFrame, touched: set) -> str | None:
+        """Brings the ``touched`` buckets of ``grant_state`` up to date and returns the folder of the new layer.
+
+        ``held`` reads buckets as they were. If one has all the layers it may have, those that do are written anew and no
+        folder holds all changes: the result is None.
+        """
+        layers = Mart.parts_of(self.old, "grant_state")
+        full = {b for b in touched if str(b) in layers and layers[str(b)].count(NEXT_LAYER) + 1 >= MAX_LAYERS}
+        in_full = F.col("bucket").isin(sorted(full))
+        self.merge_parts("grant_state", held(full), changes.where(in_full), full, ["bucket"])
+        if touched == full:
+            return None
+        path = os.path.join(self.mart.root, "grant_state", self.run, "changes")
+        (changes.where(~in_full).select(*GRANT_STATE.fieldNames(), "_kept", F.lit(self.run_seq).cast("long").alias("_run_seq"))
+         .write.parquet(path))
+        for b in touched - full:
+            self.outputs[f"grant_state/bucket={b}"] = NEXT_LAYER.join([*filter(None, [layers.get(str(b))]), path])
+        return None if full else path
+
 
 def committed_cursor(commit: Row | None) -> Cursor | None:
     if commit is None or commit["cursor_ts"] is None:
@@ -398,8 +470,9 @@ def publish_batch(mart: Mart, batch_id: str,
     start = committed_cursor(commit)
     base = {"batch_id": batch_id, "attempt": attempt, "cursor_ts": start.ts if start else None,
             "cursor_id": start.id if start else None}
-    mart.append_audit({**base, "run_seq": mart.next_run_seq(), "status": RUNNING, "logged_at": _now()})
-    writer = BatchWriter(mart, f"{batch_id}-a{attempt}", Mart.outputs_of(commit))
+    run_seq = mart.next_run_seq()
+    mart.append_audit({**base, "run_seq": run_seq, "status": RUNNING, "logged_at": _now()})
+    writer = BatchWriter(mart, f"{batch_id}-a{attempt}", run_seq, Mart.outputs_of(commit))
     try:
         cursor, counts = work(writer, commit)
         row = {**base, "run_seq": mart.next_run_seq(), "status": SUCCEEDED, "logged_at": _now(),
@@ -467,17 +540,18 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     _stage(options.on_stage, "extracted")
 
     # 2. Latest record per grant in the batch, kept only when newer than the state or when it takes the place of a withdrawn
-    # one. Only the buckets that hold these grants are read.
+    # one. Only the buckets that hold these grants are compared.
     if not isinstance(source, ExtractInput):
         candidates = keep(latest_per_key(records, "assistance_id", RECORD_VERSION_ORDER).select(*RECORD_COLUMNS))
     buckets, oldest = candidates.agg(F.collect_set(state_bucket()), F.min("updated_at").cast("string")).first() if old else ((), None)
-    known = previous("grant_state", set(buckets))
     # Only a version as new as the oldest candidate can tie with one; of all others the time of change says enough.
     may_tie = F.lit(not withdrawing) & (F.col("updated_at") >= F.lit(oldest).cast("timestamp_ntz"))
-    st = known.select("assistance_id", F.col("updated_at").alias("s_updated_at"),
-                      *[F.when(may_tie, F.col(c)).alias(f"s_{c}") for c in RECORD_VERSION_ORDER if c != "updated_at"],
-                      *_before("outcome"), F.when(may_tie, _fact_values()).alias("_old_fact"))
+    tie_breaks = [c for c in RECORD_VERSION_ORDER if c != "updated_at"]
+    st = mart.read_state(commit, set(buckets), [
+        "assistance_id", F.col("updated_at").alias("s_updated_at"), *_before("outcome"),
+        F.when(may_tie, F.struct(*tie_breaks, _fact_values().alias("_old_fact"))).alias("_tie")])
     newer = (candidates.join(st, "assistance_id", "left")
+             .select("*", "_tie._old_fact", *[F.col(f"_tie.{c}").alias(f"s_{c}") for c in tie_breaks])
              .where(F.lit(withdrawing) | F.col("_old_outcome").isNull() | newer_than("", "s_"))
              .select(*RECORD_COLUMNS, *BEFORE, "_old_fact", F.lit(False).alias("_retry")))
     if old:
@@ -492,7 +566,8 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
                          vulnerability_index(F.col("vulnerability_raw")).alias("vulnerability_index"))
               .join(loc.select("locality_id", "province_code"), "locality_id", "left"))
     prev_curation = previous("curation")
-    retried = prev_curation.select(*RECORD_COLUMNS, *_before("reason"))
+    # Most of them stay in curation: what routing doesn't ask for is added once the others are known.
+    retried = prev_curation.select(*[c for c in RECORD_COLUMNS if c not in NOT_ROUTED], *_before("reason"), F.lit(True).alias("_brief"))
     if "beneficiary_place" in old:
         changed_places = keep(_changed_places(previous("beneficiary_place"), places))
         n_changed, n_movers = changed_places.agg(F.count(F.lit(1)), F.count_if("_was")).first()
@@ -518,6 +593,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         outputs["beneficiary_place"] = old["beneficiary_place"]
     else:
         stage("beneficiary_place", places)
+    retried = retried.withColumns({c: F.lit(None).cast(RECORD[c].dataType) for c in NOT_ROUTED if c not in retried.columns})
     incoming = newer.unionByName(retried.join(newer.select("assistance_id"), "assistance_id", "left_anti")
                                  .withColumn("_retry", F.lit(True)), allowMissingColumns=True)
 
@@ -551,7 +627,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
         .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact")))
         .select(*RECORD_COLUMNS, "beneficiary_sk", "locality_id", "province_code", "vulnerability_raw", "vulnerability_index",
-                "programme_canonical", "outcome", *BEFORE, "_retry", "_same_fact"), "routed")
+                "programme_canonical", "outcome", *BEFORE, "_retry", F.coalesce("_brief", F.lit(False)).alias("_brief"), "_same_fact"), "routed")
     # A fact that a later version leaves as it was stays with the batch that wrote it.
     fact_batch = F.when(F.col("_same_fact"), F.col("_old_batch")).otherwise(F.lit(batch_id))
 
@@ -589,11 +665,15 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         F.count_if(has_fact & had_fact).alias("rows_updated"),
         F.count_if(~has_fact & had_fact).alias("rows_removed"),
         F.count_if(F.col("_changed") & (outcome.isin(reasons) | F.col("_old_outcome").isin(reasons))).alias("curation"),
+        F.count_if(F.col("_changed") & F.col("_brief")).alias("brief"),
         F.collect_set(F.when(F.col("_changed"), F.col("bucket"))).alias("buckets"),
         F.collect_set("_old_year").alias("old_years"),
         F.collect_set(F.when(has_fact, F.year("granted_at"))).alias("new_years"),
     ).first().asDict()
     changed = final.where("_changed")
+    if summary.pop("brief"):
+        whole = changed.where("_brief").drop(*NOT_ROUTED).join(prev_curation.select("assistance_id", *NOT_ROUTED), "assistance_id")
+        changed = changed.where("NOT _brief").unionByName(writer.compute(whole, "whole"))
     changed_ids, removed = changed.select("assistance_id"), mart._nothing(_s(("assistance_id", T.LongType())))
     if gone is not None:
         left = gone.agg(F.count("_old_year").alias("rows_removed"), F.count_if(F.col("_old_outcome").isin(reasons)).alias("curation"),
@@ -614,10 +694,13 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
 
     buckets = set(summary.pop("buckets"))
     state = changed.select(*GRANT_STATE.fieldNames(), "bucket", F.lit(True).alias("_kept"))
-    writer.merge_parts("grant_state", previous("grant_state", buckets).withColumn("bucket", state_bucket()),
-                       state.unionByName(removed, allowMissingColumns=True), buckets, ["bucket"])
+    layer = writer.add_layer(lambda parts: previous("grant_state", parts).withColumn("bucket", state_bucket()),
+                             state.unionByName(removed, allowMissingColumns=True), buckets)
 
-    if summary.pop("curation") or "curation" not in old:
+    curation_changed = summary.pop("curation")
+    if curation_changed and layer and old.get("curation", NEXT_LAYER * MAX_LAYERS).count(NEXT_LAYER) + 1 < MAX_LAYERS:
+        outputs["curation"] = NEXT_LAYER.join([old["curation"], layer])
+    elif curation_changed or "curation" not in old:
         curated = changed.where(outcome.isin(reasons)).select(*RECORD_COLUMNS, outcome.alias("reason"), "batch_id")
         stage("curation", prev_curation.join(changed_ids, "assistance_id", "left_anti").unionByName(curated))
     else:
@@ -650,6 +733,9 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     return cursor, {**counts, "withdrawn_batch": source.withdrawn} if withdrawing else counts
 
 
+# Columns of a record that don't decide its outcome.
+NOT_ROUTED = ["payment_channel", "entered_by", "notes", "extracted_at", *VERSION_COLUMNS]
+
 # What the mart held of a grant before the batch.
 BEFORE = ["_old_outcome", "_old_year", "_old_updated_at", "_old_batch"]
 
@@ -735,6 +821,15 @@ def _changes_of(mart: Mart, commit: Row) -> DataFrame:
     before = mart.commit_before(commit)
     old, new = (Mart.parts_of(Mart.outputs_of(c), "grant_state") for c in (before, commit))
     written = {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
+    added = {new[b].split(NEXT_LAYER)[-1] if b in new and new[b].split(NEXT_LAYER)[:-1] == [*filter(None, old.get(b, "").split(NEXT_LAYER))]
+             else None for b in written}
+    if len(added) == 1 and None not in added:
+        # All changes lie in one layer.
+        layer = mart.spark.read.schema(T.StructType([*GRANT_STATE.fields, *LAYER])).parquet(*added)
+        brought = layer.select("assistance_id", F.when(F.col("_kept"), F.struct(*RECORD_COLUMNS)).alias("_brought"))
+        was = mart.read_state(before, written, ["assistance_id", F.struct(*RECORD_COLUMNS).alias("_was")])
+        return (brought.join(was, "assistance_id", "left").where(~F.col("_was").eqNullSafe(F.col("_brought")))
+                .select("assistance_id", "_was", "_brought"))
 
     def records(at: Row | None, name: str) -> DataFrame:
         return (mart.read("grant_state", at, resolve=False, parts=written)

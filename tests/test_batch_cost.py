@@ -46,6 +46,32 @@ def test_batch_without_changes_rewrites_nothing(spark, sf0001, loaded):
     assert rewritten(before, M.load_batch(loaded, Sources(spark, sf0001), "b3", M.RecordInput(again))) == set()
 
 
+def test_batches_write_only_the_grants_they_change(spark, sf0001, loaded, monkeypatch):
+    """The grants' state grows by layers; a bucket with too many of them is written anew. Amounts below zero go to curation."""
+    monkeypatch.setattr(M, "MAX_LAYERS", 3)
+    src, row = Sources(spark, sf0001), ["assistance_id", "amount", "outcome", "batch_id"]
+    first = loaded.read("grant_state").where(F.col("outcome") == ACCEPTED).orderBy("assistance_id").first()["assistance_id"]
+    others = sorted(loaded.read("grant_state").where(F.col("assistance_id") != first).select(*row).collect())
+    curated = sorted(r[0] for r in loaded.read("curation").select("assistance_id").collect())
+    layers = []
+    for i, amount in enumerate([-1, 5, -2, -3, 6]):
+        grant = loaded.read("grant_state").where(F.col("assistance_id") == first)
+        newer = grant.withColumns({"updated_at": F.expr("updated_at + INTERVAL 1 DAY"), "amount": F.lit(amount).cast("decimal(19,4)")})
+        commit = M.load_batch(loaded, src, f"layer{i}", M.RecordInput(newer))
+        bucket = loaded.read("grant_state").where(F.col("assistance_id") == first).select(M.state_bucket()).first()[0]
+        folders = M.Mart.parts_of(M.Mart.outputs_of(commit), "grant_state")[str(bucket)].split(M.NEXT_LAYER)
+        layers.append(len(folders))
+        if len(folders) > 1:
+            assert spark.read.parquet(folders[-1]).count() == 1
+        outcome = ACCEPTED if amount > 0 else "INVALID_AMOUNT"
+        state = loaded.read("grant_state").select(*row)
+        assert [tuple(r) for r in state.where(F.col("assistance_id") == first).collect()] == [(first, amount, outcome, f"layer{i}")]
+        assert sorted(state.where(F.col("assistance_id") != first).collect()) == others
+        now = sorted(r[0] for r in loaded.read("curation").select("assistance_id").collect())
+        assert now == sorted(curated + [first] * (amount < 0))
+    assert max(layers) == 3 and 1 in layers
+
+
 def test_missing_tables_cost_no_shuffle(spark):
     """A first load joins its grants with tables that don't exist yet."""
     rows = spark.range(1000).withColumnRenamed("id", "assistance_id")
