@@ -11,6 +11,7 @@ from cardon.functions.cursor import Cursor
 from cardon.operators.routing import ACCEPTED, OUT_OF_SCOPE
 from cardon.plans.mart import FACT_TABLE, Mart
 from cardon.plans.model import routed_grants
+from cardon.session import written
 from cardon.sources.tables import Sources
 
 CHECKS = ["MISSING_FACT", "EXTRA_FACT", "DUPLICATE_FACT_KEY", "DANGLING_KEY", "AMOUNT_MISMATCH", "COUNT_BALANCE"]
@@ -61,4 +62,6 @@ def reconcile_mart(mart: Mart, src: Sources, facts: DataFrame | None = None) ->
     bound = Cursor(commit["cursor_ts"], int(commit["cursor_id"])) if commit["cursor_ts"] is not None else None
     facts = mart.read(FACT_TABLE, commit) if facts is None else facts
     dims = {t: mart.read(t, commit) for t in DIMENSION_KEYS}
-    return reconcile(facts, dims, mart.read("curation", commit), routed_grants(src, bound))
+    # Four checks need the source's grants: they are routed once.
+    routed = written(routed_grants(src, bound).select("assistance_id", "outcome", "amount"), "reconcile")
+    return reconcile(facts, dims, mart.read("curation", commit), routed)

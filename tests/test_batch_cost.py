@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardon.operators.routing import ACCEPTED
 from cardon.plans import loads, mart as M
+from cardon.plans.reconcile import reconcile_mart
 from cardon.plans.repair import repair_mart
 from cardon.sources.tables import Sources
 
@@ -91,3 +92,15 @@ def test_repair_reads_its_source_once(spark, sf0001):
     watched = src.with_table("assistance", table.withColumn("assistance_id", seen("assistance_id")))
     assert repair_mart(mart, watched, "r1")["batch_id"] == commit["batch_id"]
     assert reads.value == table.count()
+
+
+def test_reconciling_reads_its_source_once(spark, sf0001, loaded):
+    """All checks share one routing of the source's grants."""
+    src = Sources(spark, sf0001)
+    reads = spark.sparkContext.accumulator(0)
+    # Counts every row that leaves the source.
+    seen = F.udf(lambda i: reads.add(1) or i, "long").asNondeterministic()
+    table = src.assistance().where(F.col("updated_at") < F.lit("2020-01-01 00:00:00").cast("timestamp_ntz"))
+    watched = src.with_table("assistance", table.withColumn("assistance_id", seen("assistance_id")))
+    assert reconcile_mart(loaded, watched).count() == 6
+    assert reads.value == table.count()
