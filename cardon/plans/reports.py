@@ -407,18 +407,26 @@ def first_grant_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 EPISODE_GAP_SECONDS = 90 * 24 * 3600
+# Grants whose episodes one task finds, about.
+GRANTS_PER_TASK = 500_000
 
 
-def episodes(facts: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+def episodes(facts: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS, tasks: int | None = None) -> DataFrame:
     """Episodes of each beneficiary's grants separated by more than ``gap_seconds``.
 
     Grants are first reduced to one row per beneficiary and day (two grants
     of one day are never a gap), so even a beneficiary holding a large share
     of all grants contributes at most one row per day to the window.
+    ``tasks`` deals both steps over so many tasks; otherwise they run in those that
+    made ``facts``, whose memory then holds the grants and their days at once.
     """
-    days = (facts.groupBy("beneficiary_id", "grant_date")
-            .agg(F.min("granted_at").alias("_first"), F.max("granted_at").alias("_last"),
-                 F.count("*").alias("_n"), F.sum("amount").alias("_amount")))
+    def dealt(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows if tasks is None else rows.repartition(tasks, *columns)
+
+    days = dealt(dealt(facts.select("beneficiary_id", "grant_date", "granted_at", "amount"), "beneficiary_id", "grant_date")
+                 .groupBy("beneficiary_id", "grant_date")
+                 .agg(F.min("granted_at").alias("_first"), F.max("granted_at").alias("_last"),
+                      F.count("*").alias("_n"), F.sum("amount").alias("_amount")), "beneficiary_id")
     w = Window.partitionBy("beneficiary_id").orderBy("grant_date")
     prev_last = F.lag("_last").over(w)
     gap = F.col("_first") - prev_last
@@ -448,7 +456,10 @@ FROM s GROUP BY 1, 2"""
 
 def assistance_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each beneficiary's assistance split into episodes separated by more than 90 days."""
-    return episodes(_facts(spark, source_dir))
+    src = Sources(spark, source_dir)
+    # Parquet footers give the number of rows.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), src.assistance().count() // GRANTS_PER_TASK + 1)
+    return episodes(current_facts(src), tasks=tasks)
 
 
 # --- programme outliers and approximate dashboards -------------------------------------------

@@ -11,6 +11,7 @@ from cardon.operators import keys as K
 from cardon.operators.selection import kth_smallest
 from cardon.operators.versions import latest_per_key
 from cardon.plans import reports, runlog
+from cardon.sources.tables import Sources
 
 
 def test_new_keys_follow_existing_in_key_order_across_ranges(spark):
@@ -89,6 +90,15 @@ def test_episodes_match_sequential_scan(spark):
              .withColumn("grant_date", F.to_date("granted_at")))
     got = sorted(tuple(r) for r in reports.episodes(facts).collect())
     assert got == _brute_episodes(rows, dt.timedelta(days=90))
+    dealt = reports.episodes(facts, tasks=5)
+    assert sorted(tuple(r) for r in dealt.collect()) == got
+
+
+def test_episode_tasks_grow_in_number_with_the_grants(spark, sf0001, monkeypatch):
+    """However many grants there are, one task finds the episodes of about ``GRANTS_PER_TASK`` of them."""
+    monkeypatch.setattr(reports, "GRANTS_PER_TASK", 50)
+    grants = Sources(spark, sf0001).assistance().count()
+    assert reports.assistance_episodes(spark, sf0001).rdd.getNumPartitions() >= grants // 50
 
 
 def test_late_rows_match_running_watermark(spark):
