@@ -5,7 +5,7 @@ Layout below the mart folder::
     _audit/                       append-only run log, one small file per status row
     <table>/<batch>-a<attempt>/   a table staged at a fresh path per attempt
     fact_assistance/<batch>-a<attempt>/year=YYYY/
-    grant_state/<batch>-a<attempt>/changes/  and  .../bucket=N/
+    grant_state/<batch>-a<attempt>-layer/  and  grant_state/<batch>-a<attempt>/bucket=N/
     feed_quarantine/<batch>-a<attempt>/month=YYYY-MM/
 
 A batch is visible only through its SUCCEEDED audit row, which lists the
@@ -135,6 +135,8 @@ PARTITIONED = {FACT_TABLE: "year", "grant_state": "bucket", "feed_quarantine": "
 ID_RUN_BITS, STATE_BUCKETS = 13, 256
 # Layers that a bucket of ``grant_state`` may have, and what separates their folders in the run log.
 MAX_LAYERS, NEXT_LAYER = 8, "\n"
+# Every table is read again by later batches; zstd files are about a third smaller than Spark's default.
+COMPRESSION = "zstd"
 # What a layer says of each grant besides its state: whether the mart still has it, and the run that wrote it. Whole buckets don't.
 LAYER = [T.StructField("_kept", T.BooleanType()), T.StructField("_run_seq", T.LongType())]
 # The fate of a grant that its source no longer has.
@@ -386,13 +388,13 @@ class BatchWriter:
     def compute(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows``, computed once and read from the mart's folder from then on, until the attempt ends."""
         path = os.path.join(self.mart.root, "_landed", self.run, name)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
         self.scratch.append(path)
         return self.mart.spark.read.schema(rows.schema).parquet(path)
 
     def stage(self, table: str, rows: DataFrame) -> None:
         path = os.path.join(self.mart.root, table, self.run)
-        rows.select(*TABLES[table].fieldNames()).write.parquet(path)
+        rows.select(*TABLES[table].fieldNames()).write.parquet(path, compression=COMPRESSION)
         self.outputs[table] = path
 
     def stage_parts(self, table: str, rows: DataFrame, touched: set, gathered: bool = False) -> None:
@@ -406,7 +408,7 @@ class BatchWriter:
         if touched:
             path = os.path.join(self.mart.root, table, self.run)
             rows = rows.select(*TABLES[table].fieldNames(), column)
-            (rows if gathered else rows.hint("rebalance", F.col(column))).write.partitionBy(column).parquet(path)
+            (rows if gathered else rows.hint("rebalance", F.col(column))).write.partitionBy(column).parquet(path, compression=COMPRESSION)
             self.outputs.update({f"{table}/{d}": os.path.join(path, d)
                                  for d in storage.child_dirs(self.mart.spark, path) if "=" in d})
 
@@ -426,24 +428,36 @@ class BatchWriter:
                   .where(F.col("_kept") & (F.col("_new") == F.col("_replaced"))))
         self.stage_parts(table, merged, touched, gathered=True)
 
-    def add_layer(self, held: Callable[[set], DataFrame], changes: DataFrame, touched: set) -> str | None:
-        """Brings the ``touched`` buckets of ``grant_state`` up to date and returns the folder of the new layer.
+    def write_layer(self, grants: DataFrame) -> tuple[DataFrame, str]:
+        """``grants``, computed once, and the folder of those that are ``_layered``: it becomes a layer of ``grant_state``.
 
-        ``held`` reads buckets as they were. If one has all the layers it may have, those that do are written anew and no
-        folder holds all changes: the result is None.
+        What a batch needs to know of its grants besides their state stays in the same files. The others go when the attempt ends.
+        """
+        path = os.path.join(self.mart.root, "grant_state", f"{self.run}-layer")
+        layer, rest = (os.path.join(path, f"_layered={v}") for v in ("true", "false"))
+        schema = T.StructType([*(f for f in grants.schema if f.name != "_layered"), T.StructField("_layered", T.BooleanType())])
+        if self.old:
+            grants.write.partitionBy("_layered").parquet(path, compression=COMPRESSION)
+            self.scratch.append(rest)
+        else:
+            # All grants of a first load are new.
+            grants.drop("_layered").write.parquet(layer, compression=COMPRESSION)
+        return self.mart.spark.read.schema(schema).parquet(path), layer
+
+    def add_layer(self, held: Callable[[set], DataFrame], changes: DataFrame, layer: str, touched: set) -> str | None:
+        """Brings the ``touched`` buckets of ``grant_state`` up to date with the ``changes``, which lie in the folder ``layer``.
+
+        ``held`` reads buckets as they were. If one has all the layers it may have, those that do are written anew. Then not all
+        changes are read through the layer, and the result is None; else it is the layer.
         """
         layers = Mart.parts_of(self.old, "grant_state")
         full = {b for b in touched if str(b) in layers and layers[str(b)].count(NEXT_LAYER) + 1 >= MAX_LAYERS}
-        in_full = F.col("bucket").isin(sorted(full))
-        self.merge_parts("grant_state", held(full), changes.where(in_full), full, ["bucket"])
-        if touched == full:
-            return None
-        path = os.path.join(self.mart.root, "grant_state", self.run, "changes")
-        (changes.where(~in_full).select(*GRANT_STATE.fieldNames(), "_kept", F.lit(self.run_seq).cast("long").alias("_run_seq"))
-         .write.parquet(path))
+        self.merge_parts("grant_state", held(full), changes.where(F.col("bucket").isin(sorted(full))), full, ["bucket"])
         for b in touched - full:
-            self.outputs[f"grant_state/bucket={b}"] = NEXT_LAYER.join([*filter(None, [layers.get(str(b))]), path])
-        return None if full else path
+            self.outputs[f"grant_state/bucket={b}"] = NEXT_LAYER.join([*filter(None, [layers.get(str(b))]), layer])
+        if touched == full:
+            self.scratch.append(layer)
+        return None if full or not touched else layer
 
 
 def committed_cursor(commit: Row | None) -> Cursor | None:
@@ -621,17 +635,30 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         return {name: spark.read.schema(TABLES[name]).parquet(outputs[name]) for name in dims}
 
     # 5. Route with the current registry and catalogues. People bring their surrogate key along, so grants meet them only once.
-    people = ben.join(stage_dimensions()["dim_beneficiary"].select("beneficiary_id", "beneficiary_sk"), "beneficiary_id", "left")
-    routed = writer.compute(
-        route_grants(incoming, people, loc, src.programmes(), options.allowed_provinces, carried=("beneficiary_sk",))
-        .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
-        .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact")))
-        .select(*RECORD_COLUMNS, "beneficiary_sk", "locality_id", "province_code", "vulnerability_raw", "vulnerability_index",
-                "programme_canonical", "outcome", *BEFORE, "_retry", F.coalesce("_brief", F.lit(False)).alias("_brief"), "_same_fact"), "routed")
+    staged = stage_dimensions()
+    people = ben.join(staged["dim_beneficiary"].select("beneficiary_id", "beneficiary_sk"), "beneficiary_id", "left")
+    routed = (route_grants(incoming, people, loc, src.programmes(), options.allowed_provinces, carried=("beneficiary_sk",))
+              .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
+              .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact"))))
+
+    # 6. Resolve keys; unresolved grants go to curation. The date dimension will hold the day of every accepted grant.
+    outcome, reasons = F.col("outcome"), list(CURATION_REASONS)
+    same_reason = outcome.isin(reasons) & outcome.eqNullSafe(F.col("_old_outcome"))
     # A fact that a later version leaves as it was stays with the batch that wrote it.
     fact_batch = F.when(F.col("_same_fact"), F.col("_old_batch")).otherwise(F.lit(batch_id))
-
-    accepted_dates = routed.where(F.col("outcome") == ACCEPTED).select(F.to_date("granted_at").alias("grant_date"))
+    grants, layer = writer.write_layer(
+        with_keys(routed, None, staged["dim_locality"], staged["dim_programme"], None)
+        .withColumn("outcome", F.when((outcome == ACCEPTED) & ~F.col("_resolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
+        .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")), F.col("_old_batch"))
+                    .when(outcome == ACCEPTED, fact_batch).otherwise(F.lit(batch_id)))
+        # A retried grant that stays in curation for the same reason changes nothing.
+        .withColumn("_changed", ~(F.col("_retry") & same_reason))
+        .withColumn("_brief", F.coalesce("_brief", F.lit(False)))
+        .select(*GRANT_STATE.fieldNames(), *FACT_KEYS, "vulnerability_raw", *BEFORE, "_retry", "_brief", "_changed",
+                F.lit(True).alias("_kept"), F.lit(writer.run_seq).cast("long").alias("_run_seq"),
+                (F.col("_changed") & ~F.col("_brief")).alias("_layered")))
+
+    accepted_dates = grants.where(outcome.isin(ACCEPTED, UNRESOLVED_KEY)).select(F.to_date("granted_at").alias("grant_date"))
     prev_dates = _prev(mart, "dim_date", old)
     days = date_members(accepted_dates, existing=prev_dates)
     if prev_dates is not None:
@@ -640,23 +667,12 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     else:
         days = days.withColumn("batch_id", F.lit(batch_id))
     dims["dim_date"] = days
-    staged = stage_dimensions()
+    stage_dimensions()
     _stage(options.on_stage, "dimensions_staged")
 
-    # 6. Resolve keys; unresolved grants go to curation.
-    outcome, reasons = F.col("outcome"), list(CURATION_REASONS)
-    same_reason = outcome.isin(reasons) & outcome.eqNullSafe(F.col("_old_outcome"))
-    final = (with_keys(routed, None, staged["dim_locality"], staged["dim_programme"], staged["dim_date"])
-             .withColumn("outcome", F.when((outcome == ACCEPTED) & ~F.col("_resolved"), F.lit(UNRESOLVED_KEY)).otherwise(outcome))
-             .withColumn("batch_id", F.when(same_reason & (F.col("updated_at") == F.col("_old_updated_at")), F.col("_old_batch"))
-                         .when(outcome == ACCEPTED, fact_batch).otherwise(F.lit(batch_id)))
-             # A retried grant that stays in curation for the same reason changes nothing.
-             .withColumn("_changed", ~(F.col("_retry") & same_reason))
-             .withColumn("bucket", state_bucket()))
-
     # 7. One pass gives the counts of the audit row and which parts of the tables change.
     own, had_fact, has_fact = ~F.col("_retry"), F.col("_old_year").isNotNull(), outcome == ACCEPTED
-    summary = final.agg(
+    summary = grants.agg(
         F.count_if(own & has_fact).alias("rows_accepted"),
         F.count_if(own & (outcome == OUT_OF_SCOPE)).alias("rows_out_of_scope"),
         F.count_if(own & outcome.isin(reasons)).alias("rows_curated"),
@@ -666,43 +682,43 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         F.count_if(~has_fact & had_fact).alias("rows_removed"),
         F.count_if(F.col("_changed") & (outcome.isin(reasons) | F.col("_old_outcome").isin(reasons))).alias("curation"),
         F.count_if(F.col("_changed") & F.col("_brief")).alias("brief"),
-        F.collect_set(F.when(F.col("_changed"), F.col("bucket"))).alias("buckets"),
+        F.collect_set(F.when(F.col("_changed"), state_bucket())).alias("buckets"),
         F.collect_set("_old_year").alias("old_years"),
         F.collect_set(F.when(has_fact, F.year("granted_at"))).alias("new_years"),
     ).first().asDict()
-    changed = final.where("_changed")
+    more = []
     if summary.pop("brief"):
-        whole = changed.where("_brief").drop(*NOT_ROUTED).join(prev_curation.select("assistance_id", *NOT_ROUTED), "assistance_id")
-        changed = changed.where("NOT _brief").unionByName(writer.compute(whole, "whole"))
-    changed_ids, removed = changed.select("assistance_id"), mart._nothing(_s(("assistance_id", T.LongType())))
+        more.append(grants.where("_changed AND _brief").drop(*NOT_ROUTED, "_layered")
+                    .join(prev_curation.select("assistance_id", *NOT_ROUTED), "assistance_id"))
     if gone is not None:
         left = gone.agg(F.count("_old_year").alias("rows_removed"), F.count_if(F.col("_old_outcome").isin(reasons)).alias("curation"),
                         F.collect_set(state_bucket()).alias("buckets"), F.collect_set("_old_year").alias("old_years")).first()
         summary = {k: v + left[k] if k in left else v for k, v in summary.items()}
-        removed = gone.select("assistance_id")
-        changed_ids = changed_ids.unionByName(removed)
-    removed = removed.select("assistance_id", state_bucket().alias("bucket"), F.lit(False).alias("_kept"))
+        more.append(gone.select("assistance_id", F.lit(False).alias("_kept"), F.lit(writer.run_seq).cast("long").alias("_run_seq")))
+    changed = grants.where("_layered").drop("_layered")
+    for rows in more:
+        rows.write.mode("append").parquet(layer, compression=COMPRESSION)
+        changed = spark.read.schema(changed.schema).parquet(layer)
 
     # 8. Facts, grant state and curation: changed grants are replaced, in the parts that hold them.
     years = {*summary.pop("old_years"), *summary.pop("new_years")}
-    facts = shape_facts(changed, fact_batch, "outcome").withColumn("_kept", F.col("outcome") == ACCEPTED).drop("outcome")
-    writer.merge_parts(FACT_TABLE, previous(FACT_TABLE, years), facts.unionByName(removed.drop("bucket"), allowMissingColumns=True),
-                       years, ["assistance_id"])
+    facts = (shape_facts(changed, F.col("batch_id"), "outcome")
+             .withColumn("_kept", F.coalesce(outcome == ACCEPTED, F.lit(False))).drop("outcome"))
+    writer.merge_parts(FACT_TABLE, previous(FACT_TABLE, years), facts, years, ["assistance_id"])
     if options.daily_totals or Mart.parts_of(old, "daily_totals"):
-        stage_daily_totals(writer, commit, batch_id, years, changed_ids)
+        stage_daily_totals(writer, commit, batch_id, years, changed)
     _stage(options.on_stage, "facts_staged")
 
     buckets = set(summary.pop("buckets"))
-    state = changed.select(*GRANT_STATE.fieldNames(), "bucket", F.lit(True).alias("_kept"))
     layer = writer.add_layer(lambda parts: previous("grant_state", parts).withColumn("bucket", state_bucket()),
-                             state.unionByName(removed, allowMissingColumns=True), buckets)
+                             changed.withColumn("bucket", state_bucket()), layer, buckets)
 
     curation_changed = summary.pop("curation")
     if curation_changed and layer and old.get("curation", NEXT_LAYER * MAX_LAYERS).count(NEXT_LAYER) + 1 < MAX_LAYERS:
         outputs["curation"] = NEXT_LAYER.join([old["curation"], layer])
     elif curation_changed or "curation" not in old:
         curated = changed.where(outcome.isin(reasons)).select(*RECORD_COLUMNS, outcome.alias("reason"), "batch_id")
-        stage("curation", prev_curation.join(changed_ids, "assistance_id", "left_anti").unionByName(curated))
+        stage("curation", prev_curation.join(changed.select("assistance_id"), "assistance_id", "left_anti").unionByName(curated))
     else:
         outputs["curation"] = old["curation"]
 
@@ -736,6 +752,9 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
 # Columns of a record that don't decide its outcome.
 NOT_ROUTED = ["payment_channel", "entered_by", "notes", "extracted_at", *VERSION_COLUMNS]
 
+# Surrogate keys of a fact.
+FACT_KEYS = ["beneficiary_sk", "locality_sk", "programme_sk", "date_sk"]
+
 # What the mart held of a grant before the batch.
 BEFORE = ["_old_outcome", "_old_year", "_old_updated_at", "_old_batch"]
 
