@@ -46,7 +46,7 @@ def scope_localities(localities_homologated: DataFrame) -> DataFrame:
 
 def route_grants(grants: DataFrame, beneficiaries_latest: DataFrame, localities_homologated: DataFrame,
                  programmes: DataFrame, allowed_provinces: tuple[int, ...] = (SALTA,),
-                 carried: tuple[str, ...] = ()) -> DataFrame:
+                 carried: tuple[str, ...] = (), grouped_by: str | None = None) -> DataFrame:
     """Every grant with its outcome and the attributes resolved on the way.
 
     Adds: ``locality_id``, ``birth_date``, ``vulnerability_raw`` (from the
@@ -57,6 +57,8 @@ def route_grants(grants: DataFrame, beneficiaries_latest: DataFrame, localities_
     The beneficiary join is a shuffle join on beneficiary_id; adaptive
     execution splits a hot beneficiary across tasks. The programme catalogue
     is broadcast behind a row-count check.
+    Where the grants already lie in the tasks by a column that names each of them once and is never NULL, ``grouped_by`` says
+    which: then only the ids travel to the beneficiaries and back, not the whole records.
     """
     ben = beneficiaries_latest.select(
         F.col("beneficiary_id").alias("_ben_id"), F.lit(True).alias("_ben_found"),
@@ -64,9 +66,12 @@ def route_grants(grants: DataFrame, beneficiaries_latest: DataFrame, localities_
     # Catalogue-sized: Spark broadcasts it by its size estimate (adaptive
     # execution by its measured size) and shuffles beyond the threshold.
     loc = scope_localities(localities_homologated)
-    routed = (grants
-              .join(ben, grants["beneficiary_id"] == ben["_ben_id"], "left")
-              .join(loc, F.col("locality_id") == loc["_loc_id"], "left"))
+    if grouped_by is None:
+        known = grants.join(ben, grants["beneficiary_id"] == ben["_ben_id"], "left")
+    else:
+        people = grants.select(grouped_by, F.col("beneficiary_id").alias("_ben_id")).join(ben, "_ben_id")
+        known = grants.join(people, grouped_by, "left")
+    routed = known.join(loc, F.col("locality_id") == loc["_loc_id"], "left")
     routed = canonical_programme(routed, programmes, "programme_code",
                                  keep=("category", "max_amount", "starts_on", "ends_on"))
     allowed = F.col("province_code").isin(*allowed_provinces)

@@ -522,6 +522,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
           options: LoadOptions) -> tuple[Cursor | None, dict]:
     mart, spark, start = writer.mart, writer.mart.spark, committed_cursor(commit)
     old, outputs = writer.old, writer.outputs
+    first = FIRST_LOAD if not old and isinstance(source, ExtractInput) else []
     keep, stage, stage_parts = writer.keep, writer.stage, writer.stage_parts
 
     def previous(table: str, parts: set | None = None) -> DataFrame:
@@ -534,10 +535,13 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         lower = source.lower if source.lower is not None else (start if source.use_committed_cursor else None)
         if lower is not None and source.look_back is not None:
             lower = lower.minus(source.look_back)
-        rows = writer.land(_numbered_versions(X.extract_incremental(src.assistance(), lower, source.upper)), "extract")
-        cursor = source.upper if source.commit_upper else X.next_cursor(rows, start)
-        rows_in = rows.where("NOT _copy").count()
-        candidates = with_version_columns(rows.where("_version = 1")).select(*RECORD_COLUMNS)
+        rows = _numbered_versions(X.extract_incremental(src.assistance(), lower, source.upper))
+        if old:
+            rows = writer.land(rows.drop(*FIRST_LOAD), "extract")
+            cursor = source.upper if source.commit_upper else X.next_cursor(rows, start)
+            rows_in = rows.where("NOT _copy").count()
+        # A first load passes its rows on to the routing, which stores them and says how many there were.
+        candidates = with_version_columns(rows.where("_version = 1")).select(*RECORD_COLUMNS, *first)
     elif withdrawing:
         cursor = start
         undone = writer.land(_changes_to_undo(mart, commit, source.withdrawn), "undone")
@@ -567,7 +571,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     newer = (candidates.join(st, "assistance_id", "left")
              .select("*", "_tie._old_fact", *[F.col(f"_tie.{c}").alias(f"s_{c}") for c in tie_breaks])
              .where(F.lit(withdrawing) | F.col("_old_outcome").isNull() | newer_than("", "s_"))
-             .select(*RECORD_COLUMNS, *BEFORE, "_old_fact", F.lit(False).alias("_retry")))
+             .select(*RECORD_COLUMNS, *first, *BEFORE, "_old_fact", F.lit(False).alias("_retry")))
     if old:
         newer = writer.compute(newer, "newer")
 
@@ -637,7 +641,8 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     # 5. Route with the current registry and catalogues. People bring their surrogate key along, so grants meet them only once.
     staged = stage_dimensions()
     people = ben.join(staged["dim_beneficiary"].select("beneficiary_id", "beneficiary_sk"), "beneficiary_id", "left")
-    routed = (route_grants(incoming, people, loc, src.programmes(), options.allowed_provinces, carried=("beneficiary_sk",))
+    routed = (route_grants(incoming, people, loc, src.programmes(), options.allowed_provinces, carried=("beneficiary_sk",),
+                           grouped_by="_grant" if first else None)
               .withColumn("vulnerability_index", vulnerability_index(F.col("vulnerability_raw")))
               .withColumn("_same_fact", _fact_values().isNotNull() & _fact_values().eqNullSafe(F.col("_old_fact"))))
 
@@ -654,7 +659,7 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
         # A retried grant that stays in curation for the same reason changes nothing.
         .withColumn("_changed", ~(F.col("_retry") & same_reason))
         .withColumn("_brief", F.coalesce("_brief", F.lit(False)))
-        .select(*GRANT_STATE.fieldNames(), *FACT_KEYS, "vulnerability_raw", *BEFORE, "_retry", "_brief", "_changed",
+        .select(*GRANT_STATE.fieldNames(), *FACT_KEYS, "vulnerability_raw", *BEFORE, "_retry", "_brief", "_changed", *first[1:],
                 F.lit(True).alias("_kept"), F.lit(writer.run_seq).cast("long").alias("_run_seq"),
                 (F.col("_changed") & ~F.col("_brief")).alias("_layered")))
 
@@ -671,6 +676,9 @@ def _load(writer: BatchWriter, src: Sources, batch_id: str, commit: Row | None,
     _stage(options.on_stage, "dimensions_staged")
 
     # 7. One pass gives the counts of the audit row and which parts of the tables change.
+    if first:
+        cursor = source.upper if source.commit_upper else X.next_cursor(grants, start)
+        rows_in = grants.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
     own, had_fact, has_fact = ~F.col("_retry"), F.col("_old_year").isNotNull(), outcome == ACCEPTED
     summary = grants.agg(
         F.count_if(own & has_fact).alias("rows_accepted"),
@@ -759,12 +767,21 @@ FACT_KEYS = ["beneficiary_sk", "locality_sk", "programme_sk", "date_sk"]
 BEFORE = ["_old_outcome", "_old_year", "_old_updated_at", "_old_batch"]
 
 
+# What only a first load needs of extracted rows: the grant, never NULL, and how many different rows it has.
+FIRST_LOAD = ["_grant", "_rows"]
+
+
 def _numbered_versions(rows: DataFrame) -> DataFrame:
-    """Extracted rows with ``_version``, 1 for the current one of a grant, and ``_copy``, whether an equal row comes before it."""
-    latest_first = Window.partitionBy("assistance_id").orderBy(*[F.col(c).desc_nulls_last() for c in GRANT_VERSION_ORDER])
-    # The order covers all columns, so only copies share a rank.
-    return (rows.withColumn("_version", F.row_number().over(latest_first))
-            .withColumn("_copy", F.rank().over(latest_first) < F.col("_version")))
+    """Extracted rows with ``_version``, 1 for the current one of a grant, ``_copy``, whether an equal row comes before it, and
+    the columns of ``FIRST_LOAD``."""
+    grant = Window.partitionBy("_grant")
+    latest_first = grant.orderBy(*[F.col(c).desc_nulls_last() for c in [*GRANT_VERSION_ORDER, "assistance_id"]])
+    # The order covers all columns. So only copies share a rank, and whatever follows from the rows needs the same ones: Spark reads
+    # and deals them out once for all.
+    return (rows.withColumn("_grant", F.coalesce("assistance_id", F.lit(-1))).repartition("_grant")
+            .withColumn("_version", F.row_number().over(latest_first))
+            .withColumn("_copy", F.rank().over(latest_first) < F.col("_version"))
+            .withColumn("_rows", F.count_if(~F.col("_copy")).over(grant)))
 
 
 def _before(outcome: str) -> list[Column]:

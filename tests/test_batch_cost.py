@@ -73,6 +73,24 @@ def test_batches_write_only_the_grants_they_change(spark, sf0001, loaded, monkey
     assert max(layers) == 3 and 1 in layers
 
 
+def test_first_load_reads_and_stores_each_grant_once(spark, sf0001, monkeypatch):
+    """What routing writes is the state of the grants; nothing is put aside before or after it."""
+    computed = []
+    compute = M.BatchWriter.compute
+    monkeypatch.setattr(M.BatchWriter, "compute", lambda self, df, name: computed.append(name) or compute(self, df, name))
+    mart, src = loads.new_mart(spark), Sources(spark, sf0001)
+    reads = spark.sparkContext.accumulator(0)
+    # Counts every row that leaves the source.
+    seen = F.udf(lambda i: reads.add(1) or i, "long").asNondeterministic()
+    table = src.assistance()
+    twice = table.unionByName(table.limit(5))
+    commit = loads.run_full_load(mart, src.with_table("assistance", twice.withColumn("assistance_id", seen("assistance_id"))), "b1", None)
+    assert computed == [] and reads.value == twice.count()
+    newest = table.orderBy(F.desc("updated_at"), F.desc("assistance_id")).first()
+    assert commit["rows_in"] == table.distinct().count()
+    assert (commit["cursor_ts"], commit["cursor_id"]) == (newest["updated_at"], newest["assistance_id"])
+
+
 def test_missing_tables_cost_no_shuffle(spark):
     """A first load joins its grants with tables that don't exist yet."""
     rows = spark.range(1000).withColumnRenamed("id", "assistance_id")
